@@ -22,7 +22,7 @@ from farelens.plans import transform as TR
 from farelens.session import new_work_dir
 from farelens.sources import archive as A
 from farelens.sources import stored
-from farelens.sources.framed_json import read_framed_json, write_framed_json
+from farelens.sources import framed_json as FJ
 from farelens.sources.tables import read_table
 
 
@@ -458,12 +458,12 @@ def encode_json(spark: SparkSession, folder: str) -> DataFrame:
     return merged.select("id", R.encode_json(F.col("merged")).alias("json"))
 
 
-def write_framed_json_job(spark: SparkSession, folder: str) -> DataFrame:
+def write_framed_json(spark: SparkSession, folder: str) -> DataFrame:
     """Merged records appended as framed JSON into date and hour folders,
     listed back from the files."""
     out = new_work_dir(spark, "archive")
-    write_framed_json(ING.archive_records(_enriched(spark, folder)), out)
-    back = read_framed_json(spark, out)
+    FJ.write_framed_json(ING.archive_records(_enriched(spark, folder)), out)
+    back = FJ.read_framed_json(spark, out)
     return back.select(F.get_json_object("record", "$.id").cast("bigint").alias("id"), "dt",
                        F.col("hour").cast("int").alias("hour"), "record")
 
@@ -473,3 +473,11 @@ def ingest_posts_with_quotes(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "ingest")
     return ING.ingest_posts_with_quotes(spark, _pages(spark, folder), _quotes(spark, folder),
                                         f"{work}/archive", f"{work}/cursor")
+
+
+def lookup_with_provider(spark: SparkSession, folder: str) -> DataFrame:
+    """Each quote request sent to an address service, with retries and errors."""
+    from farelens.operators import providers as PR
+
+    reqs = P.build_quote_requests(P.accepted_table(P.accepted_posts(_pages(spark, folder))))
+    return PR.lookup_with_provider(reqs, PR.GeocodeTextClient, lambda c, r: c.describe(r), PR.ADDRESS_SCHEMA)

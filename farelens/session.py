@@ -7,6 +7,7 @@ reach. They use the folder the cluster names in ``spark.checkpoint.dir``
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -29,10 +30,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return jdir.get()
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that store tables or cut "
-            "lineage need a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: jobs that store tables or cut "
+                "lineage need a folder shared by all executors"
+            )
+        # A local master runs every task on this machine, so a folder of our
+        # own here is shared by all of them.
+        value = tempfile.mkdtemp(prefix="farelens-checkpoints-")
     spark.sparkContext.setCheckpointDir(value)
     return spark.sparkContext._jsc.sc().getCheckpointDir().get()
 

@@ -29,8 +29,10 @@ def observation_versions(chunks: DataFrame) -> DataFrame:
     ).select(*KEYED_COLUMNS)
 
 
-def _latest_per_id(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy("id").orderBy(*[F.col(c).desc() for c in ORDER])
+def best_per_key(df: DataFrame, key: str, order: list[str], latest: bool = True) -> DataFrame:
+    """One row per key: the one with the largest (or smallest) order tuple."""
+    cols = [F.col(c).desc() if latest else F.col(c).asc() for c in order]
+    w = Window.partitionBy(key).orderBy(*cols)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
@@ -41,21 +43,35 @@ def _exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def merge_observations(spark: SparkSession, new_rows: DataFrame, target: str, buckets: int = 64) -> None:
-    """Insert new ids and update changed ones in the keyed table at target."""
+def merge_keyed(spark: SparkSession, new_rows: DataFrame, target: str, key: str, order: list[str],
+                latest: bool = True, buckets: int = 64) -> None:
+    """Upsert rows into the keyed table at target, keeping per key the row
+    with the largest (latest=True) or smallest order tuple.
+
+    Only the hash buckets touched by new_rows are read and rewritten. The
+    merge is idempotent: merging the same rows again changes nothing.
+    """
     ensure_checkpoint_dir(spark)
-    incoming = new_rows.where(F.col("id").isNotNull()).select(*KEYED_COLUMNS).withColumn(
-        "bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+    cols = new_rows.columns
+    incoming = new_rows.where(F.col(key).isNotNull()).withColumn(
+        "bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
     current = _exists(spark, target)
     if current is not None:
         touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-        old = current.where(F.col("bucket").isin(touched)).select(*KEYED_COLUMNS, "bucket")
+        if not touched:
+            return
+        old = current.where(F.col("bucket").isin(touched)).select(*cols, "bucket")
         incoming = incoming.unionByName(old)
-    merged = _latest_per_id(incoming).checkpoint(eager=True)
+    merged = best_per_key(incoming, key, order, latest).checkpoint(eager=True)
     (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(target))
 
 
+def merge_observations(spark: SparkSession, new_rows: DataFrame, target: str, buckets: int = 64) -> None:
+    """Insert new ids and update changed ones in the keyed observations table."""
+    merge_keyed(spark, new_rows.select(*KEYED_COLUMNS), target, "id", ORDER, True, buckets)
+
+
 def read_keyed(spark: SparkSession, target: str) -> DataFrame:
     """The keyed table: id, ts, text, latitude, longitude, path."""
     return spark.read.parquet(target).select("id", "ts", "text", "latitude", "longitude", "path")
