@@ -328,18 +328,42 @@ def flatten_pages(spark: SparkSession, folder: str) -> DataFrame:
     return P.post_fields(P.flatten_pages(_pages(spark, folder)))
 
 
+FLATTEN_PAGES_SQL = """SELECT page_id, fetched_at, position, post.id AS id, post.user.screen_name AS screen_name,
+       post.text AS text, CAST(len(post.geo.coordinates) AS INTEGER) AS n_coordinates,
+       post.geo.coordinates[1] AS latitude, post.geo.coordinates[2] AS longitude
+FROM (SELECT page_id, fetched_at, CAST(generate_subscripts(statuses, 1) - 1 AS INTEGER) AS position,
+             unnest(statuses) AS post FROM search_pages)
+"""
+
+
 def filter_geotagged(spark: SparkSession, folder: str) -> DataFrame:
     """Elements with a geo object and a non-empty coordinate list."""
     flat = P.flatten_pages(_pages(spark, folder))
     return flat.where(P.is_geotagged()).select("page_id", "position", F.col("post.id").alias("id"))
 
 
+GEOTAGGED_POSTS_SQL = """SELECT page_id, position, post.id AS id
+FROM (SELECT page_id, fetched_at, CAST(generate_subscripts(statuses, 1) - 1 AS INTEGER) AS position,
+             unnest(statuses) AS post FROM search_pages)
+WHERE post.geo IS NOT NULL AND post.geo.coordinates IS NOT NULL AND len(post.geo.coordinates) > 0
+"""
+
+
 def filter_valid_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Elements with a usable id, author name and text."""
     flat = P.flatten_pages(_pages(spark, folder))
     return flat.where(P.is_valid_post()).select("page_id", "position", F.col("post.id").alias("id"))
 
 
+VALID_POSTS_SQL = """SELECT page_id, position, post.id AS id
+FROM (SELECT page_id, fetched_at, CAST(generate_subscripts(statuses, 1) - 1 AS INTEGER) AS position,
+             unnest(statuses) AS post FROM search_pages)
+WHERE post.id IS NOT NULL AND post.id <> 0 AND post.user IS NOT NULL
+  AND post.user.screen_name IS NOT NULL AND post.user.screen_name <> ''
+  AND post.text IS NOT NULL AND post.text <> ''
+"""
+
+
 def filter_radius(spark: SparkSession, folder: str) -> DataFrame:
     """Elements within 85 km of the search centre, with their distance."""
     flat = P.flatten_pages(_pages(spark, folder))
@@ -347,6 +371,18 @@ def filter_radius(spark: SparkSession, folder: str) -> DataFrame:
                                             P.distance_from_centre().alias("distance_km"))
 
 
+POSTS_IN_RADIUS_SQL = """SELECT page_id, position, id, distance_km FROM (
+  SELECT page_id, position, post.id AS id, post.geo.coordinates AS c,
+         2 * 6371.0088 * asin(least(1.0, sqrt(
+           pow(sin((radians(post.geo.coordinates[1]) - radians(37.773972)) / 2), 2)
+           + cos(radians(37.773972)) * cos(radians(post.geo.coordinates[1]))
+             * pow(sin((radians(post.geo.coordinates[2]) - radians(-122.431297)) / 2), 2)))) AS distance_km
+  FROM (SELECT page_id, fetched_at, CAST(generate_subscripts(statuses, 1) - 1 AS INTEGER) AS position,
+             unnest(statuses) AS post FROM search_pages))
+WHERE len(c) >= 2 AND c[1] IS NOT NULL AND c[2] IS NOT NULL AND distance_km <= 85.0
+"""
+
+
 def extract_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Latitude and longitude of every element with coordinates."""
     flat = P.flatten_pages(_pages(spark, folder))
@@ -355,6 +391,13 @@ def extract_coordinates(spark: SparkSession, folder: str) -> DataFrame:
         "page_id", "position", F.get(coords, 0).alias("latitude"), F.get(coords, 1).alias("longitude"))
 
 
+POST_COORDINATES_SQL = """SELECT page_id, position, post.geo.coordinates[1] AS latitude, post.geo.coordinates[2] AS longitude
+FROM (SELECT page_id, fetched_at, CAST(generate_subscripts(statuses, 1) - 1 AS INTEGER) AS position,
+             unnest(statuses) AS post FROM search_pages)
+WHERE post.geo.coordinates IS NOT NULL AND len(post.geo.coordinates) > 0
+"""
+
+
 def strip_newlines(spark: SparkSession, folder: str) -> DataFrame:
     """Post texts with every line feed removed."""
     flat = P.flatten_pages(_pages(spark, folder)).where(F.col("post.text").isNotNull())
@@ -388,6 +431,16 @@ def page_since_id(spark: SparkSession, folder: str, cursor: int = -1, n: int = 1
     return P.page_since_id(_pages(spark, folder), cursor, n)
 
 
+FIRST_IDS_PAST_CURSOR_SQL = """SELECT id, page_id, fetched_at, screen_name FROM (
+  SELECT post.id AS id, page_id, fetched_at, post.user.screen_name AS screen_name,
+         row_number() OVER (PARTITION BY post.id ORDER BY fetched_at, page_id, position) AS rn
+  FROM (SELECT page_id, fetched_at, CAST(generate_subscripts(statuses, 1) - 1 AS INTEGER) AS position,
+             unnest(statuses) AS post FROM search_pages)
+  WHERE post.id IS NOT NULL AND post.id > -1)
+WHERE rn = 1 ORDER BY id LIMIT 100
+"""
+
+
 def stamp_ingest_time(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted posts stamped with their page's fetch time."""
     acc = P.accepted_posts(_pages(spark, folder))
@@ -410,6 +463,18 @@ def decode_quotes(spark: SparkSession, folder: str) -> DataFrame:
     return Q.decode_quotes(_quotes(spark, folder))
 
 
+DECODED_QUOTES_SQL = """SELECT request_id, CAST(pos - 1 AS INTEGER) AS pos,
+       json_extract_string(e, '$.display_name') AS display_name,
+       TRY_CAST(json_extract_string(e, '$.low_estimate') AS DOUBLE) AS low_estimate,
+       TRY_CAST(json_extract_string(e, '$.high_estimate') AS DOUBLE) AS high_estimate
+FROM (SELECT request_id, generate_subscripts(prices, 1) AS pos, unnest(prices) AS e FROM (
+  SELECT request_id, CAST(json_extract(body, '$.prices') AS JSON[]) AS prices
+  FROM quote_responses
+  WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.prices') = 'ARRAY'))
+"""
+
+
 def latest_quote_per_post(spark: SparkSession, folder: str) -> DataFrame:
     """The response that counts for each post."""
     return Q.latest_quote_per_post(_quotes(spark, folder))
