@@ -9,14 +9,21 @@ joining it to anything.
 
 from __future__ import annotations
 
+import sys
 import time
 from collections.abc import Callable, Iterator
 from typing import Any
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# The per-partition function and the bundled client live in this module;
+# shipping the module by value lets executors run them without the package
+# being installed on their Python path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def lookup_with_provider(requests: DataFrame, make_client: Callable[[], Any],
                          call: Callable[[Any, dict], dict], result_schema: T.StructType,
