@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.constants import PRODUCTS
+from farelens.session import spread
 
 PRICE_ENTRY = "struct<display_name: string, low_estimate: double, high_estimate: double>"
 FARE_MAP = "map<string, struct<low: double, high: double>>"
@@ -23,12 +24,13 @@ def with_prices(responses: DataFrame) -> DataFrame:
     Usable: status 200 and a body that is one JSON object whose prices value
     is an array (possibly empty).
     """
+    responses = spread(responses)
     body = F.col("body")
     is_object = body.rlike("^[ \\t\\r\\n]*\\{") & body.rlike("\\}[ \\t\\r\\n]*$")
-    parsed = F.expr("try_parse_json(body)")
-    prices = F.expr(f"try_variant_get(try_parse_json(body), '$.prices', 'array<{PRICE_ENTRY}>')")
-    usable = (F.col("status") == 200) & body.isNotNull() & is_object & parsed.isNotNull()
-    return responses.withColumn("prices", F.when(usable, prices))
+    candidate = (F.col("status") == 200) & body.isNotNull() & is_object
+    parsed = responses.withColumn("_v", F.when(candidate, F.expr("try_parse_json(body)")))
+    prices = F.expr(f"try_variant_get(_v, '$.prices', 'array<{PRICE_ENTRY}>')")
+    return parsed.withColumn("prices", F.when(F.col("_v").isNotNull(), prices)).drop("_v")
 
 
 def decode_quotes(responses: DataFrame) -> DataFrame:

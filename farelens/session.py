@@ -63,3 +63,21 @@ def materialize(df: DataFrame) -> DataFrame:
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores before CPU-heavy row work.
+
+    A scan of a few large row groups yields fewer partitions than there are
+    cores, and JSON parsing on top of it would then run in only those few
+    tasks. Such input is repartitioned round-robin to the default
+    parallelism. Scans that already have enough partitions (any large
+    input) are left as they are, so no shuffle is added at scale; streaming
+    frames pass through unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.constants import PRODUCTS, RECORD_TERMINATOR
+from farelens.session import spread
 
 _T = RECORD_TERMINATOR
 
@@ -70,6 +71,7 @@ def split_records(chunks: DataFrame, body: str = "body") -> DataFrame:
     its terminator, untrimmed), corrupt, and rec: the record parsed as a
     VARIANT (NULL when corrupt). Other chunk columns are kept.
     """
+    chunks = spread(chunks)
     pattern = re.escape(_T)
     pieces = F.split(F.col(body), pattern, -1)
     trimmed = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
