@@ -26,9 +26,15 @@ def utc_date_hour(ts) -> tuple:
 
 
 def write_framed_json(records: DataFrame, out_dir: str, record: str = "record", ts: str = "ts") -> None:
-    """Append each record text, terminated, into its date and hour folder."""
+    """Append each record text, terminated, into its date and hour folder.
+
+    Rows are rebalanced on (dt, hour) first, so each hour folder gets few
+    files instead of one per input partition; adaptive execution splits a
+    hot hour over several tasks and merges quiet ones.
+    """
     dt, hour = utc_date_hour(ts)
     (records.select(F.col(record).alias("value"), dt, hour)
+     .hint("rebalance", F.col("dt"), F.col("hour"))
      .write.mode("append").option("lineSep", RECORD_TERMINATOR)
      .partitionBy("dt", "hour").text(out_dir))
 

@@ -48,6 +48,8 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "p
                           partition_by: tuple[str, ...] = (), **options) -> None:
     """Write one micro-batch under batch=<id>, replacing only that batch's
     partitions if the batch is replayed."""
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     w = (df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "batch"))
     for k, v in options.items():
