@@ -34,8 +34,13 @@ def with_prices(responses: DataFrame) -> DataFrame:
 
 
 def decode_quotes(responses: DataFrame) -> DataFrame:
-    """One row per price entry of usable responses: request_id, pos and fields."""
-    decoded = with_prices(responses).where(F.col("prices").isNotNull())
+    """One row per price entry of usable responses: request_id, pos and fields.
+
+    Unusable responses have NULL prices, which the explode skips; no filter
+    is written, because one would be pushed below the spread of the input
+    and parse every body in the scan's own tasks.
+    """
+    decoded = with_prices(responses)
     return decoded.select("request_id", F.posexplode("prices").alias("pos", "e")).select(
         "request_id", F.col("pos").cast("int").alias("pos"),
         F.col("e.display_name").alias("display_name"),

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str | None:
@@ -74,10 +75,14 @@ def spread(df: DataFrame) -> DataFrame:
     parallelism. Scans that already have enough partitions (any large
     input) are left as they are, so no shuffle is added at scale; streaming
     frames pass through unchanged.
+
+    The repartitioned rows are counted with ``observe``. Besides reporting
+    the row count, that node keeps the optimizer from pushing later filters
+    (which may hold the parse itself) below the repartition.
     """
     if df.isStreaming:
         return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target).observe(f"spread_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
