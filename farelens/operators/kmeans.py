@@ -119,6 +119,7 @@ def fit_lloyd(obs: DataFrame, k: int = K_CLUSTERS, moves: int = K_MOVES,
             raise ValueError("k-means needs at least one observation")
         centres = [(float(r["x"]), float(r["y"])) for r in start]
         done = 0
+        sizes = None
         for _ in range(moves):
             sums = _move(weighted, centres)
             new = []
@@ -130,9 +131,12 @@ def fit_lloyd(obs: DataFrame, k: int = K_CLUSTERS, moves: int = K_MOVES,
                     new.append(c)
             done += 1
             if new == centres:
+                # The sums just taken are the assignment to the final centres.
+                sizes = sums
                 break
             centres = new
-        sizes = _move(weighted, centres)
+        if sizes is None:
+            sizes = _move(weighted, centres)
         return KMeansFit(tuple(centres), tuple(sizes.get(i, (0, 0, 0))[2] for i in range(len(centres))), done)
     finally:
         weighted.unpersist()

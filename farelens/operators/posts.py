@@ -135,29 +135,54 @@ def rejection_reason(centre=SEARCH_CENTRE, radius_km: float = SEARCH_RADIUS_KM)
 
 def rejection_counts(pages: DataFrame, centre=SEARCH_CENTRE, radius_km: float = SEARCH_RADIUS_KM) -> DataFrame:
     """Count elements by the first check they fail; repeats of an accepted id
-    count as 'repeat', the chosen copies as 'accepted'."""
-    flat = flatten_pages(pages).withColumn("_reason", rejection_reason(centre, radius_km))
-    passing = Window.partitionBy(F.col("post.id")).orderBy("fetched_at", "page_id", "position")
-    first = F.row_number().over(passing) == 1
-    passed = flat.where(F.col("_reason").isNull()).withColumn(
-        "reason", F.when(first, F.lit("accepted")).otherwise(F.lit("repeat")))
-    failed = flat.where(F.col("_reason").isNotNull()).withColumn("reason", F.col("_reason"))
-    both = failed.select("reason").unionByName(passed.select("reason"))
-    return both.groupBy("reason").agg(F.count(F.lit(1)).alias("posts"))
+    count as 'repeat', the chosen copies as 'accepted'.
+
+    Every id that passes all checks is accepted once, so 'accepted' is the
+    number of distinct passing ids and 'repeat' the other passing elements.
+    Both come from one aggregation with map-side partial counts; no row is
+    ordered or gathered per id.
+    """
+    flat = flatten_pages(pages).select(rejection_reason(centre, radius_km).alias("reason"),
+                                       F.col("post.id").alias("id"))
+    failed = flat.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("posts"))
+    passing = flat.where(F.col("reason").isNull()).agg(
+        F.count(F.lit(1)).alias("elements"), F.count_distinct("id").alias("ids"))
+    passed = passing.select(F.inline(F.array(
+        F.struct(F.lit("accepted").alias("reason"), F.col("ids").alias("posts")),
+        F.struct(F.lit("repeat").alias("reason"), (F.col("elements") - F.col("ids")).alias("posts")),
+    ))).where(F.col("posts") > 0)
+    return failed.unionByName(passed)
 
 
 def advance_cursor(accepted: DataFrame, previous: int = -1) -> DataFrame:
-    """The resume cursor: the largest accepted id, or the previous cursor."""
+    """The resume cursor: the largest accepted id, or the previous cursor.
+
+    ``accepted`` may hold several copies of an id; the maximum is the same.
+    """
     return accepted.agg(F.coalesce(F.max("id"), F.lit(previous).cast("bigint")).alias("cursor"))
 
 
+def accepted_elements(pages: DataFrame, centre=SEARCH_CENTRE, radius_km: float = SEARCH_RADIUS_KM) -> DataFrame:
+    """Every element that passes all checks, copies included, with its id."""
+    flat = flatten_pages(pages).where(is_accepted_element(centre, radius_km))
+    return flat.withColumn("id", F.col("post.id"))
+
+
 def page_since_id(pages: DataFrame, cursor: int = -1, n: int = 100) -> DataFrame:
     """At most n distinct post ids above the cursor, smallest first, whatever
-    their validity; each from its earliest copy."""
+    their validity; each from its earliest copy.
+
+    The n smallest distinct ids are found first (a per-partition top-n then
+    a merge of n rows each); only the copies of those ids are then ordered,
+    through a broadcast semi-join of at most n keys.
+    """
     flat = flatten_pages(pages).where(F.col("post.id").isNotNull() & (F.col("post.id") > F.lit(cursor)))
-    firsts = earliest_copy(flat.withColumn("id", F.col("post.id")))
+    flat = flat.withColumn("id", F.col("post.id"))
+    first_ids = flat.select("id").distinct().orderBy("id").limit(n)
+    chosen = flat.join(F.broadcast(first_ids), "id", "left_semi")
+    firsts = earliest_copy(chosen)
     return firsts.select("id", "page_id", "fetched_at", F.col("post.user.screen_name").alias("screen_name")) \
-        .orderBy("id").limit(n)
+        .orderBy("id")
 
 
 def build_quote_requests(posts: DataFrame, seats: int = SEAT_COUNT) -> DataFrame:

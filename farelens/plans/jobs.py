@@ -423,7 +423,7 @@ def post_rejection_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def advance_cursor(spark: SparkSession, folder: str, previous: int = -1) -> DataFrame:
     """The resume cursor after the accepted posts."""
-    return P.advance_cursor(P.accepted_posts(_pages(spark, folder)), previous)
+    return P.advance_cursor(P.accepted_elements(_pages(spark, folder)), previous)
 
 
 def page_since_id(spark: SparkSession, folder: str, cursor: int = -1, n: int = 100) -> DataFrame:
