@@ -95,3 +95,26 @@ def fare_quantiles_by_cluster(fares: DataFrame, accuracy: int = 10000) -> DataFr
     stats = fares.where(F.col("high").isNotNull()).groupBy("cluster", "product").agg(
         F.count("high").alias("n"), q.alias("_q"))
     return stats.select("cluster", "product", "n", F.get("_q", 0).alias("p50_high"), F.get("_q", 1).alias("p90_high"))
+
+
+def fare_by_hour_of_day(fares: DataFrame) -> DataFrame:
+    """High-fare count, min, mean and max per product and UTC hour of day (0-23).
+
+    The daily profile behind the surge question: all days are pooled, so a
+    fixed hour of day is compared across the whole period.
+    """
+    day, hour = 86_400_000_000, 3_600_000_000
+    hod = F.floor(F.pmod(F.unix_micros("ts"), F.lit(day)) / F.lit(hour)).cast("int")
+    return fares.groupBy("product", hod.alias("hour_of_day")).agg(*_high_stats())
+
+
+def fare_spread_by_cluster(fares: DataFrame) -> DataFrame:
+    """Mean width of the quoted range (high - low) per area and product.
+
+    n counts the rows where both ends are present; mean_spread is NULL when
+    there are none.
+    """
+    both = F.col("low").isNotNull() & F.col("high").isNotNull()
+    width = F.when(both, F.col("high") - F.col("low"))
+    return fares.groupBy("cluster", "product").agg(
+        F.count(width).alias("n"), F.avg(width).alias("mean_spread"), F.max(width).alias("max_spread"))

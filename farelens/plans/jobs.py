@@ -280,6 +280,16 @@ def top_surge_hours(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_surge_hours(reports.surge_index(_fares(spark, folder)[0]))
 
 
+def fare_by_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    """High-fare summary per product and UTC hour of day, all days pooled."""
+    return reports.fare_by_hour_of_day(_fares(spark, folder)[0])
+
+
+def fare_spread_by_cluster(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean width of the quoted fare range per area and product."""
+    return reports.fare_spread_by_cluster(_fares(spark, folder)[0])
+
+
 def fare_quantiles_by_cluster(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of the high fare per area and product."""
     return reports.fare_quantiles_by_cluster(_fares(spark, folder)[0])
