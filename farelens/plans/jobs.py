@@ -414,18 +414,44 @@ def strip_newlines(spark: SparkSession, folder: str) -> DataFrame:
     return flat.select("page_id", "position", _strip(F.col("post.text")).alias("text_out"))
 
 
+POST_TEXT_WITHOUT_LINE_FEEDS_SQL = """SELECT page_id, position, replace(post.text, chr(10), '') AS text_out
+FROM (SELECT page_id, fetched_at, CAST(generate_subscripts(statuses, 1) - 1 AS INTEGER) AS position,
+             unnest(statuses) AS post FROM search_pages)
+WHERE post.text IS NOT NULL
+"""
+
+
+
 def ascii_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Post texts with each non-ASCII code point replaced by '?'."""
     flat = P.flatten_pages(_pages(spark, folder)).where(F.col("post.text").isNotNull())
     return flat.select("page_id", "position", _ascii(F.col("post.text")).alias("text_ascii"))
 
 
+POST_TEXT_ASCII_SQL = """SELECT page_id, position, regexp_replace(post.text, '[^\\x00-\\x7F]', '?', 'g') AS text_ascii
+FROM (SELECT page_id, fetched_at, CAST(generate_subscripts(statuses, 1) - 1 AS INTEGER) AS position,
+             unnest(statuses) AS post FROM search_pages)
+WHERE post.text IS NOT NULL
+"""
+
+
+
 def format_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Each point rendered as the search-area text 'lat,lon,85km'."""
     flat = P.flatten_pages(_pages(spark, folder)).where(P.has_point())
     return flat.select("page_id", "position", P.geocode_text(SEARCH_RADIUS_KM).alias("geocode"))
 
 
+POINT_GEOCODE_TEXT_SQL = """SELECT page_id, position,
+       printf('%.6f,%.6f,85km', post.geo.coordinates[1], post.geo.coordinates[2]) AS geocode
+FROM (SELECT page_id, fetched_at, CAST(generate_subscripts(statuses, 1) - 1 AS INTEGER) AS position,
+             unnest(statuses) AS post FROM search_pages)
+WHERE len(post.geo.coordinates) >= 2 AND post.geo.coordinates[1] IS NOT NULL
+  AND post.geo.coordinates[2] IS NOT NULL
+"""
+
+
+
 def post_rejection_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Searched posts counted by the first check they fail."""
     return P.rejection_counts(_pages(spark, folder))
@@ -490,11 +516,48 @@ def latest_quote_per_post(spark: SparkSession, folder: str) -> DataFrame:
     return Q.latest_quote_per_post(_quotes(spark, folder))
 
 
+WINNING_QUOTE_SQL = """WITH winners AS (
+  SELECT post_id, request_id, requested_at, body,
+         row_number() OVER (PARTITION BY post_id ORDER BY requested_at DESC, request_id DESC) AS rn
+  FROM quote_responses
+  WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+        AND json_type(body, '$.prices') = 'ARRAY'),
+counts AS (SELECT post_id, count(*) AS n_responses FROM quote_responses GROUP BY post_id)
+SELECT w.post_id, w.request_id, w.requested_at, c.n_responses,
+       (SELECT count(DISTINCT e ->> 'display_name')
+        FROM unnest(CAST(json_extract(w.body, '$.prices') AS JSON[])) AS t(e)
+        WHERE e ->> 'display_name' IS NOT NULL AND e ->> 'display_name' <> '') AS n_products
+FROM winners w JOIN counts c USING (post_id)
+WHERE w.rn = 1
+"""
+
+
+
 def fold_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """One fare pair per (post, product) of the winning response."""
     return Q.fold_quotes_long(_quotes(spark, folder))
 
 
+FOLDED_QUOTES_SQL = """WITH winners AS (
+  SELECT post_id, body,
+         row_number() OVER (PARTITION BY post_id ORDER BY requested_at DESC, request_id DESC) AS rn
+  FROM quote_responses
+  WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+        AND json_type(body, '$.prices') = 'ARRAY'),
+entries AS (
+  SELECT post_id, generate_subscripts(prices, 1) AS pos, unnest(prices) AS e
+  FROM (SELECT post_id, CAST(json_extract(body, '$.prices') AS JSON[]) AS prices FROM winners WHERE rn = 1)),
+named AS (
+  SELECT post_id, pos, e ->> 'display_name' AS product,
+         TRY_CAST(e ->> 'low_estimate' AS DOUBLE) AS low, TRY_CAST(e ->> 'high_estimate' AS DOUBLE) AS high,
+         row_number() OVER (PARTITION BY post_id, e ->> 'display_name' ORDER BY pos DESC) AS last_first
+  FROM entries
+  WHERE e ->> 'display_name' IS NOT NULL AND e ->> 'display_name' <> '')
+SELECT post_id, product, low, high FROM named WHERE last_first = 1
+"""
+
+
+
 def fare_pair(spark: SparkSession, folder: str) -> DataFrame:
     """Fare pairs packed into arrays and unpacked again."""
     folded = Q.fold_quotes_long(_quotes(spark, folder))
@@ -508,6 +571,15 @@ def iso_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     return _quotes(spark, folder).select("request_id", _iso("requested_at").alias("iso"))
 
 
+REQUEST_TIME_ISO_SQL = """SELECT request_id,
+       strftime(make_timestamp(epoch_us(requested_at)), '%Y-%m-%dT%H:%M:%S')
+       || CASE WHEN epoch_us(requested_at) % 1000000 = 0 THEN ''
+               ELSE '.' || lpad(CAST(epoch_us(requested_at) % 1000000 AS VARCHAR), 6, '0') END AS iso
+FROM quote_responses
+"""
+
+
+
 def _enriched(spark, folder):
     return ING.enriched_posts(_pages(spark, folder), _quotes(spark, folder))
 

@@ -23,6 +23,12 @@ CASES = {
     "extract_coordinates": (jobs.extract_coordinates, jobs.POST_COORDINATES_SQL),
     "page_since_id": (jobs.page_since_id, jobs.FIRST_IDS_PAST_CURSOR_SQL),
     "decode_quotes": (jobs.decode_quotes, jobs.DECODED_QUOTES_SQL),
+    "strip_newlines": (jobs.strip_newlines, jobs.POST_TEXT_WITHOUT_LINE_FEEDS_SQL),
+    "ascii_replace": (jobs.ascii_replace, jobs.POST_TEXT_ASCII_SQL),
+    "format_coordinates": (jobs.format_coordinates, jobs.POINT_GEOCODE_TEXT_SQL),
+    "iso_timestamp": (jobs.iso_timestamp, jobs.REQUEST_TIME_ISO_SQL),
+    "latest_quote_per_post": (jobs.latest_quote_per_post, jobs.WINNING_QUOTE_SQL),
+    "fold_quotes": (jobs.fold_quotes, jobs.FOLDED_QUOTES_SQL),
 }
 
 
