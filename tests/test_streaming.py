@@ -48,3 +48,30 @@ def test_restart_adds_only_new_records(spark, small):
     assert len(ids) == len(set(ids)) and len(ids) > first > 0
     batch = ING.ingest_table(ING.enriched_posts(pages, read_table(spark, small, "quote_responses")))
     assert ids == _ids(batch)
+
+
+def test_price_monitor_equals_batch(spark, small):
+    from farelens.operators import kmeans
+    from farelens.operators.observations import observations
+
+    got = {(r["window_start"], r["cluster"], r["product"]): r
+           for r in stream_jobs.stream_price_monitor(spark, small).collect()}
+    fit = kmeans.fit_lloyd(observations(read_table(spark, small, "archive_records")))
+    rows = ING.ingest_table(ING.enriched_posts(read_table(spark, small, "search_pages"),
+                                               read_table(spark, small, "quote_responses")))
+    want = S.fare_rows(rows, fit.centres_deg).groupBy("window_start", "cluster", "product").agg(
+        F.count("high").alias("n"), F.min("high").alias("min_high"), F.avg("high").alias("avg_high"),
+        F.max("high").alias("max_high")).collect()
+    assert len(got) == len(want) > 0
+    for w in want:
+        g = got[(w["window_start"], w["cluster"], w["product"])]
+        assert g["n"] == w["n"] and g["min_high"] == w["min_high"] and g["max_high"] == w["max_high"]
+        assert (g["avg_high"] is None) == (w["avg_high"] is None)
+        if w["avg_high"] is not None:
+            assert abs(g["avg_high"] - w["avg_high"]) < 1e-9
+
+
+def test_stream_labels_equal_batch_assignment(spark, small):
+    got = sorted(stream_jobs.stream_label_archive(spark, small).collect())
+    want = sorted(jobs.kmeans_assign(spark, small).collect())
+    assert got == want
