@@ -80,8 +80,11 @@ def nearest_road_within(points: DataFrame, places: DataFrame, max_km: float,
     pts = pts.withColumn("band", pband).withColumn("cell", _cell(F.col("longitude"), _band_cells(F.col("band"), h, max_km, radius_km)))
 
     own_band = F.floor(F.col("p_lat") / F.lit(h)).cast("long")
-    pl = places.select(F.col("place_id"), F.col("road"), F.col("latitude").alias("p_lat"),
-                       F.col("longitude").alias("p_lon"))
+    # Places sharing one exact point can only ever win as the lowest id among
+    # them, so each point keeps just that place before the replication.
+    pl = places.groupBy(F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon")).agg(
+        F.min_by(F.struct("place_id", "road"), F.col("place_id")).alias("_p"))
+    pl = pl.select(F.col("_p.place_id").alias("place_id"), F.col("_p.road").alias("road"), "p_lat", "p_lon")
     pl = pl.withColumn("band", F.explode(F.array(own_band - 1, own_band, own_band + 1)))
     cells = _band_cells(F.col("band"), h, max_km, radius_km)
     mid = _cell(F.col("p_lon"), cells)
