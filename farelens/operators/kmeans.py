@@ -161,13 +161,15 @@ def assign_degrees(df: DataFrame, centres_deg: list[tuple[float, float]], lat: s
 
 def cluster_cost(labelled: DataFrame, fit: KMeansFit, lat: str = "latitude", lon: str = "longitude",
                  cluster: str = "cluster") -> DataFrame:
-    """Within-cluster sum of squared degree distances, one row per cluster."""
-    spark = labelled.sparkSession
-    centres = fit.centroids(spark).select(
-        F.col("cluster").alias("_c"), F.col("latitude").alias("_clat"), F.col("longitude").alias("_clon"))
-    joined = labelled.join(F.broadcast(centres), F.col(cluster) == F.col("_c"))
-    sq = F.pow(F.col(lat) - F.col("_clat"), 2) + F.pow(F.col(lon) - F.col("_clon"), 2)
-    return joined.groupBy(F.col(cluster).alias("cluster")).agg(
+    """Within-cluster sum of squared degree distances, one row per cluster.
+
+    Each row finds its centre by index in the k frozen centres, so no join
+    is needed; the sums are combined map-side.
+    """
+    table = F.array(*[F.struct(F.lit(a).alias("lat"), F.lit(b).alias("lon")) for a, b in fit.centres_deg])
+    centre = F.get(table, F.col(cluster))
+    sq = F.pow(F.col(lat) - centre["lat"], 2) + F.pow(F.col(lon) - centre["lon"], 2)
+    return labelled.groupBy(F.col(cluster).alias("cluster")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(sq).alias("cost"))
 
 

@@ -90,3 +90,19 @@ def test_assignment_covers_every_observation(spark, small):
     fit = jobs.kmeans_fit(spark, small)
     assert labelled.count() == fit.agg(F.sum("n")).first()[0]
     assert labelled.where(F.col("cluster").isNull()).count() == 0
+
+
+def test_cluster_cost_matches_pandas(spark, small):
+    from farelens.plans import transform as TR
+
+    ca = TR.cluster_archive(read_table(spark, small, "archive_records"))
+    pdf = ca.labelled.select("cluster", "latitude", "longitude").toPandas()
+    centres = ca.fit.centres_deg
+    pdf["sq"] = [(a - centres[c][0]) ** 2 + (b - centres[c][1]) ** 2
+                 for c, a, b in zip(pdf["cluster"], pdf["latitude"], pdf["longitude"])]
+    want = pdf.groupby("cluster")["sq"].agg(["count", "sum"])
+    got = kmeans.cluster_cost(ca.labelled, ca.fit).collect()
+    assert len(got) == len(want)
+    for r in got:
+        assert r["n"] == want.loc[r["cluster"], "count"]
+        assert r["cost"] == pytest.approx(want.loc[r["cluster"], "sum"], rel=1e-9, abs=1e-12)
