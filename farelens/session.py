@@ -1,88 +1,56 @@
 """Session helpers: shared work folders and lineage cuts.
 
 Jobs that store tables or cut lineage need a folder every executor can
-reach. They use the folder the cluster names in ``spark.checkpoint.dir``
-(or the one set on the SparkContext) and never a machine-local path.
+reach. They use the folder the cluster names in ``spark.checkpoint.dir``. A
+session without that setting uses a folder in its SQL warehouse, which all
+executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def shared_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, or None when none is set."""
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jdir.isDefined():
-        return jdir.get()
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    return value or None
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure the SparkContext checkpoints into the configured folder."""
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jdir.isDefined():
-        return jdir.get()
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set: jobs that store tables or cut "
-                "lineage need a folder shared by all executors"
-            )
-        # A local master runs every task on this machine, so a folder of our
-        # own here is shared by all of them.
-        value = tempfile.mkdtemp(prefix="farelens-checkpoints-")
-    spark.sparkContext.setCheckpointDir(value)
-    return spark.sparkContext._jsc.sc().getCheckpointDir().get()
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder, made known to the SparkContext."""
+    context = spark.sparkContext._jsc.sc()
+    if not context.getCheckpointDir().isDefined():
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(named or f"{warehouse}/farelens-checkpoints")
+    return context.getCheckpointDir().get()
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder."""
-    root = ensure_checkpoint_dir(spark).rstrip("/")
-    return f"{root}/farelens-{name}-{uuid.uuid4().hex}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/farelens-{name}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a DataFrame that later steps read many times.
+    """Compute a DataFrame once and cut its lineage, for rows that later steps read many times.
 
-    With a shared checkpoint folder the rows are written there (reliable
-    checkpoint, survives executor loss). Without one they are persisted in
-    memory and on disk, which Spark rebuilds from lineage if an executor is
-    lost.
+    The rows go to the shared checkpoint folder, so they survive lost
+    executors. Spark removes them once nothing refers to them any more if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
     """
-    spark = df.sparkSession
-    if shared_dir(spark) is not None:
-        ensure_checkpoint_dir(spark)
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores before CPU-heavy row work.
+    """Deal rows to more tasks before CPU-heavy parsing, if the session asks for it.
 
-    A scan of a few large row groups yields fewer partitions than there are
-    cores, and JSON parsing on top of it would then run in only those few
-    tasks. Such input is repartitioned round-robin to the default
-    parallelism. Scans that already have enough partitions (any large
-    input) are left as they are, so no shuffle is added at scale; streaming
-    frames pass through unchanged.
+    ``farelens.parse.partitions`` is the number of tasks. Leave it unset unless
+    the inputs are stored in fewer row groups than there are cores, because
+    dealing shuffles the raw rows. Streams pass unchanged.
 
-    The repartitioned rows are counted with ``observe``. Besides reporting
-    the row count, that node keeps the optimizer from pushing later filters
-    (which may hold the parse itself) below the repartition.
+    The dealt rows are counted with ``observe``, which keeps the optimizer from
+    pushing later filters (which may hold the parse itself) below the shuffle.
     """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    tasks = df.sparkSession.conf.get("farelens.parse.partitions", None)
+    if df.isStreaming or not tasks:
         return df
-    return df.repartition(target).observe(f"spread_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
+    return df.repartition(int(tasks)).observe(f"spread_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))

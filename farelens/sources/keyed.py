@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from farelens.operators.observations import observations
-from farelens.session import ensure_checkpoint_dir
+from farelens.session import checkpoint_dir
 
 KEYED_COLUMNS = ["id", "ts", "text", "latitude", "longitude", "path", "delivered_at", "byte_offset", "record_no"]
 ORDER = ["delivered_at", "path", "byte_offset", "record_no"]
@@ -51,7 +51,7 @@ def merge_keyed(spark: SparkSession, new_rows: DataFrame, target: str, key: str,
     Only the hash buckets touched by new_rows are read and rewritten. The
     merge is idempotent: merging the same rows again changes nothing.
     """
-    ensure_checkpoint_dir(spark)
+    checkpoint_dir(spark)
     cols = new_rows.columns
     incoming = new_rows.where(F.col(key).isNotNull()).withColumn(
         "bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
