@@ -28,6 +28,7 @@ class GramSpace:
     def __init__(self, dimensions: int, most: int = 30_000):
         self.dimensions, self.most = dimensions, most
         self.letters: dict[int, np.ndarray] = {}
+        self.rows = np.empty((256, dimensions), dtype=np.float32)  # small enough for a core's cache
         self.forget()
 
     def forget(self) -> None:
@@ -52,22 +53,24 @@ class GramSpace:
                 self.vectors[at] = np.roll(self.letter(first), 2) * np.roll(self.letter(second), 1) * self.letter(third)
         return [self.places[g] for g in grams]
 
-    def encode(self, text: str | None) -> np.ndarray | None:
-        """The text's unit vector, or None if it has no letter."""
-        letters = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-        if not letters:
-            return None
-        codes = np.frombuffer(f" {letters} ".encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
-        grams, counts = np.unique(codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:], return_counts=True)
+    def add_up(self, grams: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The weighted sum of the grams' vectors."""
         total = np.zeros(self.dimensions, dtype=np.float32)
-        for i in range(0, len(grams), self.most):
-            part = grams[i:i + self.most].tolist()
+        for i in range(0, len(grams), len(self.rows)):
+            part = grams[i:i + len(self.rows)].tolist()
             if len(self.places) + len(part) > self.most:
                 self.forget()
             places = self.places_of(part)
-            total += counts[i:i + self.most].astype(np.float32) @ self.vectors[places]
-        norm = float(np.linalg.norm(total))
-        return total / norm if norm else total
+            rows = np.take(self.vectors, places, axis=0, out=self.rows[:len(part)], mode="clip")
+            total += weights[i:i + len(self.rows)].astype(np.float32) @ rows
+        return total
+
+
+def grams_of(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """A text's three-letter grams and how often each occurs; words are parted by one blank."""
+    letters = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    codes = np.frombuffer((f" {letters} " if letters else "").encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
+    return np.unique(codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:], return_counts=True)
 
 
 def learn_prototypes(labelled: DataFrame, text: str = "text", lang: str = "lang",
@@ -79,11 +82,23 @@ def learn_prototypes(labelled: DataFrame, text: str = "text", lang: str = "lang"
     """
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        space, sums = GramSpace(dimensions), {}
+        space, sums, waiting = GramSpace(dimensions), {}, {}
+
+        def settle(name: str) -> None:
+            grams, weights = map(np.concatenate, zip(*waiting.pop(name)))
+            grams, places = np.unique(grams, return_inverse=True)
+            sums[name] = sums.get(name, 0) + space.add_up(grams, np.bincount(places, weights)).astype(np.float64)
+
         for rows in batches:
             for body, name in zip(rows["text"], rows["lang"]):
-                if (vector := space.encode(body)) is not None:
-                    sums[name] = sums.get(name, 0) + vector.astype(np.float64)
+                grams, counts = grams_of(body)
+                if len(grams):
+                    # Different grams are almost at right angles, so this gives every text about the same length.
+                    waiting.setdefault(name, []).append((grams, counts / np.linalg.norm(counts)))
+                    if len(waiting[name]) == 500:
+                        settle(name)
+        for name in list(waiting):
+            settle(name)
         for name, total in sums.items():
             yield pd.DataFrame({"lang": name, "axis": np.arange(dimensions), "value": total})
 
@@ -112,11 +127,12 @@ def language_of(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
         for bodies in batches:
             found = []
             for body in bodies:
-                vector = space.encode(body) if names else None
-                if vector is None:
+                grams, counts = grams_of(body)
+                if not len(grams) or not names:
                     found.append((UNKNOWN, 0.0))
                 else:
-                    cosines = table @ vector
+                    vector = space.add_up(grams, counts)
+                    cosines = table @ vector / max(float(np.linalg.norm(vector)), 1e-9)
                     best = int(cosines.argmax())
                     found.append((names[best], float(np.clip(cosines[best], 0, 1))))
             yield pd.DataFrame(found, columns=["lang", "score"])
