@@ -140,9 +140,10 @@ def mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str
         blocks: int = 1024, seed: int = 7, **options) -> DataFrame:
     """The mixed corpus: a row for each copy that the mix takes, shuffled within its shard.
 
-    A document without words has no size and is never taken more than its
-    block is. Documents that share a key are taken together. A missing source
-    is a source of its own. The columns are those of `docs`.
+    Documents without words count nothing towards a target; a source of only
+    such documents is taken once. Documents that share a key are taken
+    together. A missing source is a source of its own. The columns are those
+    of `docs`.
     """
     sized = docs.select(key, source, word_count(text).alias("__size"))
     _, drawn = draw_blocks(sized, key, source, "__size", blocks=blocks, seed=seed, **options)

@@ -72,7 +72,8 @@ def shard_rows(rows: DataFrame, key: str, tree: Tree, ties: tuple[str, ...] = ()
     inside = Window.partitionBy("shard", "__piece").orderBy(key, *ties)
     return (placed.withColumn("slot", F.row_number().over(inside) - 1)
             .join(starts, ["shard", "__piece"])
-            .withColumn("slot", F.col("slot") + F.col("__start")).drop("__piece", "__start"))
+            .withColumn("slot", F.col("slot") + F.col("__start"))
+            .select(*[c for c in rows.columns if c not in ("shard", "slot")], "shard", "slot"))
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
