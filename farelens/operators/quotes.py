@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from farelens.constants import PRODUCTS
 from farelens.session import spread
+from farelens.sources.archive import valid_object_sql
 
 PRICE_ENTRY = "struct<display_name: string, low_estimate: double, high_estimate: double>"
 FARE_MAP = "map<string, struct<low: double, high: double>>"
@@ -25,9 +26,7 @@ def with_prices(responses: DataFrame) -> DataFrame:
     is an array (possibly empty).
     """
     responses = spread(responses)
-    body = F.col("body")
-    is_object = body.rlike("^[ \\t\\r\\n]*\\{") & body.rlike("\\}[ \\t\\r\\n]*$")
-    candidate = (F.col("status") == 200) & body.isNotNull() & is_object
+    candidate = (F.col("status") == 200) & F.expr(valid_object_sql("body"))
     parsed = responses.withColumn("_v", F.when(candidate, F.expr("try_parse_json(body)")))
     prices = F.expr(f"try_variant_get(_v, '$.prices', 'array<{PRICE_ENTRY}>')")
     return parsed.withColumn("prices", F.when(F.col("_v").isNotNull(), prices)).drop("_v")

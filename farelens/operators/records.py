@@ -76,7 +76,3 @@ def frame_safe(json: Column) -> Column:
     '$' can only occur inside JSON strings, where the escape is equivalent.
     """
     return F.replace(json, F.lit("$"), F.lit("\\u0024"))
-
-
-def terminator() -> str:
-    return RECORD_TERMINATOR

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from farelens.constants import PRODUCTS
 from farelens.functions.timefmt import hour_start
+from farelens.operators import kmeans
 
 
 def unpivot_products(labelled: DataFrame, products=PRODUCTS) -> DataFrame:
@@ -118,3 +119,39 @@ def fare_spread_by_cluster(fares: DataFrame) -> DataFrame:
     width = F.when(both, F.col("high") - F.col("low"))
     return fares.groupBy("cluster", "product").agg(
         F.count(width).alias("n"), F.avg(width).alias("mean_spread"), F.max(width).alias("max_spread"))
+
+
+def quoted_surge(winning: DataFrame, centres_deg: list[tuple[float, float]], products=PRODUCTS) -> DataFrame:
+    """The service's surge multiplier per area and product, over each post's winning response.
+
+    Responses without two finite coordinates are left out. Of two entries with
+    one name the later counts. A multiplier that is no JSON number counts as
+    missing.
+    """
+    entries = F.expr("try_variant_get(try_parse_json(body), '$.prices', 'array<struct<display_name: string, surge_multiplier: variant>>')")
+    finite = lambda c: F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(F.col(c)) != float("inf"))
+    located = winning.where(finite("start_latitude") & finite("start_longitude")).select(
+        "post_id", F.col("start_latitude").alias("latitude"), F.col("start_longitude").alias("longitude"), entries.alias("entries"))
+    listed = kmeans.assign_degrees(located, centres_deg).select("post_id", "cluster", F.posexplode("entries").alias("pos", "e"))
+    last = (listed.where(F.col("e.display_name").isin(list(products)))
+            .withColumn("kind", F.expr("schema_of_variant(e.surge_multiplier)"))
+            .withColumn("multiplier", F.when(F.col("kind").rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"),
+                                             F.expr("try_variant_get(e.surge_multiplier, '$', 'double')")))
+            .groupBy("post_id", "cluster", F.col("e.display_name").alias("product"))
+            .agg(F.max_by(F.struct("multiplier"), "pos")["multiplier"].alias("multiplier")))
+    return last.groupBy("cluster", "product").agg(
+        F.count("multiplier").alias("n"), F.count_if(F.col("multiplier") > 1).alias("surged"),
+        F.avg("multiplier").alias("avg_multiplier"), F.max("multiplier").alias("max_multiplier"))
+
+
+def quote_coverage(posts: DataFrame, responses: DataFrame) -> DataFrame:
+    """Posts per area and number of quote requests, how many were quoted, and the area's quoted share.
+
+    `posts` has id and cluster; `responses` has post_id and prices, NULL when unusable.
+    """
+    asked = responses.groupBy("post_id").agg(F.count(F.lit(1)).alias("requests"), F.count("prices").alias("usable"))
+    counts = (posts.join(asked, posts["id"] == asked["post_id"], "left")
+              .groupBy("cluster", F.coalesce("requests", F.lit(0)).alias("requests"))
+              .agg(F.count(F.lit(1)).alias("posts"), F.count_if(F.col("usable") > 0).alias("quoted")))
+    area = Window.partitionBy("cluster")
+    return counts.withColumn("cluster_share", F.sum("quoted").over(area) / F.sum("posts").over(area))

@@ -21,12 +21,12 @@ def enriched_posts(pages: DataFrame, responses: DataFrame, centre=SEARCH_CENTRE,
     return Q.enrich_with_quotes(accepted, Q.folded_quotes(responses))
 
 
-def ingest_table(enriched: DataFrame) -> DataFrame:
-    """The ingest result: id, ts, screen_name, text, latitude, longitude, fares."""
+def ingest_table(enriched: DataFrame, more: list[str] = []) -> DataFrame:
+    """The ingest result: id, ts, screen_name, text, latitude, longitude, fares, and more columns if named."""
     coords = F.col("post.geo.coordinates")
     return enriched.select(
         "id", "ts", F.col("post.user.screen_name").alias("screen_name"), F.col("post.text").alias("text"),
-        F.get(coords, 0).alias("latitude"), F.get(coords, 1).alias("longitude"), "fares")
+        F.get(coords, 0).alias("latitude"), F.get(coords, 1).alias("longitude"), "fares", *more)
 
 
 def archive_records(enriched: DataFrame) -> DataFrame:

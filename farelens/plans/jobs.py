@@ -112,7 +112,8 @@ def kmeans_centroids(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_assign(spark: SparkSession, folder: str) -> DataFrame:
     """Every observation with its nearest centre."""
-    ca = _clustered(spark, folder)
+    ca = TR.cluster_archive(_t(spark, folder, "archive_records"),
+                            columns=("path", "byte_offset", "record_no", "id", "latitude", "longitude"))
     return ca.labelled.select("path", "byte_offset", "record_no", "id", "cluster")
 
 
@@ -132,16 +133,31 @@ def kmeans_fit_mllib(spark: SparkSession, folder: str, seed: int = 1) -> DataFra
 
 def cluster_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Within-cluster sum of squared degree distances per cluster."""
-    ca = _clustered(spark, folder)
+    ca = TR.cluster_archive(_t(spark, folder, "archive_records"), columns=("latitude", "longitude"))
     return kmeans.cluster_cost(ca.labelled, ca.fit)
 
 
 def assign_new_records(spark: SparkSession, folder: str) -> DataFrame:
     """Newly ingested posts labelled with the archive's frozen centres."""
     fit = kmeans.fit_lloyd(observations(_t(spark, folder, "archive_records")))
-    posts = ING.ingest_table(ING.enriched_posts(_t(spark, folder, "search_pages"), _t(spark, folder, "quote_responses")))
-    lab = kmeans.assign_degrees(posts.select("id", "latitude", "longitude"), fit.centres_deg, dist="distance_deg")
-    return lab.select("id", "cluster", "distance_deg")
+    return _posts_in_areas(spark, folder, fit).select("id", "cluster", "distance_deg")
+
+
+def _posts_in_areas(spark: SparkSession, folder: str, fit: kmeans.KMeansFit) -> DataFrame:
+    posts = P.accepted_table(P.accepted_posts(_t(spark, folder, "search_pages")))
+    return kmeans.assign_degrees(posts.select("id", "latitude", "longitude"), fit.centres_deg, dist="distance_deg")
+
+
+def quoted_surge_by_cluster(spark: SparkSession, folder: str) -> DataFrame:
+    """The quote service's own surge multiplier per area and product."""
+    fit = kmeans.fit_lloyd(observations(_t(spark, folder, "archive_records")))
+    return reports.quoted_surge(Q.latest_usable(_t(spark, folder, "quote_responses")), fit.centres_deg)
+
+
+def trip_quote_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted posts per area and number of quote requests, and how many got a usable quote."""
+    fit = kmeans.fit_lloyd(observations(_t(spark, folder, "archive_records")))
+    return reports.quote_coverage(_posts_in_areas(spark, folder, fit), Q.with_prices(_t(spark, folder, "quote_responses")))
 
 
 # ---- stored tables -----------------------------------------------------------
@@ -179,7 +195,6 @@ def scan_table(spark: SparkSession, folder: str) -> DataFrame:
 def replace_view(spark: SparkSession, folder: str) -> DataFrame:
     """Plain views over the stored tables, recreated on every call."""
     store, _, _ = _transformed(spark, folder)
-    stored.replace_views(spark, store)
     return stored.replace_views(spark, store)
 
 
@@ -188,7 +203,7 @@ def export_delimited(spark: SparkSession, folder: str) -> DataFrame:
     ca = _clustered(spark, folder)
     out = new_work_dir(spark, "export")
     stored.export_delimited(TR.labelled_table(ca), out)
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    return stored.read_delimited_lines(spark, out)
 
 
 def name_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,8 +212,7 @@ def name_columns(spark: SparkSession, folder: str) -> DataFrame:
     table = TR.labelled_table(ca)
     out = new_work_dir(spark, "export")
     stored.export_delimited(table, out)
-    lines = spark.read.text(out).select(F.col("value").alias("line"))
-    return stored.parse_delimited_lines(lines, table.schema)
+    return stored.parse_delimited_lines(stored.read_delimited_lines(spark, out), table.schema)
 
 
 def upsert_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,17 +247,23 @@ def _centroid_map(spark: SparkSession, fit: kmeans.KMeansFit, places: DataFrame)
 
 def nearest_road_per_post(spark: SparkSession, folder: str) -> DataFrame:
     """Each accepted post with the nearest named road within 2 km."""
-    posts = ING.ingest_table(ING.enriched_posts(_t(spark, folder, "search_pages"), _t(spark, folder, "quote_responses")))
+    posts = P.accepted_table(P.accepted_posts(_t(spark, folder, "search_pages")))
     return nearest.nearest_road_per_post(posts, _t(spark, folder, "gazetteer"), 2.0)
 
 
 # ---- fare reports ------------------------------------------------------------
 
 def _fares(spark: SparkSession, folder: str):
-    ca = _clustered(spark, folder)
+    """Fares with their area, and the fit. Only the columns that reports use are kept between the two."""
+    ca = TR.cluster_archive(_t(spark, folder, "archive_records"), columns=("id", "ts", *PRODUCTS, "latitude", "longitude"))
     return reports.unpivot_products(ca.labelled), ca.fit
 
 
+def _fares_without_area(spark: SparkSession, folder: str) -> DataFrame:
+    obs = observations(_t(spark, folder, "archive_records"))
+    return reports.unpivot_products(obs.withColumn("cluster", F.lit(None).cast("int")))
+
+
 def unpivot_products(spark: SparkSession, folder: str) -> DataFrame:
     """One row per observation and analysed product."""
     return _fares(spark, folder)[0]
@@ -251,7 +271,7 @@ def unpivot_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_vs_time(spark: SparkSession, folder: str) -> DataFrame:
     """Every (time, high fare) point per product."""
-    return reports.price_vs_time(_fares(spark, folder)[0])
+    return reports.price_vs_time(_fares_without_area(spark, folder))
 
 
 def price_by_cluster(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,7 +281,7 @@ def price_by_cluster(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_summary_by_time(spark: SparkSession, folder: str) -> DataFrame:
     """High-fare summary per UTC hour and product."""
-    return reports.price_summary_by_time(_fares(spark, folder)[0])
+    return reports.price_summary_by_time(_fares_without_area(spark, folder))
 
 
 def price_summary_by_cluster(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,7 +302,7 @@ def top_surge_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 def fare_by_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
     """High-fare summary per product and UTC hour of day, all days pooled."""
-    return reports.fare_by_hour_of_day(_fares(spark, folder)[0])
+    return reports.fare_by_hour_of_day(_fares_without_area(spark, folder))
 
 
 def fare_spread_by_cluster(spark: SparkSession, folder: str) -> DataFrame:

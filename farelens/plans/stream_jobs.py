@@ -1,8 +1,8 @@
 """Streaming jobs over the input folder: each starts a checkpointed stream
 with an availableNow trigger, waits for it, and returns its sink's content.
 
-The input tables are read as file streams (one micro-batch per landed file),
-so the same code runs unchanged against a landing folder that keeps growing.
+The input tables are read as file streams (a bounded number of landed files per
+micro-batch), so the same code runs unchanged against a landing folder that keeps growing.
 """
 
 from __future__ import annotations
@@ -15,44 +15,51 @@ from farelens.sources.tables import read_table
 from farelens.streaming import streams as S
 
 
-def _page_stream(spark: SparkSession, landing: str, max_files: int = 1, glob: str | None = "search_pages.parquet"):
-    schema = read_table(spark, landing, "search_pages").schema if glob else spark.read.parquet(landing).schema
-    return S.read_stream(spark, landing, schema, max_files, glob)
+def _table_path(folder: str, name: str) -> str:
+    """Path of a table as a stream source, be it one file or a folder of files.
+
+    A stream takes a single file only if the path is a pattern, so the last
+    letter is written as one.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
+def _page_stream(spark: SparkSession, landing: str) -> DataFrame:
+    return S.read_stream(spark, landing, spark.read.parquet(landing).schema)
 
 
 def stream_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Post elements with an id, read from the page stream into a file sink."""
     work = new_work_dir(spark, "stream-posts")
-    S.run_available(S.start_post_stream(_page_stream(spark, folder), f"{work}/out", f"{work}/ck"))
+    S.run_available(S.start_post_stream(_page_stream(spark, _table_path(folder, "search_pages")), f"{work}/out", f"{work}/ck"))
     return spark.read.parquet(f"{work}/out").select("page_id", "position", "fetched_at", "id")
 
 
 def dedupe_stream_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Each post id once, from its earliest copy, over the page stream."""
     work = new_work_dir(spark, "stream-dedupe")
-    S.run_available(S.start_dedupe_stream(spark, _page_stream(spark, folder), f"{work}/out", f"{work}/ck"))
+    S.run_available(S.start_dedupe_stream(spark, _page_stream(spark, _table_path(folder, "search_pages")), f"{work}/out", f"{work}/ck"))
     return spark.read.parquet(f"{work}/out").select("id", "page_id", "position", "fetched_at")
 
 
-def enrich_archive_run(spark: SparkSession, landing: str, quotes_folder: str, work: str,
-                       glob: str | None = "search_pages.parquet") -> None:
-    """Run (or resume) the streaming enrich-and-archive over a landing folder."""
+def enrich_archive_run(spark: SparkSession, landing: str, quotes_folder: str, work: str) -> None:
+    """Run (or resume) the streaming enrich-and-archive over landed page files."""
     responses = read_table(spark, quotes_folder, "quote_responses")
-    q = S.start_enrich_archive(spark, _page_stream(spark, landing, glob=glob), responses, f"{work}/out", f"{work}/ck")
+    q = S.start_enrich_archive(spark, _page_stream(spark, landing), responses, f"{work}/out", f"{work}/ck")
     S.run_available(q)
 
 
 def stream_enrich_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The archive's content after the streaming ingest."""
     work = new_work_dir(spark, "stream-ingest")
-    enrich_archive_run(spark, folder, folder, work)
+    enrich_archive_run(spark, _table_path(folder, "search_pages"), folder, work)
     return S.read_ingest_rows(spark, f"{work}/out")
 
 
 def lookup_fares_stream_static(spark: SparkSession, folder: str) -> DataFrame:
     """The post stream joined once per accepted post to the static quotes."""
     work = new_work_dir(spark, "stream-lookup")
-    enrich_archive_run(spark, folder, folder, work)
+    enrich_archive_run(spark, _table_path(folder, "search_pages"), folder, work)
     rows = S.read_ingest_rows(spark, f"{work}/out")
     return rows.select("id", "fares", F.size("fares").cast("int").alias("n_products"))
 
@@ -61,12 +68,12 @@ def stream_price_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly fares per area and product over the archived post stream."""
     work = new_work_dir(spark, "stream-monitor")
     fit = S.frozen_archive_fit(read_table(spark, folder, "archive_records"))
-    enrich_archive_run(spark, folder, folder, work)
+    enrich_archive_run(spark, _table_path(folder, "search_pages"), folder, work)
     rows_schema = spark.read.parquet(f"{work}/out/rows").schema
-    rows_stream = S.read_stream(spark, f"{work}/out/rows", rows_schema, max_files=8)
-    q = S.start_price_monitor(spark, rows_stream, fit.centres_deg, f"{work}/monitor", f"{work}/ck-monitor")
+    rows_stream = S.read_stream(spark, f"{work}/out/rows", rows_schema)
+    q = S.start_price_monitor(spark, rows_stream, f"{work}/monitor", f"{work}/ck-monitor")
     S.run_available(q)
-    return S.read_price_monitor(spark, f"{work}/monitor")
+    return S.read_price_monitor(spark, f"{work}/monitor", fit.centres_deg)
 
 
 def stream_label_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,6 +81,6 @@ def stream_label_archive(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "stream-label")
     chunks = read_table(spark, folder, "archive_records")
     fit = S.frozen_archive_fit(chunks)
-    stream = S.read_stream(spark, folder, chunks.schema, 1, "archive_records.parquet")
+    stream = S.read_stream(spark, _table_path(folder, "archive_records"), chunks.schema)
     S.run_available(S.start_label_archive(spark, stream, fit, f"{work}/out", f"{work}/ck"))
     return spark.read.parquet(f"{work}/out/labelled").select("path", "byte_offset", "record_no", "id", "cluster")

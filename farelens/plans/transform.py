@@ -28,14 +28,15 @@ LABELLED_COLUMNS = ["id", "ts", "text", *PRODUCTS, "latitude", "longitude", "clu
 
 
 def cluster_archive(chunks: DataFrame, k: int = K_CLUSTERS, moves: int = K_MOVES,
-                    products=PRODUCTS) -> ClusteredArchive:
+                    products=PRODUCTS, columns: tuple[str, ...] | None = None) -> ClusteredArchive:
     """Parse the archive once, fit k areas and label every observation.
 
-    The parsed observations are materialized (written to the shared
-    checkpoint folder when one is set), so the JSON is parsed once for both
-    the fit and the labelling. Only the k centres reach the driver.
+    The parsed observations, or only the named columns of them, are written to
+    the shared checkpoint folder, so the JSON is parsed once for both the fit
+    and the labelling. Only the k centres reach the driver.
     """
-    obs = materialize(cleaned_for_export(observations(chunks, products)))
+    obs = cleaned_for_export(observations(chunks, products))
+    obs = materialize(obs.select(*columns) if columns else obs)
     fit = kmeans.fit_lloyd(obs, k, moves)
     labelled = kmeans.assign_micro(obs, fit)
     return ClusteredArchive(labelled, fit)

@@ -28,11 +28,17 @@ def _sql_str(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _valid_object_sql(expr: str) -> str:
-    """SQL that is true when ``expr`` is the text of one JSON object."""
+def valid_object_sql(expr: str) -> str:
+    """SQL that is true when ``expr`` is the text of one JSON object and nothing else.
+
+    The JSON functions ignore what follows the first value. Text after it
+    breaks either the array or the object that the value is wrapped in. An
+    object that repeats a key is ambiguous and does not count as valid.
+    """
     return (
         f"(({expr}) RLIKE '^[ \\\\t\\\\r\\\\n]*\\\\{{' AND ({expr}) RLIKE '\\\\}}[ \\\\t\\\\r\\\\n]*$' "
-        f"AND try_parse_json({expr}) IS NOT NULL)"
+        f"AND json_array_length(concat('[', {expr}, ']')) = 1 "
+        f"AND try_parse_json(concat('{{\"v\":', {expr}, '}}')) IS NOT NULL)"
     )
 
 
@@ -47,7 +53,7 @@ def _first_ends_sql(pieces: str) -> str:
     return (
         f"transform(sequence(0, size({pieces}) - 1), i -> "
         f"aggregate(sequence(i, size({pieces}) - 1), CAST(NULL AS INT), "
-        f"(acc, j) -> IF(acc IS NOT NULL, acc, IF({_valid_object_sql(join)}, j, CAST(NULL AS INT)))))"
+        f"(acc, j) -> IF(acc IS NOT NULL, acc, IF({valid_object_sql(join)}, j, CAST(NULL AS INT)))))"
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from farelens.operators.observations import observations
-from farelens.session import checkpoint_dir
+from farelens.session import materialize
 
 KEYED_COLUMNS = ["id", "ts", "text", "latitude", "longitude", "path", "delivered_at", "byte_offset", "record_no"]
 ORDER = ["delivered_at", "path", "byte_offset", "record_no"]
@@ -36,10 +36,13 @@ def best_per_key(df: DataFrame, key: str, order: list[str], latest: bool = True)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def _exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at path, or None when nothing has been stored there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -48,22 +51,22 @@ def merge_keyed(spark: SparkSession, new_rows: DataFrame, target: str, key: str,
     """Upsert rows into the keyed table at target, keeping per key the row
     with the largest (latest=True) or smallest order tuple.
 
-    Only the hash buckets touched by new_rows are read and rewritten. The
-    merge is idempotent: merging the same rows again changes nothing.
+    Only the hash buckets touched by new_rows are read and rewritten, each by
+    as many tasks as its size asks for. The merge is idempotent: merging the
+    same rows again changes nothing.
     """
-    checkpoint_dir(spark)
     cols = new_rows.columns
-    incoming = new_rows.where(F.col(key).isNotNull()).withColumn(
-        "bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    current = _exists(spark, target)
+    incoming = materialize(new_rows.where(F.col(key).isNotNull()).withColumn(
+        "bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")))
+    current = read_if_stored(spark, target)
     if current is not None:
         touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
         if not touched:
             return
         old = current.where(F.col("bucket").isin(touched)).select(*cols, "bucket")
         incoming = incoming.unionByName(old)
-    merged = best_per_key(incoming, key, order, latest).checkpoint(eager=True)
-    (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    merged = materialize(best_per_key(incoming, key, order, latest))
+    (merged.hint("rebalance", F.col("bucket")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(target))
 
 

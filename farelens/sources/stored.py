@@ -72,16 +72,19 @@ def write_audit(spark: SparkSession, audits: list[tuple], store_dir: str, run_id
 
 
 def read_audit(spark: SparkSession, store_dir: str, run_id: str | None = None) -> DataFrame:
-    df = spark.read.parquet(table_path(store_dir, "audit"))
-    if run_id is not None:
-        df = df.where(F.col("run_id") == run_id)
-    return df.select("table_name", "rows", "status", "seconds")
+    return scan_table(spark, store_dir, "audit", ["table_name", "rows", "status", "seconds"], run_id)
 
 
 def scan_table(spark: SparkSession, store_dir: str, table: str, columns: list[str] | None = None,
                run_id: str | None = None) -> DataFrame:
-    """Read a stored table in parallel, optionally one run (pruned by folder)."""
-    df = spark.read.parquet(table_path(store_dir, table))
+    """Read a stored table in parallel, optionally one run (pruned by folder).
+
+    The run id is read as text: left to itself, Spark takes the folder of run
+    007 for the number 7.
+    """
+    found = spark.read.parquet(table_path(store_dir, table)).schema
+    schema = T.StructType([T.StructField("run_id", T.StringType()) if f.name == "run_id" else f for f in found])
+    df = spark.read.schema(schema).parquet(table_path(store_dir, table))
     if run_id is not None:
         df = df.where(F.col("run_id") == run_id)
     return df.select(*columns) if columns else df
@@ -138,6 +141,11 @@ def export_delimited(df: DataFrame, out_dir: str, marker: str = NULL_MARKER) ->
     to_delimited_lines(df, marker).write.mode("errorifexists").text(out_dir)
 
 
+def read_delimited_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The exported lines. Only a line feed ends one: fields may hold carriage returns."""
+    return spark.read.option("lineSep", "\n").text(out_dir).select(F.col("value").alias("line"))
+
+
 _FIELD_RE = '("[^"]*(?:""[^"]*)*"|[^\\t"]*)(?:\\t|$)'
 
 

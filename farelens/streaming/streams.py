@@ -28,13 +28,16 @@ from farelens.sources.framed_json import utc_date_hour
 from farelens.sources.framed_json import RECORD_TERMINATOR
 
 
-def read_stream(spark: SparkSession, landing: str, schema: T.StructType, max_files: int = 1,
-                glob: str | None = None) -> DataFrame:
-    """A Parquet file stream over a landing folder, in bounded batches."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(landing)
+#: Of several copies of a post the first in this order counts.
+COPY_ORDER = ["fetched_at", "page_id", "position"]
+
+
+def read_stream(spark: SparkSession, landing: str, schema: T.StructType, max_files: int = 16) -> DataFrame:
+    """A Parquet file stream over a landing folder, at most max_files files a batch.
+
+    The writer that lands the files bounds their rows (``maxRecordsPerFile``).
+    """
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(landing)
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -97,11 +100,13 @@ def start_enrich_archive(spark: SparkSession, pages: DataFrame, responses: DataF
                          radius_km: float = SEARCH_RADIUS_KM) -> StreamingQuery:
     """Validate, stamp, enrich with static quotes and archive each new post.
 
-    Per batch: accepted elements, earliest copy per id within the batch,
-    minus ids archived by earlier batches (an index of archived ids is the
-    state), joined to the folded quotes (a static table, folded once). Each
-    batch appends framed JSON records under dt/hour/batch folders, plus the
-    ingest rows and archived ids as Parquet.
+    Per batch: accepted elements, earliest copy per id within the batch, minus
+    those of which an earlier batch archived an earlier copy (an index of
+    archived copies is the state), joined to the folded quotes (a static
+    table, folded once). Each batch appends framed JSON records under
+    dt/hour/batch folders, plus the ingest rows and the index as Parquet. A
+    late page may so add an earlier copy of an archived post; readers take the
+    earliest copy of each id.
     """
     from farelens.session import materialize
 
@@ -111,10 +116,11 @@ def start_enrich_archive(spark: SparkSession, pages: DataFrame, responses: DataF
     def handle(batch: DataFrame, batch_id: int) -> None:
         acc = batch.select("page_id", "fetched_at", "statuses")
         cands = P.accepted_posts(acc, centre, radius_km)
-        index = keyed._exists(spark, index_dir)
+        index = keyed.read_if_stored(spark, index_dir)
         if index is not None:
-            done = index.where(F.col("batch") < batch_id).select("id")
-            cands = cands.join(done, "id", "left_anti")
+            done = index.where(F.col("batch") < batch_id).select("id", F.struct(*COPY_ORDER).alias("copy"))
+            later = (cands["id"] == done["id"]) & (F.struct(*[cands[c] for c in COPY_ORDER]) >= done["copy"])
+            cands = cands.join(done, later, "left_anti")
         enriched = Q.enrich_with_quotes(cands.withColumn("ts", F.col("fetched_at")), folded)
         enriched = enriched.persist()
         try:
@@ -122,8 +128,8 @@ def start_enrich_archive(spark: SparkSession, pages: DataFrame, responses: DataF
             dt, hour = utc_date_hour("ts")
             write_batch_partition(recs.select(F.col("record").alias("value"), dt, hour), archive_dir, batch_id,
                                   "text", ("dt", "hour"), lineSep=RECORD_TERMINATOR)
-            write_batch_partition(ING.ingest_table(enriched), rows_dir, batch_id)
-            write_batch_partition(enriched.select("id"), index_dir, batch_id)
+            write_batch_partition(ING.ingest_table(enriched, COPY_ORDER), rows_dir, batch_id)
+            write_batch_partition(enriched.select("id", *COPY_ORDER), index_dir, batch_id)
         finally:
             enriched.unpersist()
 
@@ -133,13 +139,8 @@ def start_enrich_archive(spark: SparkSession, pages: DataFrame, responses: DataF
 
 def read_ingest_rows(spark: SparkSession, out: str) -> DataFrame:
     """The ingest rows the enrich stream archived, one per post id."""
-    return spark.read.parquet(f"{out}/rows").select(*ING.INGEST_COLUMNS)
-
-
-def read_archive_ids(spark: SparkSession, out: str) -> DataFrame:
-    """id of every framed record in the stream's archive files."""
-    df = spark.read.option("lineSep", RECORD_TERMINATOR).text(f"{out}/archive")
-    return df.where(F.col("value") != "").select(F.get_json_object("value", "$.id").cast("bigint").alias("id"))
+    rows = spark.read.parquet(f"{out}/rows")
+    return keyed.best_per_key(rows, "id", COPY_ORDER, latest=False).select(*ING.INGEST_COLUMNS)
 
 
 # ---- live fare monitor -----------------------------------------------------
@@ -152,31 +153,28 @@ def fare_rows(ingest_rows: DataFrame, centres_deg: list[tuple[float, float]], pr
         hour_start("ts").alias("window_start"), "cluster", "product", F.col("v.high").alias("high"))
 
 
-def start_price_monitor(spark: SparkSession, ingest_stream: DataFrame, centres_deg, out: str,
-                        checkpoint: str) -> StreamingQuery:
-    """Hourly high-fare summaries per area and product over archived posts.
+def start_price_monitor(spark: SparkSession, ingest_stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Keep the fares that count of every archived post, ready to be summarised.
 
-    A streaming aggregation with checkpointed state and no watermark, so no
-    late row is dropped; each batch's changed groups are merged into a keyed
-    table of summaries.
+    Checkpointed state holds the earliest copy of each post with no watermark,
+    so a late copy takes the place of the one that came before it. Each
+    batch's changed posts are merged into a keyed table.
     """
-    agg = fare_rows(ingest_stream, centres_deg).groupBy("window_start", "cluster", "product").agg(
-        F.count("high").alias("n"), F.min("high").alias("min_high"), F.sum("high").alias("sum_high"),
-        F.max("high").alias("max_high"), F.count(F.lit(1)).alias("rows"))
-    keyed_rows = agg.withColumn("gkey", F.concat_ws("|", F.col("window_start").cast("string"),
-                                                     F.col("cluster").cast("string"), "product"))
+    value = F.struct(*COPY_ORDER, "ts", "latitude", "longitude", "fares")
+    best = ingest_stream.groupBy("id").agg(F.min_by(value, F.struct(*COPY_ORDER)).alias("post")).select("id", "post.*")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed.merge_keyed(spark, batch, out, "gkey", ["rows"], latest=True, buckets=8)
+        keyed.merge_keyed(spark, batch, out, "id", COPY_ORDER, latest=False)
 
-    return (keyed_rows.writeStream.outputMode("update").foreachBatch(merge)
+    return (best.writeStream.outputMode("update").foreachBatch(merge)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def read_price_monitor(spark: SparkSession, out: str) -> DataFrame:
-    df = spark.read.parquet(out)
-    return df.select("window_start", "cluster", "product", "n", "min_high",
-                     F.when(F.col("n") > 0, F.col("sum_high") / F.col("n")).alias("avg_high"), "max_high")
+def read_price_monitor(spark: SparkSession, out: str, centres_deg: list[tuple[float, float]]) -> DataFrame:
+    """Hourly high-fare summaries per area and product over the posts kept so far."""
+    return fare_rows(spark.read.parquet(out), centres_deg).groupBy("window_start", "cluster", "product").agg(
+        F.count("high").alias("n"), F.min("high").alias("min_high"), F.avg("high").alias("avg_high"),
+        F.max("high").alias("max_high"))
 
 
 # ---- archive labelling -----------------------------------------------------

@@ -33,16 +33,31 @@ def test_stream_dedupe_keeps_each_id_once(spark, small):
     assert set(ids) == {r["id"] for r in flat.select("id").distinct().collect()}
 
 
+def test_late_pages_and_tables_stored_as_folders_change_nothing(spark, small, tmp_path):
+    """Pages land out of fetch order, a few files per batch; the result is that of one batch job."""
+    pages = read_table(spark, small, "search_pages")
+    folder = str(tmp_path / "tables")
+    pages.repartitionByRange(40, F.desc("fetched_at")).write.parquet(f"{folder}/search_pages.parquet")
+    for name in ("quote_responses", "archive_records"):
+        read_table(spark, small, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    cols = ["id", "ts", "screen_name", "text", "latitude", "longitude"]
+    want = sorted(jobs.ingest_posts_with_quotes(spark, small).select(*cols).collect())
+    assert sorted(stream_jobs.stream_enrich_archive(spark, folder).select(*cols).collect()) == want
+    assert sorted(stream_jobs.stream_price_monitor(spark, folder).drop("avg_high").collect()) == sorted(
+        stream_jobs.stream_price_monitor(spark, small).drop("avg_high").collect())
+    assert stream_jobs.stream_posts(spark, folder).count() == stream_jobs.stream_posts(spark, small).count()
+
+
 def test_restart_adds_only_new_records(spark, small):
     pages = read_table(spark, small, "search_pages")
     work = tempfile.mkdtemp(prefix="farelens-restart-")
     landing = os.path.join(work, "landing")
     cut = pages.agg(F.percentile_approx("fetched_at", 0.5)).first()[0]
-    pages.where(F.col("fetched_at") < F.lit(cut)).coalesce(1).write.parquet(f"{landing}/first")
-    stream_jobs.enrich_archive_run(spark, f"{landing}/*", small, work, glob=None)
+    pages.where(F.col("fetched_at") < F.lit(cut)).write.parquet(f"{landing}/first")
+    stream_jobs.enrich_archive_run(spark, f"{landing}/*", small, work)
     first = S.read_ingest_rows(spark, f"{work}/out").count()
-    pages.where(F.col("fetched_at") >= F.lit(cut)).coalesce(1).write.parquet(f"{landing}/second")
-    stream_jobs.enrich_archive_run(spark, f"{landing}/*", small, work, glob=None)
+    pages.where(F.col("fetched_at") >= F.lit(cut)).write.parquet(f"{landing}/second")
+    stream_jobs.enrich_archive_run(spark, f"{landing}/*", small, work)
     after = S.read_ingest_rows(spark, f"{work}/out")
     ids = _ids(after)
     assert len(ids) == len(set(ids)) and len(ids) > first > 0
