@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.constants import EARTH_RADIUS_KM
 from farelens.functions.geo import haversine_km
+from farelens.operators.kmeans import KMeansFit
 
 
 def nearest_place_to_centres(places: DataFrame, centres_deg: list[tuple[float, float]],
@@ -43,6 +44,13 @@ def nearest_place_to_centres(places: DataFrame, centres_deg: list[tuple[float, f
         F.col("p.distance_km").alias("distance_km"))
 
 
+def centroid_map(spark: SparkSession, fit: KMeansFit, places: DataFrame) -> DataFrame:
+    """cluster, latitude, longitude of each centre and the road of its nearest place."""
+    names = nearest_place_to_centres(places, fit.centres_deg)
+    return fit.centroids(spark).join(names.select("cluster", "road"), "cluster", "left").select(
+        "cluster", "latitude", "longitude", "road")
+
+
 def _band_height_deg(max_km: float, radius_km: float) -> float:
     return math.degrees(max_km / radius_km) * 1.01
 

@@ -11,16 +11,21 @@ from farelens.functions.timefmt import parse_utc
 from farelens.sources import archive
 
 
-def observations(chunks: DataFrame, products=PRODUCTS) -> DataFrame:
+def observations(chunks: DataFrame, products=PRODUCTS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Complete observations of the archive, one row per record, repeats kept.
 
-    Columns: path, byte_offset, record_no, id, ts (UTC instant), text, the
-    product pairs, latitude, longitude. Corrupt records are left out.
+    Columns: path, byte_offset, record_no, the chunk columns named in keep, id,
+    ts (UTC instant), text, the product pairs, latitude, longitude. Corrupt
+    records are left out.
     """
-    projected = archive.project_observations(archive.split_records(chunks), products)
-    kept = archive.drop_incomplete(projected, products)
-    return kept.select(
-        "path", "byte_offset", "record_no", "id",
+    projected = archive.project_observations(archive.split_records(chunks), products, keep)
+    return typed(archive.drop_incomplete(projected, products), products, keep)
+
+
+def typed(complete: DataFrame, products=PRODUCTS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Complete projected records with their time as an instant and their point as two columns."""
+    return complete.select(
+        "path", "byte_offset", "record_no", *keep, "id",
         parse_utc("timestamp").alias("ts"),
         "text",
         *products,

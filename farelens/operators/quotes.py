@@ -100,6 +100,24 @@ def latest_quote_per_post(responses: DataFrame) -> DataFrame:
                       F.size(F.array_distinct(names)).cast("bigint").alias("n_products"))
 
 
+def surge_prices(body: Column, products=PRODUCTS) -> Column:
+    """array<struct(product, multiplier, high)> of a usable body: each analysed product it lists.
+
+    Of two entries with one name the later counts. A multiplier that is no
+    JSON number counts as missing.
+    """
+    listed = F.call_function("try_variant_get", F.try_parse_json(body), F.lit("$.prices"), F.lit(
+        "array<struct<display_name: string, high_estimate: double, surge_multiplier: variant>>"))
+    named = F.filter(listed, lambda e: e["display_name"].isin(list(products)))
+    last = F.filter(named, lambda e, i: ~F.exists(F.slice(named, i + 2, F.size(named)),
+                                                  lambda x: x["display_name"] == e["display_name"]))
+    number = lambda v: F.when(F.schema_of_variant(v).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"),
+                              F.try_variant_get(v, "$", "double"))
+    return F.transform(last, lambda e: F.struct(
+        e["display_name"].alias("product"), number(e["surge_multiplier"]).alias("multiplier"),
+        e["high_estimate"].alias("high")))
+
+
 def enrich_with_quotes(posts: DataFrame, folded: DataFrame) -> DataFrame:
     """Left lookup of each post's folded fares; no fares gives an empty map.
 
@@ -110,12 +128,17 @@ def enrich_with_quotes(posts: DataFrame, folded: DataFrame) -> DataFrame:
     return joined.withColumn("fares", F.coalesce(F.col("fares"), F.create_map().cast(FARE_MAP)))
 
 
-def pivot_products(enriched: DataFrame, products=PRODUCTS) -> DataFrame:
-    """Each analysed product as a top-level [low, high] column; NULL when absent."""
+def product_pairs(products=PRODUCTS) -> list[Column]:
+    """Each analysed product of the column fares as a [low, high] column; NULL when absent."""
     def pair(p: str) -> Column:
         v = F.try_element_at("fares", F.lit(p))
         return F.when(v.isNotNull(), F.array(v["low"], v["high"])).alias(p)
-    return enriched.select("id", *[pair(p) for p in products])
+    return [pair(p) for p in products]
+
+
+def pivot_products(enriched: DataFrame, products=PRODUCTS) -> DataFrame:
+    """The id and the analysed products of each enriched post."""
+    return enriched.select("id", *product_pairs(products))
 
 
 def fare_pair(low, high) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from farelens.constants import PRODUCTS
 from farelens.functions.timefmt import hour_start
-from farelens.operators import kmeans
+from farelens.operators import kmeans, quotes
 
 
 def unpivot_products(labelled: DataFrame, products=PRODUCTS) -> DataFrame:
@@ -121,29 +121,59 @@ def fare_spread_by_cluster(fares: DataFrame) -> DataFrame:
         F.count(width).alias("n"), F.avg(width).alias("mean_spread"), F.max(width).alias("max_spread"))
 
 
-def quoted_surge(winning: DataFrame, centres_deg: list[tuple[float, float]], products=PRODUCTS) -> DataFrame:
-    """The service's surge multiplier per area and product, over each post's winning response.
+def quoted_prices(winning: DataFrame, centres_deg: list[tuple[float, float]]) -> DataFrame:
+    """cluster, product, multiplier and high of every price in each post's winning response.
 
-    Responses without two finite coordinates are left out. Of two entries with
-    one name the later counts. A multiplier that is no JSON number counts as
-    missing.
+    The area is that of the response's own point; responses without two finite
+    coordinates are left out.
     """
-    entries = F.expr("try_variant_get(try_parse_json(body), '$.prices', 'array<struct<display_name: string, surge_multiplier: variant>>')")
     finite = lambda c: F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(F.col(c)) != float("inf"))
     located = winning.where(finite("start_latitude") & finite("start_longitude")).select(
-        "post_id", F.col("start_latitude").alias("latitude"), F.col("start_longitude").alias("longitude"), entries.alias("entries"))
-    listed = kmeans.assign_degrees(located, centres_deg).select("post_id", "cluster", F.posexplode("entries").alias("pos", "e"))
-    last = (listed.where(F.col("e.display_name").isin(list(products)))
-            .withColumn("kind", F.expr("schema_of_variant(e.surge_multiplier)"))
-            .withColumn("multiplier", F.when(F.col("kind").rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"),
-                                             F.expr("try_variant_get(e.surge_multiplier, '$', 'double')")))
-            .groupBy("post_id", "cluster", F.col("e.display_name").alias("product"))
-            .agg(F.max_by(F.struct("multiplier"), "pos")["multiplier"].alias("multiplier")))
-    return last.groupBy("cluster", "product").agg(
+        F.col("start_latitude").alias("latitude"), F.col("start_longitude").alias("longitude"),
+        quotes.surge_prices(F.col("body")).alias("entries"))
+    return kmeans.assign_degrees(located, centres_deg).select("cluster", F.inline("entries"))
+
+
+def quoted_surge(prices: DataFrame) -> DataFrame:
+    """The service's surge multiplier per area and product, over the rows of `quoted_prices`."""
+    return prices.groupBy("cluster", "product").agg(
         F.count("multiplier").alias("n"), F.count_if(F.col("multiplier") > 1).alias("surged"),
         F.avg("multiplier").alias("avg_multiplier"), F.max("multiplier").alias("max_multiplier"))
 
 
+def surge_index_check(prices: DataFrame) -> DataFrame:
+    """How far high fares lie above their area's mean at each multiplier the service reports.
+
+    Fares are summed per product, area and multiplier first. The area's mean
+    and each multiplier's mean ratio come from these few sums. Areas whose
+    mean is 0 have no ratio and are left out.
+    """
+    both = prices.where(F.col("multiplier").isNotNull() & F.col("high").isNotNull())
+    sums = both.groupBy("product", "cluster", "multiplier").agg(F.count(F.lit(1)).alias("n"), F.sum("high").alias("high"))
+    area = Window.partitionBy("product", "cluster")
+    based = sums.withColumn("base_high", F.sum("high").over(area) / F.sum("n").over(area)).where("base_high <> 0")
+    return based.groupBy("product", "multiplier").agg(
+        F.sum("n").alias("n"), (F.sum(F.col("high") / F.col("base_high")) / F.sum("n")).alias("avg_ratio"))
+
+
+def surge_map(posts: DataFrame, prices: DataFrame, centres: DataFrame) -> DataFrame:
+    """The service's multiplier per UTC hour and area, with the area's centre and road.
+
+    `posts` has id, ts and cluster; `prices` has post_id and the entries of
+    `quotes.surge_prices`; `centres` has one row per area. `latest` marks each
+    area's last hour.
+    """
+    hourly = (posts.join(prices, posts["id"] == prices["post_id"])
+              .select(hour_start("ts").alias("hour_start"), "cluster", F.inline("entries"))
+              .groupBy("hour_start", "cluster")
+              .agg(F.count("multiplier").alias("n"), F.avg("multiplier").alias("avg_multiplier"),
+                   F.max("multiplier").alias("max_multiplier"))
+              .where("n > 0"))
+    last = F.max("hour_start").over(Window.partitionBy("cluster"))
+    return hourly.withColumn("latest", F.col("hour_start") == last).join(F.broadcast(centres), "cluster", "left").select(
+        "hour_start", "cluster", "latitude", "longitude", "road", "n", "avg_multiplier", "max_multiplier", "latest")
+
+
 def quote_coverage(posts: DataFrame, responses: DataFrame) -> DataFrame:
     """Posts per area and number of quote requests, how many were quoted, and the area's quoted share.
 

@@ -17,6 +17,7 @@ from farelens.functions.text import strip_newlines as _strip
 from farelens.functions.timefmt import hour_start, iso_timestamp as _iso, parse_utc
 from farelens.operators import kmeans, nearest, posts as P, quotes as Q, records as R, reports
 from farelens.operators.observations import observations
+from farelens.plans import history as HIST
 from farelens.plans import ingest as ING
 from farelens.plans import transform as TR
 from farelens.session import new_work_dir
@@ -78,18 +79,20 @@ def archive_late_records(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Post ids held by more than one archive record, and whether copies agree.
 
-    Copies are compared through the canonical JSON of the parsed VARIANT
-    (keys sorted, spacing dropped); min and max per id suffice, so the check
-    is a map-side combined aggregation.
+    Copies are compared through two 64-bit hashes of the canonical JSON of the
+    parsed VARIANT (keys sorted, spacing dropped), so only numbers are shuffled
+    and combined map-side.
     """
     chunks = _t(spark, folder, "archive_records")
     recs = A.split_records(chunks).where(~F.col("corrupt"))
-    df = recs.select(A.field("$.id", "bigint").alias("id"), F.expr("to_json(rec)").alias("canon"), "delivered_at")
+    df = recs.select(A.field("$.id", "bigint").alias("id"), F.to_json("rec").alias("canon"), "delivered_at")
+    df = df.select("id", "delivered_at", F.xxhash64("canon").alias("h1"), F.xxhash64(F.lit(1), "canon").alias("h2"))
     g = df.where(F.col("id").isNotNull()).groupBy("id").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("canon").alias("_lo"), F.max("canon").alias("_hi"),
+        F.count(F.lit(1)).alias("copies"), 
+        ((F.min("h1") == F.max("h1")) & (F.min("h2") == F.max("h2"))).alias("identical"),
         F.min("delivered_at").alias("first_delivered"), F.max("delivered_at").alias("last_delivered"))
     return g.where(F.col("copies") > 1).select(
-        "id", "copies", (F.col("_lo") == F.col("_hi")).alias("identical"), "first_delivered", "last_delivered")
+        "id", "copies", "identical", "first_delivered", "last_delivered")
 
 
 # ---- clustering --------------------------------------------------------------
@@ -150,8 +153,17 @@ def _posts_in_areas(spark: SparkSession, folder: str, fit: kmeans.KMeansFit) ->
 
 def quoted_surge_by_cluster(spark: SparkSession, folder: str) -> DataFrame:
     """The quote service's own surge multiplier per area and product."""
+    return reports.quoted_surge(_quoted_prices(spark, folder))
+
+
+def surge_index_check(spark: SparkSession, folder: str) -> DataFrame:
+    """How far fares lie above their usual level at each multiplier that the quote service reports."""
+    return reports.surge_index_check(_quoted_prices(spark, folder))
+
+
+def _quoted_prices(spark: SparkSession, folder: str) -> DataFrame:
     fit = kmeans.fit_lloyd(observations(_t(spark, folder, "archive_records")))
-    return reports.quoted_surge(Q.latest_usable(_t(spark, folder, "quote_responses")), fit.centres_deg)
+    return reports.quoted_prices(Q.latest_usable(_t(spark, folder, "quote_responses")), fit.centres_deg)
 
 
 def trip_quote_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,13 +248,7 @@ def label_nearest_place(spark: SparkSession, folder: str) -> DataFrame:
 def centroid_map(spark: SparkSession, folder: str) -> DataFrame:
     """One marker per cluster centre, named by its nearest place's road."""
     fit = kmeans.fit_lloyd(observations(_t(spark, folder, "archive_records")))
-    return _centroid_map(spark, fit, _t(spark, folder, "gazetteer"))
-
-
-def _centroid_map(spark: SparkSession, fit: kmeans.KMeansFit, places: DataFrame) -> DataFrame:
-    names = nearest.nearest_place_to_centres(places, fit.centres_deg)
-    return fit.centroids(spark).join(names.select("cluster", "road"), "cluster", "left").select(
-        "cluster", "latitude", "longitude", "road")
+    return nearest.centroid_map(spark, fit, _t(spark, folder, "gazetteer"))
 
 
 def nearest_road_per_post(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,12 +345,19 @@ def analyse_fares_report(spark: SparkSession, folder: str) -> DataFrame:
     store, ca, _ = _transformed(spark, folder)
     stored.replace_views(spark, store)
     labelled = spark.table("observations").where(F.col("run_id") == "run1")
+    return _report(spark, labelled, ca.fit, _t(spark, folder, "gazetteer")).drop("road")
+
+
+def _report(spark: SparkSession, labelled: DataFrame, fit: kmeans.KMeansFit, places: DataFrame) -> DataFrame:
+    """Store the chart tables and return the fares per area, with the area's road."""
     fares = reports.unpivot_products(labelled)
     charts = new_work_dir(spark, "charts")
     reports.price_vs_time(fares).write.parquet(f"{charts}/price_vs_time")
     reports.price_by_cluster(fares).write.parquet(f"{charts}/price_by_cluster")
-    _centroid_map(spark, ca.fit, _t(spark, folder, "gazetteer")).write.parquet(f"{charts}/centroid_map")
-    return reports.price_summary_by_cluster(fares, ca.fit.centres_deg)
+    nearest.centroid_map(spark, fit, places).write.parquet(f"{charts}/centroid_map")
+    roads = spark.read.parquet(f"{charts}/centroid_map").select("cluster", "road")
+    return reports.price_summary_by_cluster(fares, fit.centres_deg).join(F.broadcast(roads), "cluster", "left").select(
+        "cluster", "latitude", "longitude", "road", "product", "n", "min_high", "avg_high", "max_high")
 
 
 # ---- search pages ------------------------------------------------------------
@@ -642,6 +655,34 @@ def ingest_posts_with_quotes(spark: SparkSession, folder: str) -> DataFrame:
                                         f"{work}/archive", f"{work}/cursor")
 
 
+def build_fare_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived and newly ingested posts in one stored table, each post once, with every quoted product."""
+    target = new_work_dir(spark, "history")
+    HIST.merge_history(spark, HIST.archived_posts(_t(spark, folder, "archive_records")), target)
+    HIST.merge_history(spark, HIST.ingested_posts(_enriched(spark, folder)), target)
+    return HIST.read_history(spark, target)
+
+
+def append_named_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """New posts with their fares appended to the stored observations, before they have an area."""
+    store, _, _ = _transformed(spark, folder)
+    enriched = _enriched(spark, folder)
+    posts = ING.ingest_table(enriched).select(
+        F.lit("new").alias("run_id"), "id", "ts", "latitude", "longitude", _strip("text").alias("text"),
+        *Q.product_pairs())
+    stored.append_named_columns(posts, store, "observations")
+    return stored.scan_table(spark, store, "observations", ["run_id", *TR.LABELLED_COLUMNS])
+
+
+def run_study_on_new_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole study on new posts: ingest, archive, areas, stored tables, chart tables and fares by area."""
+    work = new_work_dir(spark, "study")
+    ING.ingest_posts_with_quotes(spark, _pages(spark, folder), _quotes(spark, folder), f"{work}/archive", f"{work}/cursor")
+    ca, _ = TR.transform_archive(spark, FJ.framed_chunks(spark, f"{work}/archive"), work, "new")
+    labelled = stored.scan_table(spark, work, "observations", run_id="new")
+    return _report(spark, labelled, ca.fit, _t(spark, folder, "gazetteer"))
+
+
 def lookup_with_provider(spark: SparkSession, folder: str) -> DataFrame:
     """Each quote request sent to an address service, with retries and errors."""
     from farelens.operators import providers as PR

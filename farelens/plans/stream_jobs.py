@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelens.operators import kmeans, nearest, reports
 from farelens.session import new_work_dir
 from farelens.sources.tables import read_table
 from farelens.streaming import streams as S
@@ -76,6 +77,31 @@ def stream_price_monitor(spark: SparkSession, folder: str) -> DataFrame:
     return S.read_price_monitor(spark, f"{work}/monitor", fit.centres_deg)
 
 
+def surge_map_run(spark: SparkSession, pages: str, responses: str, work: str) -> None:
+    """Run (or resume) the post stream and the quote stream over their landed files."""
+    both = [S.start_keyed_stream(spark, _page_stream(spark, pages), S.located_posts, f"{work}/posts", f"{work}/ck-posts",
+                                 "id", S.COPY_ORDER, latest=False),
+            S.start_keyed_stream(spark, _page_stream(spark, responses), S.quoted_entries, f"{work}/quotes",
+                                 f"{work}/ck-quotes", "post_id", ["requested_at", "request_id"], latest=True)]
+    for query in both:
+        S.run_available(query)
+
+
+def read_surge_map(spark: SparkSession, work: str, centres: DataFrame, centres_deg: list[tuple[float, float]]) -> DataFrame:
+    """The map over all posts and quotes that have arrived so far."""
+    posts = kmeans.assign_degrees(spark.read.parquet(f"{work}/posts"), centres_deg)
+    return reports.surge_map(posts.select("id", F.col("fetched_at").alias("ts"), "cluster"),
+                             spark.read.parquet(f"{work}/quotes").select("post_id", "entries"), centres)
+
+
+def stream_surge_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Where and when prices surge, from the post stream and the quote stream."""
+    work = new_work_dir(spark, "stream-surge")
+    fit = S.frozen_archive_fit(read_table(spark, folder, "archive_records"))
+    surge_map_run(spark, _table_path(folder, "search_pages"), _table_path(folder, "quote_responses"), work)
+    return read_surge_map(spark, work, nearest.centroid_map(spark, fit, read_table(spark, folder, "gazetteer")), fit.centres_deg)
+
+
 def stream_label_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive chunks labelled with frozen centres as they land."""
     work = new_work_dir(spark, "stream-label")

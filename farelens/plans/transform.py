@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from farelens.constants import K_CLUSTERS, K_MOVES, PRODUCTS
 from farelens.operators import kmeans
-from farelens.operators.observations import cleaned_for_export, observations
+from farelens.operators.observations import cleaned_for_export, observations, typed
 from farelens.session import materialize
 from farelens.sources import archive, stored
 
@@ -36,10 +36,13 @@ def cluster_archive(chunks: DataFrame, k: int = K_CLUSTERS, moves: int = K_MOVES
     and the labelling. Only the k centres reach the driver.
     """
     obs = cleaned_for_export(observations(chunks, products))
-    obs = materialize(obs.select(*columns) if columns else obs)
+    return cluster_observations(materialize(obs.select(*columns) if columns else obs), k, moves)
+
+
+def cluster_observations(obs: DataFrame, k: int = K_CLUSTERS, moves: int = K_MOVES) -> ClusteredArchive:
+    """Fit k areas to observations and label each; they are read twice."""
     fit = kmeans.fit_lloyd(obs, k, moves)
-    labelled = kmeans.assign_micro(obs, fit)
-    return ClusteredArchive(labelled, fit)
+    return ClusteredArchive(kmeans.assign_micro(obs, fit), fit)
 
 
 def labelled_table(ca: ClusteredArchive, products=PRODUCTS) -> DataFrame:
@@ -54,9 +57,14 @@ def transform_archive(spark: SparkSession, chunks: DataFrame, store_dir: str, ru
     Writes: corrupt records to their quarantine folder, the centroids with
     cluster and run_id, the labelled observations with run_id, then one audit
     row per table load (written last). Returns the clustering and the audit.
+    The archive is parsed once, into its corrupt records and its complete ones.
     """
-    stored.write_quarantine(archive.corrupt_records(chunks), store_dir)
-    ca = cluster_archive(chunks, k, moves)
+    parsed = archive.split_records(chunks).select(
+        "path", "byte_offset", "record_no", "corrupt", F.when(F.col("corrupt"), F.col("raw")).alias("raw"),
+        *archive.observation_fields())
+    parsed = materialize(parsed.where(F.col("corrupt") | archive.complete_mask()))
+    stored.write_quarantine(parsed.where("corrupt").select("path", "byte_offset", "record_no", "raw"), store_dir)
+    ca = cluster_observations(cleaned_for_export(typed(parsed.where("not corrupt"))), k, moves)
     audits = []
     cents = ca.fit.centroids(spark)
     audits.append(stored.timed_append(cents, store_dir, "centroids", run_id))

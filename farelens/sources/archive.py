@@ -129,20 +129,24 @@ def corrupt_records(chunks: DataFrame) -> DataFrame:
     return split_records(chunks).where("corrupt").select("path", "byte_offset", "record_no", "raw")
 
 
-def project_observations(records: DataFrame, products=PRODUCTS) -> DataFrame:
-    """Keep ingest time, text, each product's [low, high] and the point.
-
-    ``records`` is the output of split_records; corrupt records are left out.
-    """
-    good = records.where(~F.col("corrupt"))
-    return good.select(
-        "path", "byte_offset", "record_no",
+def observation_fields(products=PRODUCTS) -> list[Column]:
+    """Id, ingest time, text, each product's [low, high] and the point of a parsed record."""
+    return [
         field("$.id", "bigint").alias("id"),
         field("$.timestamp", "string").alias("timestamp"),
         field("$.text", "string").alias("text"),
         *[field(product_path(p), "array<double>").alias(p) for p in products],
         field("$.geo.coordinates", "array<double>").alias("coordinates"),
-    )
+    ]
+
+
+def project_observations(records: DataFrame, products=PRODUCTS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The observation fields of each record, its origin and the chunk columns named in keep.
+
+    ``records`` is the output of split_records; corrupt records are left out.
+    """
+    return records.where(~F.col("corrupt")).select(
+        "path", "byte_offset", "record_no", *keep, *observation_fields(products))
 
 
 def complete_mask(products=PRODUCTS) -> Column:

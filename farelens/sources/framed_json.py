@@ -43,3 +43,10 @@ def read_framed_json(spark: SparkSession, path: str) -> DataFrame:
     """Read the archive back: one row per record text, with dt and hour."""
     df = spark.read.option("lineSep", RECORD_TERMINATOR).text(path)
     return df.where(F.col("value") != "").select(F.col("value").alias("record"), "dt", "hour")
+
+
+def framed_chunks(spark: SparkSession, path: str) -> DataFrame:
+    """The archive's records as chunks of one record, the form that archive.split_records takes."""
+    rows = read_framed_json(spark, path)
+    return rows.select(F.concat_ws("/", F.col("dt").cast("string"), F.col("hour").cast("string")).alias("path"),
+                       F.lit(0).cast("long").alias("byte_offset"), F.col("record").alias("body"))

@@ -2,9 +2,10 @@
 
 Re-deliveries and reruns must never duplicate rows, so each merge keeps,
 per id, the copy with the latest delivered_at (then highest path,
-byte_offset, record_no). The table is split into hash buckets of the id;
-a merge reads and rewrites only the buckets its new rows touch, using
-dynamic partition overwrite. The merged rows are checkpointed to the shared
+byte_offset, record_no). The table is split by ranges of the id. Ids grow
+with time, so a merge of recent rows reads and rewrites only the latest
+ranges, using dynamic partition overwrite, and the number of ranges grows with
+the time covered. The merged rows are checkpointed to the shared
 folder before the rewrite, so the write never reads files it replaces.
 Merging the same input twice changes nothing.
 """
@@ -19,14 +20,14 @@ from farelens.operators.observations import observations
 from farelens.session import materialize
 
 KEYED_COLUMNS = ["id", "ts", "text", "latitude", "longitude", "path", "delivered_at", "byte_offset", "record_no"]
+#: Ids hold milliseconds from bit 22 on, so one range holds the ids of one day.
+IDS_PER_RANGE = 86_400_000 << 22
 ORDER = ["delivered_at", "path", "byte_offset", "record_no"]
 
 
 def observation_versions(chunks: DataFrame) -> DataFrame:
     """Complete observations with the delivery fields that order their copies."""
-    return observations(chunks).join(
-        chunks.select("path", "byte_offset", "delivered_at"), ["path", "byte_offset"]
-    ).select(*KEYED_COLUMNS)
+    return observations(chunks, keep=("delivered_at",)).select(*KEYED_COLUMNS)
 
 
 def best_per_key(df: DataFrame, key: str, order: list[str], latest: bool = True) -> DataFrame:
@@ -47,32 +48,34 @@ def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def merge_keyed(spark: SparkSession, new_rows: DataFrame, target: str, key: str, order: list[str],
-                latest: bool = True, buckets: int = 64) -> None:
+                latest: bool = True, ids_per_range: int = IDS_PER_RANGE) -> None:
     """Upsert rows into the keyed table at target, keeping per key the row
-    with the largest (latest=True) or smallest order tuple.
+    with the largest (latest=True) or smallest order tuple; of equal ones the
+    new row.
 
-    Only the hash buckets touched by new_rows are read and rewritten, each by
+    Only the id ranges touched by new_rows are read and rewritten, each by
     as many tasks as its size asks for. The merge is idempotent: merging the
     same rows again changes nothing.
     """
     cols = new_rows.columns
     incoming = materialize(new_rows.where(F.col(key).isNotNull()).withColumn(
-        "bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")))
+        "id_range", F.floor(F.col(key) / F.lit(ids_per_range)).cast("long")))
     current = read_if_stored(spark, target)
     if current is not None:
-        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+        touched = [r["id_range"] for r in incoming.select("id_range").distinct().collect()]
         if not touched:
             return
-        old = current.where(F.col("bucket").isin(touched)).select(*cols, "bucket")
-        incoming = incoming.unionByName(old)
-    merged = materialize(best_per_key(incoming, key, order, latest))
-    (merged.hint("rebalance", F.col("bucket")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(target))
+        old = current.where(F.col("id_range").isin(touched)).select(*cols, "id_range", F.lit(not latest).alias("_turn"))
+        incoming = incoming.withColumn("_turn", F.lit(latest)).unionByName(old)
+        order = [*order, "_turn"]
+    merged = materialize(best_per_key(incoming, key, order, latest).drop("_turn"))
+    (merged.hint("rebalance", F.col("id_range")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("id_range").parquet(target))
 
 
-def merge_observations(spark: SparkSession, new_rows: DataFrame, target: str, buckets: int = 64) -> None:
+def merge_observations(spark: SparkSession, new_rows: DataFrame, target: str) -> None:
     """Insert new ids and update changed ones in the keyed observations table."""
-    merge_keyed(spark, new_rows.select(*KEYED_COLUMNS), target, "id", ORDER, True, buckets)
+    merge_keyed(spark, new_rows.select(*KEYED_COLUMNS), target, "id", ORDER)
 
 
 def read_keyed(spark: SparkSession, target: str) -> DataFrame:

@@ -35,6 +35,27 @@ def append_table(df: DataFrame, store_dir: str, table: str, run_id: str) -> int:
     return int(obs.get["rows"])
 
 
+#: Types that a column of another type takes without loss.
+NARROWER = {"bigint": {"tinyint", "smallint", "int"}, "int": {"tinyint", "smallint"}, "double": {"float", "int", "smallint", "tinyint"}}
+
+
+def append_named_columns(rows: DataFrame, store_dir: str, table: str) -> None:
+    """Append rows to the columns of a stored table that have their names; its other columns are NULL.
+
+    Raises before anything is written if the table lacks a column or holds
+    another type in it, or if no run_id is given.
+    """
+    held = {f.name: f.dataType.simpleString() for f in scan_table(rows.sparkSession, store_dir, table).schema}
+    given = {f.name: f.dataType.simpleString() for f in rows.schema}
+    wrong = [f"{name} {kind}" for name, kind in given.items()
+             if name not in held or kind != held[name] and kind not in NARROWER.get(held[name], ())]
+    if wrong or "run_id" not in given or len(given) < len(rows.columns):
+        raise ValueError(f"{table} cannot take these columns: {', '.join(wrong or rows.columns)}")
+    full = rows.select(*[(F.col(f"`{name}`") if name in given else F.lit(None)).cast(kind).alias(name)
+                         for name, kind in held.items()])
+    full.write.mode("append").partitionBy("run_id").parquet(table_path(store_dir, table))
+
+
 def timed_append(df: DataFrame, store_dir: str, table: str, run_id: str) -> tuple:
     """Append and return an audit tuple (table_name, rows, status, seconds).
 

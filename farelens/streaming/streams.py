@@ -177,6 +177,35 @@ def read_price_monitor(spark: SparkSession, out: str, centres_deg: list[tuple[fl
         F.max("high").alias("max_high"))
 
 
+# ---- live surge map --------------------------------------------------------
+
+def start_keyed_stream(spark: SparkSession, stream: DataFrame, rows_of: Callable[[DataFrame], DataFrame], out: str,
+                       checkpoint: str, key: str, order: list[str], latest: bool) -> StreamingQuery:
+    """Keep one row per key of a stream in a stored table, whatever order the rows arrive in.
+
+    `rows_of` makes the rows of one batch. Merging a batch again changes
+    nothing, so a restart repeats nothing, and no row is ever too late.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        keyed.merge_keyed(spark, rows_of(batch), out, key, order, latest)
+
+    return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def located_posts(pages: DataFrame) -> DataFrame:
+    """Accepted posts with the point and the fields that order their copies."""
+    return P.accepted_posts(pages).select("id", *COPY_ORDER, F.get("post.geo.coordinates", 0).alias("latitude"),
+                                          F.get("post.geo.coordinates", 1).alias("longitude"))
+
+
+def quoted_entries(responses: DataFrame) -> DataFrame:
+    """The prices of each post's winning response, and the fields that order responses."""
+    return Q.latest_usable(responses).select("post_id", "requested_at", "request_id",
+                                             Q.surge_prices(F.col("body")).alias("entries"))
+
+
 # ---- archive labelling -----------------------------------------------------
 
 def start_label_archive(spark: SparkSession, chunks: DataFrame, fit: kmeans.KMeansFit, out: str,
