@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from farelens.constants import EARTH_RADIUS_KM
 from farelens.functions.geo import haversine_km
 from farelens.operators.kmeans import KMeansFit
+from farelens.session import materialize
 
 
 def nearest_place_to_centres(places: DataFrame, centres_deg: list[tuple[float, float]],
@@ -110,9 +111,19 @@ def nearest_road_within(points: DataFrame, places: DataFrame, max_km: float,
 
 
 def nearest_road_per_post(posts: DataFrame, places: DataFrame, max_km: float = 2.0,
-                          radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
-    """id, place_id, road, distance_km of the nearest named road within max_km."""
-    named = places.where(F.col("road").isNotNull())
-    per_point = nearest_road_within(posts, named, max_km, radius_km)
-    return posts.select("id", "latitude", "longitude").join(per_point, ["latitude", "longitude"], "left").select(
-        "id", "place_id", "road", "distance_km")
+                          radius_km: float = EARTH_RADIUS_KM, busy_points: int = 1000) -> DataFrame:
+    """id, place_id, road, distance_km of the nearest named road within max_km.
+
+    A point that holds over one in `busy_points` of all posts would send them
+    all to one task. There are fewer than `busy_points` of these, so they are
+    broadcast; the posts of all other points are joined by a shuffle.
+    """
+    located = posts.select("id", "latitude", "longitude")
+    point = ["latitude", "longitude"]
+    counts = materialize(located.groupBy(*point).agg(F.count(F.lit(1)).alias("posts")))
+    share = (counts.agg(F.sum("posts")).first()[0] or 0) / busy_points
+    busy = counts.where(F.col("posts") > share).select(*point)
+    per_point = materialize(nearest_road_within(counts, places.where(F.col("road").isNotNull()), max_km, radius_km))
+    at_busy = located.join(F.broadcast(per_point.join(F.broadcast(busy), point)), point)
+    elsewhere = located.join(F.broadcast(busy), point, "left_anti").join(per_point, point, "left")
+    return at_busy.unionByName(elsewhere).select("id", "place_id", "road", "distance_km")

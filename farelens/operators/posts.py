@@ -15,13 +15,15 @@ from farelens.constants import SEARCH_CENTRE, SEARCH_RADIUS_KM, SEAT_COUNT
 from farelens.functions.geo import format_geocode, haversine_km, within_box
 
 
-def flatten_pages(pages: DataFrame) -> DataFrame:
+def flatten_pages(pages: DataFrame, fields: tuple[str, ...] = ()) -> DataFrame:
     """One row per post element of each page, with page_id, fetched_at and position.
 
-    The element itself is kept as the struct column ``post``; empty lists
-    give no rows.
+    The element is kept as the struct column ``post``; empty lists give no
+    rows. If fields are named, the struct holds only these and the scan reads
+    no others.
     """
-    return pages.select("page_id", "fetched_at", F.posexplode("statuses").alias("position", "post")).withColumn(
+    posts = F.arrays_zip(*[F.col(f"statuses.{f}").alias(f) for f in fields]) if fields else F.col("statuses")
+    return pages.select("page_id", "fetched_at", F.posexplode(posts).alias("position", "post")).withColumn(
         "position", F.col("position").cast("int"))
 
 
@@ -113,10 +115,6 @@ def stamp_ingest_time(df: DataFrame, clock: Column, out: str = "ts") -> DataFram
     return df.withColumn(out, clock)
 
 
-REJECTION_ORDER = ("no_geo", "bad_id", "no_user", "no_screen_name", "no_text", "no_coordinates",
-                   "bad_point", "outside_radius")
-
-
 def rejection_reason(centre=SEARCH_CENTRE, radius_km: float = SEARCH_RADIUS_KM) -> Column:
     """The first validation check an element fails, or NULL when it passes all."""
     p = "post."
@@ -142,7 +140,7 @@ def rejection_counts(pages: DataFrame, centre=SEARCH_CENTRE, radius_km: float =
     Both come from one aggregation with map-side partial counts; no row is
     ordered or gathered per id.
     """
-    flat = flatten_pages(pages).select(rejection_reason(centre, radius_km).alias("reason"),
+    flat = flatten_pages(pages, ("id", "user", "text", "geo")).select(rejection_reason(centre, radius_km).alias("reason"),
                                        F.col("post.id").alias("id"))
     failed = flat.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("posts"))
     passing = flat.where(F.col("reason").isNull()).agg(
@@ -164,7 +162,7 @@ def advance_cursor(accepted: DataFrame, previous: int = -1) -> DataFrame:
 
 def accepted_elements(pages: DataFrame, centre=SEARCH_CENTRE, radius_km: float = SEARCH_RADIUS_KM) -> DataFrame:
     """Every element that passes all checks, copies included, with its id."""
-    flat = flatten_pages(pages).where(is_accepted_element(centre, radius_km))
+    flat = flatten_pages(pages, ("id", "user", "text", "geo")).where(is_accepted_element(centre, radius_km))
     return flat.withColumn("id", F.col("post.id"))
 
 
@@ -176,7 +174,7 @@ def page_since_id(pages: DataFrame, cursor: int = -1, n: int = 100) -> DataFrame
     a merge of n rows each); only the copies of those ids are then ordered,
     through a broadcast semi-join of at most n keys.
     """
-    flat = flatten_pages(pages).where(F.col("post.id").isNotNull() & (F.col("post.id") > F.lit(cursor)))
+    flat = flatten_pages(pages, ("id", "user")).where(F.col("post.id") > F.lit(cursor))
     flat = flat.withColumn("id", F.col("post.id"))
     first_ids = flat.select("id").distinct().orderBy("id").limit(n)
     chosen = flat.join(F.broadcast(first_ids), "id", "left_semi")

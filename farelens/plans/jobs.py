@@ -368,7 +368,7 @@ def _pages(spark, folder):
 
 def flatten_pages(spark: SparkSession, folder: str) -> DataFrame:
     """One row per post element of every search page."""
-    return P.post_fields(P.flatten_pages(_pages(spark, folder)))
+    return P.post_fields(P.flatten_pages(_pages(spark, folder), ("id", "user", "text", "geo")))
 
 
 FLATTEN_PAGES_SQL = """SELECT page_id, fetched_at, position, post.id AS id, post.user.screen_name AS screen_name,
@@ -381,7 +381,7 @@ FROM (SELECT page_id, fetched_at, CAST(generate_subscripts(statuses, 1) - 1 AS I
 
 def filter_geotagged(spark: SparkSession, folder: str) -> DataFrame:
     """Elements with a geo object and a non-empty coordinate list."""
-    flat = P.flatten_pages(_pages(spark, folder))
+    flat = P.flatten_pages(_pages(spark, folder), ("id", "geo"))
     return flat.where(P.is_geotagged()).select("page_id", "position", F.col("post.id").alias("id"))
 
 
@@ -394,7 +394,7 @@ WHERE post.geo IS NOT NULL AND post.geo.coordinates IS NOT NULL AND len(post.geo
 
 def filter_valid_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Elements with a usable id, author name and text."""
-    flat = P.flatten_pages(_pages(spark, folder))
+    flat = P.flatten_pages(_pages(spark, folder), ("id", "user", "text"))
     return flat.where(P.is_valid_post()).select("page_id", "position", F.col("post.id").alias("id"))
 
 
@@ -409,7 +409,7 @@ WHERE post.id IS NOT NULL AND post.id <> 0 AND post.user IS NOT NULL
 
 def filter_radius(spark: SparkSession, folder: str) -> DataFrame:
     """Elements within 85 km of the search centre, with their distance."""
-    flat = P.flatten_pages(_pages(spark, folder))
+    flat = P.flatten_pages(_pages(spark, folder), ("id", "geo"))
     return flat.where(P.in_radius()).select("page_id", "position", F.col("post.id").alias("id"),
                                             P.distance_from_centre().alias("distance_km"))
 
@@ -428,7 +428,7 @@ WHERE len(c) >= 2 AND c[1] IS NOT NULL AND c[2] IS NOT NULL AND distance_km <= 8
 
 def extract_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Latitude and longitude of every element with coordinates."""
-    flat = P.flatten_pages(_pages(spark, folder))
+    flat = P.flatten_pages(_pages(spark, folder), ("geo",))
     coords = F.col("post.geo.coordinates")
     return flat.where(coords.isNotNull() & (F.size(coords) > 0)).select(
         "page_id", "position", F.get(coords, 0).alias("latitude"), F.get(coords, 1).alias("longitude"))
@@ -443,7 +443,7 @@ WHERE post.geo.coordinates IS NOT NULL AND len(post.geo.coordinates) > 0
 
 def strip_newlines(spark: SparkSession, folder: str) -> DataFrame:
     """Post texts with every line feed removed."""
-    flat = P.flatten_pages(_pages(spark, folder)).where(F.col("post.text").isNotNull())
+    flat = P.flatten_pages(_pages(spark, folder), ("text",)).where(F.col("post.text").isNotNull())
     return flat.select("page_id", "position", _strip(F.col("post.text")).alias("text_out"))
 
 
@@ -454,10 +454,9 @@ WHERE post.text IS NOT NULL
 """
 
 
-
 def ascii_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Post texts with each non-ASCII code point replaced by '?'."""
-    flat = P.flatten_pages(_pages(spark, folder)).where(F.col("post.text").isNotNull())
+    flat = P.flatten_pages(_pages(spark, folder), ("text",)).where(F.col("post.text").isNotNull())
     return flat.select("page_id", "position", _ascii(F.col("post.text")).alias("text_ascii"))
 
 
@@ -468,10 +467,9 @@ WHERE post.text IS NOT NULL
 """
 
 
-
 def format_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Each point rendered as the search-area text 'lat,lon,85km'."""
-    flat = P.flatten_pages(_pages(spark, folder)).where(P.has_point())
+    flat = P.flatten_pages(_pages(spark, folder), ("geo",)).where(P.has_point())
     return flat.select("page_id", "position", P.geocode_text(SEARCH_RADIUS_KM).alias("geocode"))
 
 
@@ -484,7 +482,6 @@ WHERE len(post.geo.coordinates) >= 2 AND post.geo.coordinates[1] IS NOT NULL
 """
 
 
-
 def post_rejection_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Searched posts counted by the first check they fail."""
     return P.rejection_counts(_pages(spark, folder))
@@ -565,7 +562,6 @@ WHERE w.rn = 1
 """
 
 
-
 def fold_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """One fare pair per (post, product) of the winning response."""
     return Q.fold_quotes_long(_quotes(spark, folder))
@@ -590,7 +586,6 @@ SELECT post_id, product, low, high FROM named WHERE last_first = 1
 """
 
 
-
 def fare_pair(spark: SparkSession, folder: str) -> DataFrame:
     """Fare pairs packed into arrays and unpacked again."""
     folded = Q.fold_quotes_long(_quotes(spark, folder))
@@ -612,7 +607,6 @@ FROM quote_responses
 """
 
 
-
 def _enriched(spark, folder):
     return ING.enriched_posts(_pages(spark, folder), _quotes(spark, folder))
 

@@ -64,7 +64,7 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "p
 
 def post_elements(pages: DataFrame) -> DataFrame:
     """Stateless: page_id, position, fetched_at, id of elements with an id."""
-    flat = P.flatten_pages(pages)
+    flat = P.flatten_pages(pages, ("id",))
     return flat.where(F.col("post.id").isNotNull()).select(
         "page_id", "position", "fetched_at", F.col("post.id").alias("id"))
 

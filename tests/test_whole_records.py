@@ -56,5 +56,5 @@ def test_surge_multipliers_are_taken_as_sent(spark, small):
             '{"display_name":"POOL","surge_multiplier":"3"},{"display_name":"TAXI","surge_multiplier":9},{"display_name":"XL","surge_multiplier":2}]}')
     rows = spark.createDataFrame([(1, body, 0.0, 0.0), (2, body, 9.0, 9.0), (3, body, None, 1.0)],
                                  "post_id long, body string, start_latitude double, start_longitude double")
-    got = sorted(tuple(r) for r in reports.quoted_surge(rows, [(0.0, 0.0), (8.0, 8.0)]).fillna(-1).collect())
+    got = sorted(tuple(r) for r in reports.quoted_surge(reports.quoted_prices(rows, [(0.0, 0.0), (8.0, 8.0)])).fillna(-1).collect())
     assert got == sorted((c, *x) for c in (0, 1) for x in [("POOL", 0, 0, -1.0, -1.0), ("X", 1, 1, 2.5, 2.5), ("XL", 1, 1, 2.0, 2.0)])
