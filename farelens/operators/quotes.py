@@ -68,14 +68,15 @@ def fold_prices(prices: Column) -> Column:
     exactly. The map keeps the order of the winning entries.
     """
     named = F.filter(prices, lambda e: e["display_name"].isNotNull() & (e["display_name"] != ""))
-    last = F.filter(
-        named,
-        lambda e, i: ~F.exists(F.slice(named, i + 2, F.size(named)),
-                               lambda x: x["display_name"] == e["display_name"]),
-    )
-    entries = F.transform(last, lambda e: F.struct(
-        e["display_name"].alias("key"),
-        F.struct(e["low_estimate"].alias("low"), e["high_estimate"].alias("high")).alias("value")))
+    def last_of_each(named: Column) -> Column:
+        last = F.filter(named, lambda e, i: ~F.exists(F.slice(named, i + 2, F.size(named)),
+                                                      lambda x: x["display_name"] == e["display_name"]))
+        return F.transform(last, lambda e: F.struct(
+            e["display_name"].alias("key"),
+            F.struct(e["low_estimate"].alias("low"), e["high_estimate"].alias("high")).alias("value")))
+
+    # The list is bound to a variable, so that it is filtered once and not for every entry.
+    entries = F.get(F.transform(F.array(named), last_of_each), 0)
     return F.when(prices.isNotNull(), F.map_from_entries(entries))
 
 
@@ -109,13 +110,18 @@ def surge_prices(body: Column, products=PRODUCTS) -> Column:
     listed = F.call_function("try_variant_get", F.try_parse_json(body), F.lit("$.prices"), F.lit(
         "array<struct<display_name: string, high_estimate: double, surge_multiplier: variant>>"))
     named = F.filter(listed, lambda e: e["display_name"].isin(list(products)))
-    last = F.filter(named, lambda e, i: ~F.exists(F.slice(named, i + 2, F.size(named)),
-                                                  lambda x: x["display_name"] == e["display_name"]))
     number = lambda v: F.when(F.schema_of_variant(v).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"),
                               F.try_variant_get(v, "$", "double"))
-    return F.transform(last, lambda e: F.struct(
-        e["display_name"].alias("product"), number(e["surge_multiplier"]).alias("multiplier"),
-        e["high_estimate"].alias("high")))
+
+    def last_of_each(entries: Column) -> Column:
+        last = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)),
+                                                        lambda x: x["display_name"] == e["display_name"]))
+        return F.transform(last, lambda e: F.struct(
+            e["display_name"].alias("product"), number(e["surge_multiplier"]).alias("multiplier"),
+            e["high_estimate"].alias("high")))
+
+    # The list is bound to a variable, so that the body is parsed once and not for every entry.
+    return F.get(F.transform(F.array(named), last_of_each), 0)
 
 
 def enrich_with_quotes(posts: DataFrame, folded: DataFrame) -> DataFrame:
