@@ -136,7 +136,7 @@ def kmeans_fit_mllib(spark: SparkSession, folder: str, seed: int = 1) -> DataFra
 
 def cluster_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Within-cluster sum of squared degree distances per cluster."""
-    ca = TR.cluster_archive(_t(spark, folder, "archive_records"), columns=("latitude", "longitude"))
+    ca = TR.cluster_archive(_t(spark, folder, "archive_records"), columns=("id", "latitude", "longitude"))
     return kmeans.cluster_cost(ca.labelled, ca.fit)
 
 

@@ -106,3 +106,7 @@ def test_cluster_cost_matches_pandas(spark, small):
     for r in got:
         assert r["n"] == want.loc[r["cluster"], "count"]
         assert r["cost"] == pytest.approx(want.loc[r["cluster"], "sum"], rel=1e-9, abs=1e-12)
+
+
+def test_cost_job_counts_every_observation(spark, small):
+    assert sum(r["n"] for r in jobs.cluster_cost(spark, small).collect()) == jobs.drop_incomplete(spark, small).count()
