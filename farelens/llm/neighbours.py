@@ -3,13 +3,16 @@
 Every vector keeps a short list of its nearest neighbours. The lists start
 from vectors that lie next to each other in some random order and improve by
 comparing neighbours of neighbours. Pairs above the threshold are links, and
-links make components. A list that is full of links may hide more, so each
-component is then compared as a whole. Rounds go on until a sample's links,
-found by comparing it with all vectors, have been found.
+links make components. A list that is full of links may hide more. Those inside
+its component are counted by comparing the component as a whole. For those that
+lead out of it, later rounds look only for partners in other components. Rounds
+go on until they join nothing more and a sample's links, found by comparing it
+with all vectors, have been found.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -39,9 +42,10 @@ def usable(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def best_pairs(left: np.ndarray, left_ids: np.ndarray, right: np.ndarray, right_ids: np.ndarray, most: int) -> pa.RecordBatch:
-    """Each left vector's `most` nearest right ones, itself left out."""
-    cosines = np.where(left_ids[:, None] == right_ids, -2.0, left @ right.T)
+def best_pairs(left: np.ndarray, left_ids: np.ndarray, left_parts: np.ndarray, right: np.ndarray, right_ids: np.ndarray,
+               right_parts: np.ndarray, most: int) -> pa.RecordBatch:
+    """Each left vector's `most` nearest right ones that are in another part."""
+    cosines = np.where(left_parts[:, None] == right_parts, -2.0, left @ right.T)
     most = min(most, len(right_ids))
     near = np.argpartition(-cosines, most - 1, axis=1)[:, :most]
     found = np.take_along_axis(cosines, near, axis=1)
@@ -51,7 +55,7 @@ def best_pairs(left: np.ndarray, left_ids: np.ndarray, right: np.ndarray, right_
 
 
 def neighbours_in_order(points: DataFrame, size: int, orders: range, most: int = 4, reach: int = 256) -> DataFrame:
-    """Pairs of vectors that stand near each other when sorted by the signs of random projections."""
+    """Pairs of vectors of different parts that stand near each other when sorted by the signs of random projections."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes = {t: np.random.default_rng([5, t]).standard_normal((size, 48)) for t in orders}
@@ -60,21 +64,21 @@ def neighbours_in_order(points: DataFrame, size: int, orders: range, most: int =
             for t in orders:
                 signs = (rows @ planes[t] > 0) @ (1 << np.arange(47, -1, -1, dtype=np.int64))
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rows), t, dtype=np.int32)), pa.array(signs), *batch.columns],
-                                                 names=["sorting", "signs", "node", "vector"])
+                                                 names=["sorting", "signs", "node", "part", "vector"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, before_ids = np.empty((0, size)), np.empty(0, dtype=np.int64)
+        before = np.empty((0, size)), np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
         for batch in batches:
-            rows, ids = unit_rows(batch.column("vector"), size), batch.column("node").to_numpy()
-            for at in range(0, len(ids), reach):
-                new, new_ids = rows[at:at + reach], ids[at:at + reach]
-                before, before_ids = np.concatenate([before[-reach:], new]), np.concatenate([before_ids[-reach:], new_ids])
-                yield best_pairs(new, new_ids, before, before_ids, most)
+            rows = unit_rows(batch.column("vector"), size), batch.column("node").to_numpy(), batch.column("part").to_numpy()
+            for at in range(0, len(rows[0]), reach):
+                new = [x[at:at + reach] for x in rows]
+                before = [np.concatenate([x[-reach:], y]) for x, y in zip(before, new)]
+                yield best_pairs(*new, *before, most)
 
     kind = points.schema["vector"].dataType.simpleString()
-    return (points.select("node", "vector").mapInArrow(place, f"sorting int, signs long, node long, vector {kind}")
+    return (points.select("node", "part", "vector").mapInArrow(place, f"sorting int, signs long, node long, part long, vector {kind}")
             .repartitionByRange("sorting", "signs", "node").sortWithinPartitions("sorting", "signs", "node")
-            .select("node", "vector").mapInArrow(compare, "u long, v long, cosine double"))
+            .select("node", "part", "vector").mapInArrow(compare, "u long, v long, cosine double"))
 
 
 def shortest_lists(pairs: DataFrame, most: int) -> DataFrame:
@@ -86,7 +90,7 @@ def shortest_lists(pairs: DataFrame, most: int) -> DataFrame:
 
 
 def neighbours_of_neighbours(points: DataFrame, lists: DataFrame, size: int, most: int = 3) -> DataFrame:
-    """Pairs of vectors that meet in somebody's list: each one's `most` nearest there."""
+    """Pairs of vectors that meet in somebody's list: each one's `most` nearest of other parts there."""
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -100,13 +104,13 @@ def neighbours_of_neighbours(points: DataFrame, lists: DataFrame, size: int, mos
             yield from groups(rest, [0, rest.num_rows])
 
     def groups(table: pa.RecordBatch, starts: list[int]) -> Iterator[pa.RecordBatch]:
-        rows, ids = unit_rows(table.column("vector"), size), table.column("v").to_numpy()
-        found = [best_pairs(rows[a:b], ids[a:b], rows[a:b], ids[a:b], most) for a, b in zip(starts, starts[1:]) if b - a > 1]
+        rows = unit_rows(table.column("vector"), size), table.column("v").to_numpy(), table.column("part").to_numpy()
+        found = [best_pairs(*(own := [x[a:b] for x in rows]), *own, most) for a, b in zip(starts, starts[1:]) if b - a > 1]
         if found:
-            yield pa.Table.from_batches(found).combine_chunks().to_batches()[0]
+            yield from pa.Table.from_batches(found).combine_chunks().to_batches()
 
-    return (lists.select("u", "v").join(points.select(F.col("node").alias("v"), "vector"), "v")
-            .repartition("u").sortWithinPartitions("u").select("u", "v", "vector").mapInArrow(meet, "u long, v long, cosine double"))
+    return (lists.select("u", "v").join(points.select(F.col("node").alias("v"), "part", "vector"), "v")
+            .repartition("u").sortWithinPartitions("u").select("u", "v", "part", "vector").mapInArrow(meet, "u long, v long, cosine double"))
 
 
 def links_of_sample(points: DataFrame, size: int, threshold: float, sample: int) -> DataFrame:
@@ -186,17 +190,29 @@ def link_vectors(table: DataFrame, key: str = "vec_id", vector: str = "embedding
                                          .alias("vector"))
     points = materialize(filled.groupBy("vector").agg(F.min("key").alias("least"), F.count(F.lit(1)).alias("copies"))
                          .withColumn("node", F.monotonically_increasing_id()))
+    parts = points.select("node", F.col("node").alias("component")).limit(0)
+    placed = lambda: (points.join(parts, "node", "left").select("node", F.coalesce("component", "node").alias("part"), "vector"))
     truth = materialize(links_of_sample(points, size, threshold, sample))
-    lists = None
-    for round_ in range(most_rounds):
-        fresh = neighbours_in_order(points, size, range(round_ * orders, (round_ + 1) * orders))
-        lists = materialize(shortest_lists(fresh if lists is None else fresh.union(lists), neighbours))
-        lists = materialize(shortest_lists(lists.union(neighbours_of_neighbours(points, lists, size)), neighbours))
-        parts = materialize(connected_components(lists.where(F.col("cosine") >= threshold).select(F.col("u").alias("a"), F.col("v").alias("b"))))
-        of = lambda side: parts.select(F.col("node").alias(side), F.col("component").alias(f"{side}_part"))
-        found, there = truth.join(of("u"), "u", "left").join(of("v"), "v", "left").agg(
-            F.count_if(F.col("u_part") == F.col("v_part")), F.count(F.lit(1))).first()
-        if found >= recall * there:
+    lists, searched, enough = None, placed(), False
+    for round_ in itertools.count():
+        apart = materialize(shortest_lists(neighbours_in_order(searched, size, range(round_ * orders, (round_ + 1) * orders)), neighbours))
+        known = apart if lists is None else apart.select("u", "v").union(lists.select("u", "v")).distinct()
+        found = materialize(shortest_lists(apart.union(neighbours_of_neighbours(searched, known, size)), neighbours))
+        links = found.where(F.col("cosine") >= threshold).select(F.col("u").alias("a"), F.col("v").alias("b"))
+        joined = not links.isEmpty()
+        if joined:
+            parts = materialize(connected_components(links.union(parts)))
+        if joined or not enough:
+            of = lambda side: placed().select(F.col("node").alias(side), F.col("part").alias(f"{side}_part"))
+            whole, there = truth.join(of("u"), "u").join(of("v"), "v").agg(F.count_if(F.col("u_part") == F.col("v_part")), F.count(F.lit(1))).first()
+            enough = whole >= recall * there
+        lists = found if lists is None else materialize(shortest_lists(lists.union(found), neighbours))
+        # Only vectors whose whole list links can have further links that no list shows.
+        full = lists.where(F.col("cosine") >= threshold).groupBy("u").count().where(F.col("count") >= neighbours).select(F.col("u").alias("node"))
+        searched = placed().join(full, "node", "left_semi") if enough else placed()
+        if enough and (round_ and not joined or searched.select("part").distinct().limit(2).count() < 2):
+            break
+        if round_ + 1 >= most_rounds and not joined:
             break
     members = points.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     many = members.join(parts.select("component").distinct(), "component")

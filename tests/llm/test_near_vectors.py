@@ -37,3 +37,14 @@ def test_blocks_count_like_one(spark):
     members = spark.createDataFrame(rows, "node long, component long, copies long, vector array<double>")
     got = {r["node"]: r["n_links"] for r in neighbours.count_links(members, 8, 0.95, block=10).collect()}
     assert got == dict(enumerate(((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()))
+
+
+def test_tight_groups_that_link_to_each_other_are_one(spark):
+    rng = np.random.default_rng(6)
+    first, side = np.linalg.qr(rng.standard_normal((32, 2)))[0].T
+    second = 0.97 * first + np.sqrt(1 - 0.97 ** 2) * side
+    vectors = np.concatenate([c + 0.005 * rng.standard_normal((300, 32)) for c in (first, second)]).tolist()
+    frame = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in neighbours.link_vectors(frame).collect()}
+    assert got == dict(enumerate(zip(*brute(vectors))))
+    assert {component for _, component in got.values()} == {0}
