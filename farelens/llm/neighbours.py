@@ -113,21 +113,42 @@ def neighbours_of_neighbours(points: DataFrame, lists: DataFrame, size: int, mos
             .repartition("u").sortWithinPartitions("u").select("u", "v", "part", "vector").mapInArrow(meet, "u long, v long, cosine double"))
 
 
-def links_of_sample(points: DataFrame, size: int, threshold: float, sample: int) -> DataFrame:
-    """All links (u, v) of at most `sample` vectors, by comparing each with every vector."""
-    asked = points.orderBy(F.xxhash64("node"), "node").limit(sample).select("node", "vector").toArrow()
+def audit_sample(points: DataFrame, sample: int, seed: int) -> DataFrame:
+    """About `sample` vectors from parts of each order of magnitude, so that no large part outweighs the small ones."""
+    sizes = points.groupBy("part").agg(F.count(F.lit(1)).alias("nodes"))
+    sizes = sizes.select("part", F.length(F.col("nodes").cast("string")).alias("magnitude"), "nodes")
+    held = {r["magnitude"]: r["held"] for r in sizes.groupBy("magnitude").agg(F.sum("nodes").alias("held")).collect()}
+    share = F.coalesce(*[F.when(F.col("magnitude") == m, F.lit(sample / n)) for m, n in held.items()], F.lit(0.0))
+    drawn = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(1 << 30)) < share * (1 << 30)
+    chosen = points.select("node", "part").join(sizes, "part").where(drawn).select("node", "magnitude")
+    return points.join(chosen, "node")
+
+
+def links_of_sample(points: DataFrame, size: int, threshold: float, sample: int, seed: int) -> pd.DataFrame:
+    """The parts that each vector of a sample links to, as (u, magnitude, part, other), by comparing it with every vector."""
+    asked = audit_sample(points, sample, seed).select("node", "part", "magnitude", "vector").toArrow()
     if not asked.num_rows:
-        return points.select(F.col("node").alias("u"), F.col("node").alias("v")).limit(0)
+        return pd.DataFrame({name: [] for name in ("u", "magnitude", "part", "other")})
     asked = asked.combine_chunks().to_batches()[0]
     left, left_ids = unit_rows(asked.column("vector"), size), asked.column("node").to_numpy()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("node").to_numpy()
-            one, other = np.nonzero(left @ unit_rows(batch.column("vector"), size).T >= threshold)
-            yield pa.RecordBatch.from_arrays([left_ids[one], ids[other]], names=["u", "v"])
+            rows, ids, parts = unit_rows(batch.column("vector"), size), batch.column("node").to_numpy(), batch.column("part").to_numpy()
+            for at in range(0, len(ids), 1024):
+                one, other = np.nonzero((left @ rows[at:at + 1024].T >= threshold) & (left_ids[:, None] != ids[at:at + 1024]))
+                linked = np.unique(np.stack([left_ids[one], parts[at + other]]), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(linked[0]), pa.array(linked[1])], names=["u", "other"])
 
-    return points.select("node", "vector").mapInArrow(compare, "u long, v long").where("u <> v")
+    linked = points.select("node", "part", "vector").mapInArrow(compare, "u long, other long").distinct().toPandas()
+    known = pd.DataFrame({"u": left_ids, "magnitude": asked.column("magnitude").to_numpy(), "part": asked.column("part").to_numpy()})
+    return known.merge(linked, on="u")
+
+
+def least_recall(linked: pd.DataFrame) -> float:
+    """The share of sampled vectors with links that have all of them in their own part, where it is lowest."""
+    whole = (linked["part"] == linked["other"]).groupby([linked["magnitude"], linked["u"]]).all()
+    return whole.groupby("magnitude").mean().min() if len(whole) else 1.0
 
 
 def count_links(members: DataFrame, size: int, threshold: float, block: int = 1024) -> DataFrame:
@@ -175,13 +196,15 @@ def count_links(members: DataFrame, size: int, threshold: float, block: int = 10
 
 
 def link_vectors(table: DataFrame, key: str = "vec_id", vector: str = "embedding", threshold: float = 0.95,
-                 neighbours: int = 8, orders: int = 6, recall: float = 0.99, sample: int = 256, most_rounds: int = 6) -> DataFrame:
+                 neighbours: int = 8, orders: int = 6, recall: float = 0.99, sample: int = 1024, most_rounds: int = 6) -> DataFrame:
     """(key, n_links, component_id): links to other rows with a cosine of at least `threshold`.
 
     component_id is the smallest key reachable by links. Vectors without a
     direction (NULL, zero, or with a component that is not finite) link with
     nothing. Shorter vectors are filled up with zeros. Rows with equal vectors
-    are searched once and counted each.
+    are searched once and counted each. If `most_rounds` rounds leave more than
+    a share of 1 - `recall` of the sampled vectors with links unfound and a
+    further round joins nothing, an error is raised.
     """
     rows = table.select(F.col(key).alias("key"), F.col(vector).alias("vector"), usable(F.col(vector)).alias("usable"))
     size = rows.where("usable").agg(F.max(F.size("vector"))).first()[0] or 1
@@ -192,7 +215,6 @@ def link_vectors(table: DataFrame, key: str = "vec_id", vector: str = "embedding
                          .withColumn("node", F.monotonically_increasing_id()))
     parts = points.select("node", F.col("node").alias("component")).limit(0)
     placed = lambda: (points.join(parts, "node", "left").select("node", F.coalesce("component", "node").alias("part"), "vector"))
-    truth = materialize(links_of_sample(points, size, threshold, sample))
     lists, searched, enough = None, placed(), False
     for round_ in itertools.count():
         apart = materialize(shortest_lists(neighbours_in_order(searched, size, range(round_ * orders, (round_ + 1) * orders)), neighbours))
@@ -203,9 +225,12 @@ def link_vectors(table: DataFrame, key: str = "vec_id", vector: str = "embedding
         if joined:
             parts = materialize(connected_components(links.union(parts)))
         if joined or not enough:
-            of = lambda side: placed().select(F.col("node").alias(side), F.col("part").alias(f"{side}_part"))
-            whole, there = truth.join(of("u"), "u").join(of("v"), "v").agg(F.count_if(F.col("u_part") == F.col("v_part")), F.count(F.lit(1))).first()
-            enough = whole >= recall * there
+            linked = links_of_sample(placed(), size, threshold, sample, round_)
+            enough = least_recall(linked) >= recall
+            missed = linked[linked["part"] != linked["other"]]
+            if len(missed):
+                pairs = points.sparkSession.createDataFrame(missed[["part", "other"]].astype("int64"), "a long, b long")
+                parts = materialize(connected_components(pairs.union(parts)))
         lists = found if lists is None else materialize(shortest_lists(lists.union(found), neighbours))
         # Only vectors whose whole list links can have further links that no list shows.
         full = lists.where(F.col("cosine") >= threshold).groupBy("u").count().where(F.col("count") >= neighbours).select(F.col("u").alias("node"))
@@ -213,7 +238,7 @@ def link_vectors(table: DataFrame, key: str = "vec_id", vector: str = "embedding
         if enough and (round_ and not joined or searched.select("part").distinct().limit(2).count() < 2):
             break
         if round_ + 1 >= most_rounds and not joined:
-            break
+            raise RuntimeError(f"{round_ + 1} rounds did not find a share of {recall} of the links")
     members = points.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     many = members.join(parts.select("component").distinct(), "component")
     counts = count_links(many, size, threshold)

@@ -1,6 +1,8 @@
 """Linked vectors against a comparison of all pairs."""
 
 import numpy as np
+import pandas as pd
+import pytest
 
 from farelens.llm import neighbours
 
@@ -48,3 +50,19 @@ def test_tight_groups_that_link_to_each_other_are_one(spark):
     got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in neighbours.link_vectors(frame).collect()}
     assert got == dict(enumerate(zip(*brute(vectors))))
     assert {component for _, component in got.values()} == {0}
+
+
+def test_a_large_group_does_not_hide_missed_pairs():
+    whole = [(u, 3, 0, 0) for u in range(900)]
+    missed = [(u, 1, u, u ^ 1) for u in range(1000, 1008)]
+    linked = pd.DataFrame(whole + missed, columns=["u", "magnitude", "part", "other"])
+    assert neighbours.least_recall(linked) == 0
+    assert neighbours.least_recall(linked[:900]) == 1
+
+
+def test_links_left_unfound_are_an_error(spark):
+    rng = np.random.default_rng(7)
+    vectors = np.repeat(rng.standard_normal((20, 16)), 2, axis=0) + 0.01 * rng.standard_normal((40, 16))
+    frame = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+    with pytest.raises(RuntimeError, match="did not find"):
+        neighbours.link_vectors(frame, orders=0, most_rounds=1).collect()
