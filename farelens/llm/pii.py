@@ -89,6 +89,18 @@ def split_runs(text: str, start: int, end: int, fits) -> Iterator[tuple[int, int
         i = ends[0] if ends else i + 1
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Stretches that pass as an IBAN. Words behind the number may look like its last groups, so shorter runs count too."""
+    at = 0
+    while m := IBAN.search(text, at):
+        end = m.end()
+        while end > m.start() and not mod_97(text[m.start():end]):
+            end = max(m.start(), text.rfind(" ", m.start(), end))
+        if end > m.start():
+            yield m.start(), end
+        at = max(end, m.start() + 1)
+
+
 def find_spans(text: str, threshold: float = 0.7) -> list[tuple[str, int, int, float, bool]]:
     """All spans of one text as (kind, start, end, score, plain), by kind as listed, then start."""
     found = [("email", a, b, 1.0, True) for a, b in emails(text)]
@@ -117,9 +129,8 @@ def find_spans(text: str, threshold: float = 0.7) -> list[tuple[str, int, int, f
         for a, b in split_runs(text, start, end, lambda s: re.fullmatch(r"[0-9]{16,19}|[0-9]{4}(?:[ -][0-9]{4}){3}", s)
                                and luhn(s)):
             propose("card", a, b, 0.7)
-    for m in IBAN.finditer(text):
-        if mod_97(m[0]):
-            propose("iban", *m.span(), 0.7)
+    for a, b in accounts(text):
+        propose("iban", a, b, 0.7)
     for m in ID_NUMBER.finditer(text):
         propose("id_number", *m.span(), 0.5)
     return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1]))

@@ -40,6 +40,14 @@ def test_numbers_that_ran_together_and_context_words():
     assert [s[0] for s in pii.find_spans("her SSN is 078-05-1120")] == ["id_number"]
 
 
+def test_account_numbers_before_upper_case_words():
+    # The numbers are the usual printed examples, the texts are made up for the test.
+    spanish, british = "ES91 2100 0418 4502 0005 1332", "GB82 WEST 1234 5698 7654 32"
+    for text in (f"{spanish} BIC X", f"{spanish} SWIFT CODE", f"{spanish.replace(' ', '')} BIC", f"{spanish} {british}", f"AB12 CODE PART {british}"):
+        found = [text[a:b] for kind, a, b, _, _ in pii.find_spans(text) if kind == "iban"]
+        assert found == [n for n in (spanish, spanish.replace(" ", ""), british) if n in text], text
+
+
 def test_long_runs_take_linear_time():
     for text in ("a" * 300_000, "1" * 300_000, "1." * 100_000, "+" * 100_000, "A1" * 100_000):
         pii.find_spans(text)
