@@ -3,7 +3,8 @@
 A streaming parser cuts a page into lines, one per block of text, and counts
 each line's characters and tags. The ratios are smoothed with a Gaussian and
 parted into two clusters; the lines of the high one show where the content is.
-The region that holds them is the article, and all its lines are kept but
+The region that holds them, with the titles and text beside it, is the article,
+and all its lines are kept but
 those in menus, adverts, notices, forms, comments and the like.
 """
 
@@ -42,7 +43,7 @@ NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 class Lines(HTMLParser):
-    """Collects a page's lines as [pieces of text, tags, link characters, regions, skipped]."""
+    """Collects a page's lines as [pieces of text, tags, link characters, region, skipped, heading]."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -116,11 +117,11 @@ class Lines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        _, region, skipped, _ = self.stack[-1] if self.stack else ("", 0, False, False)
+        tag, region, skipped, _ = self.stack[-1] if self.stack else ("", 0, False, False)
         if self.line is None or self.line[4] != skipped:
             if not data.strip():
                 return
-            self.line = [[], self.tags, 0, region, skipped]
+            self.line = [[], self.tags, 0, region, skipped, tag in HEADINGS]
             self.lines.append(self.line)
         self.line[0].append(data)
         self.line[1] = max(self.line[1], self.tags)
@@ -151,31 +152,40 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     parser = Lines()
     parser.feed(html or "")
     parser.close()
-    lines = [(text, tags, links, region) for pieces, tags, links, region, skipped in parser.lines
+    lines = [(text, tags, links, heading, region) for pieces, tags, links, region, skipped, heading in parser.lines
              if not skipped and (text := " ".join("".join(pieces).split()))]
     if not lines:
         return ""
-    size = np.array([max(0, len(text) - links) for text, _, links, _ in lines], dtype=float)
-    ratio = size / np.array([1 + tags for _, tags, _, _ in lines])
+    size = np.array([max(0, len(text) - links) for text, _, links, *_ in lines], dtype=float)
+    ratio = size / np.array([1 + tags for _, tags, *_ in lines])
     weight = np.where(high_cluster(smooth(ratio, sigma)), size, 0)
 
     # Regions are numbered in page order, so every region comes after the one around it.
     parents = parser.parents
-    held = np.zeros(len(parents))
-    np.add.at(held, [region for *_, region in lines], weight)
+    # Per region: content, all characters, and those in links outside headings.
+    sums = np.zeros((len(parents), 3))
+    np.add.at(sums, [region for *_, region in lines],
+              np.array([weight, [len(text) for text, *_ in lines], [0 if heading else links for _, _, links, heading, _ in lines]]).T)
     for region in range(len(parents) - 1, 0, -1):
-        held[parents[region]] += held[region]
+        sums[parents[region]] += sums[region]
+    held = sums[:, 0]
     # The smallest region with nearly all content; inside an article, that whole article.
     best = int(np.flatnonzero(held >= 0.8 * weight.sum()).max())
     outer: int | None = best
     while outer is not None:
         best = outer if outer in parser.articles else best
         outer = parents[outer]
+    # Elsewhere, what stands beside the region belongs to it too, unless it is mostly links.
+    while best not in parser.articles and (outer := parents[best]) is not None:
+        _, beside, linked = sums[outer] - sums[best]
+        if 2 * linked > beside:
+            break
+        best = outer
     inside = {best}
     for region in range(best + 1, len(parents)):
         if parents[region] in inside:
             inside.add(region)
-    return "\n".join(text for text, _, _, region in lines if region in inside)
+    return "\n".join(text for text, *_, region in lines if region in inside)
 
 def main_text_of(html: Column) -> Column:
     """The main text of a column of pages."""

@@ -19,6 +19,14 @@ def test_page_without_an_article_element():
     assert main_text(page) == "\n".join(["Head", *[LONG] * 4, "End."])
 
 
+def test_title_and_ending_beside_the_text_block():
+    menu = "<div><a href=1>One</a> <a href=2>Two</a></div>"
+    page = f"<body>{menu}<div id=post><h1><a href=x>Title</a></h1><div class=entry>{f'<p>{LONG}</p>' * 6}</div><div class=more>The end.</div></div>{menu}</body>"
+    assert main_text(page) == "\n".join(["Title", *[LONG] * 6, "The end."])
+    items = f"<p>Before.</p><ul>{f'<li>{LONG}</li>' * 6}</ul><p>After.</p>"
+    assert main_text(f"<body>{menu}<div>{items}</div></body>") == "\n".join(["Before.", *[LONG] * 6, "After."])
+
+
 def test_pages_without_text():
     for page in (None, "", "<", "<script>x", "<nav>menu</nav>", "<p></p>", "<!-- x -->"):
         assert main_text(page) == "" or page == "<"
