@@ -38,6 +38,10 @@ AROUND = frozenset("ad ads adv advert adverts advertisement advertising sponsor
                    "cookie cookies consent gdpr notice alert popup modal newsletter subscribe subscription signup login "
                    "share sharing social related recommended widget toolbar pagination pager search complementary "
                    "contentinfo masthead copyright hidden".split())
+#: Words that join them in an id without changing what it names.
+PARTS = frozenset("section list area wrapper box thread container block bar form links posts left right top bottom".split())
+#: Those that are also titles of an article's sections, from which ids are often made.
+TITLES = frozenset("discussion search related social navigation promotion advertising copyright".split())
 ARTICLE = frozenset("article main".split())
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -47,7 +51,9 @@ class Lines(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, int, bool, bool]] = []  # tag, region, skipped, in an article
+        self.stack: list[tuple[str, int, int, bool]] = []  # tag, region, skipped, in an article
+        # Skipped is 0 for no, -1 for yes, or the number of an element whose text has to decide; `doubts` has what is around that.
+        self.doubts = [0]
         self.region, self.parents, self.articles = 0, {0: None}, set()
         self.lines: list[list] = []
         self.links = 0
@@ -57,11 +63,13 @@ class Lines(HTMLParser):
         self.line = None
         self.tags = 0
 
-    def around(self, tag: str, attrs: list, in_article: bool) -> bool:
+    def around(self, tag: str, attrs: list, in_article: bool) -> bool | None:
+        """Whether an element is around the article; None if its id may as well be made from a title."""
         if tag in SKIPPED or tag == "header" and not in_article:
             return True
         if tag in ("html", "body") or tag in ARTICLE:
             return False
+        doubtful = False
         for name, value in attrs:
             if name == "hidden" or name == "aria-hidden" and value == "true":
                 return True
@@ -69,28 +77,35 @@ class Lines(HTMLParser):
                 return True
             if name in ("class", "id", "role"):
                 words = {w.lower() for w in NAME_PARTS.findall(value or "")}
-                if words & AROUND or "header" in words and not in_article:
+                named = words & AROUND or "header" in words and not in_article
+                if not named or name == "id" and tag in HEADINGS:
+                    continue
+                if name != "id" or words <= AROUND | PARTS | {"header"} and not (in_article and words <= TITLES):
                     return True
-        return False
+                doubtful = True
+        return None if doubtful else False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.tags += 1
         if tag == "a":
             self.links += 1
-        _, region, skipped, in_article = self.stack[-1] if self.stack else ("", 0, False, False)
+        _, region, skipped, in_article = self.stack[-1] if self.stack else ("", 0, 0, False)
         if tag in INLINE:
             if tag == "br" and self.line:
                 self.line[0].append(" ")
             elif tag not in VOID and self.around(tag, attrs, in_article):
-                self.stack.append((tag, region, True, in_article))
+                self.stack.append((tag, region, -1, in_article))
             return
         self.fresh()
         if tag in VOID:
             return
         while self.stack and (self.stack[-1][0] == "p" or self.stack[-1][0] in INLINE or self.stack[-1][0] == tag in LEAVES):
             self.stack.pop()
-        _, region, skipped, in_article = self.stack[-1] if self.stack else ("", 0, False, False)
-        skipped = skipped or self.around(tag, attrs, in_article)
+        _, region, skipped, in_article = self.stack[-1] if self.stack else ("", 0, 0, False)
+        if skipped >= 0 and (around := self.around(tag, attrs, in_article)) is not False:
+            if around is None:
+                self.doubts.append(skipped)
+            skipped = -1 if around else len(self.doubts) - 1
         if tag not in LEAVES and tag not in HEADINGS:
             self.region += 1
             self.parents[self.region] = region
@@ -117,7 +132,7 @@ class Lines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        tag, region, skipped, _ = self.stack[-1] if self.stack else ("", 0, False, False)
+        tag, region, skipped, _ = self.stack[-1] if self.stack else ("", 0, 0, False)
         if self.line is None or self.line[4] != skipped:
             if not data.strip():
                 return
@@ -152,8 +167,16 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     parser = Lines()
     parser.feed(html or "")
     parser.close()
+    # An element with a doubtful id is kept if its text is not mostly links and what is around it is kept.
+    beside_links = [0] * len(parser.doubts)
+    for pieces, _, links, _, skipped, _ in parser.lines:
+        if skipped > 0:
+            beside_links[skipped] += sum(map(len, pieces)) - 2 * links
+    kept = [True]
+    for doubt in range(1, len(parser.doubts)):
+        kept.append(kept[parser.doubts[doubt]] and beside_links[doubt] >= 0)
     lines = [(text, tags, links, heading, region) for pieces, tags, links, region, skipped, heading in parser.lines
-             if not skipped and (text := " ".join("".join(pieces).split()))]
+             if skipped >= 0 and kept[skipped] and (text := " ".join("".join(pieces).split()))]
     if not lines:
         return ""
     size = np.array([max(0, len(text) - links) for text, _, links, *_ in lines], dtype=float)

@@ -27,6 +27,14 @@ def test_title_and_ending_beside_the_text_block():
     assert main_text(f"<body>{menu}<div>{items}</div></body>") == "\n".join(["Before.", *[LONG] * 6, "After."])
 
 
+def test_ids_made_from_titles():
+    names = ["hidden-markov-models", "related-work", "discussion", "search-algorithms"]
+    sections = "".join(f'<section id="{n}"><p>{LONG} {n}</p></section><h2 id="{n}">{n}</h2>' for n in names)
+    around = f'<div id="comments-list"><p>{LONG}</p></div><div id="related-to-this"><a href=1>One</a><a href=2>Two</a></div><div id=sidebar>{LONG}</div>'
+    want = "\n".join(line for n in names for line in (f"{LONG} {n}", n))
+    assert main_text(f"<article>{sections}{around}</article>") == want
+
+
 def test_pages_without_text():
     for page in (None, "", "<", "<script>x", "<nav>menu</nav>", "<p></p>", "<!-- x -->"):
         assert main_text(page) == "" or page == "<"
