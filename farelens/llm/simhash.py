@@ -123,6 +123,18 @@ def linked_through_balls(prints: DataFrame, distance: int) -> DataFrame:
             .select(F.col("fp").alias("a"), F.col("centre").alias("b")).distinct())
 
 
+def components_of_rows(docs: DataFrame, key: str, text: str, shingle_words: int, distance: int) -> DataFrame:
+    """(key, fingerprint, component_id, component) of every row; `component` also tells groups apart whose smallest keys are equal."""
+    prints = materialize(docs.select(F.col(key), fingerprint_of(F.col(text), shingle_words).alias("fp")))
+    groups = materialize(prints.groupBy("fp").agg(F.min(key).alias("least")))
+    parts = connected_components(close_fingerprints(groups.select("fp"), distance))
+    labelled = groups.join(parts.withColumnRenamed("node", "fp"), "fp", "left").select(
+        "fp", "least", F.coalesce("component", "fp").alias("component"))
+    ids = labelled.groupBy("component").agg(F.min("least").alias("component_id"))
+    return (prints.join(labelled.join(ids, "component").select("fp", "component_id", "component"), "fp")
+            .select(key, F.col("fp").alias("fingerprint"), "component_id", "component"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3,
                     distance: int = 3) -> DataFrame:
     """(key, fingerprint, component_id): component_id is the smallest key among linked documents.
@@ -130,27 +142,31 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     Rows that repeat a key are fingerprinted each by itself. A component whose
     keys are all NULL has a NULL id.
     """
-    prints = materialize(docs.select(F.col(key), fingerprint_of(F.col(text), shingle_words).alias("fp")))
-    groups = materialize(prints.groupBy("fp").agg(F.min(key).alias("least")))
-    parts = connected_components(close_fingerprints(groups.select("fp"), distance))
-    labelled = groups.join(parts.withColumnRenamed("node", "fp"), "fp", "left").select(
-        "fp", "least", F.coalesce("component", "fp").alias("component"))
-    ids = labelled.groupBy("component").agg(F.min("least").alias("component_id"))
-    return (prints.join(labelled.join(ids, "component").select("fp", "component_id"), "fp")
-            .select(key, F.col("fp").alias("fingerprint"), "component_id"))
+    return components_of_rows(docs, key, text, shingle_words, distance).drop("component")
 
 
-def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3,
+                     distance: int = 3) -> DataFrame:
     """The documents without near copies: of each component the row with the smallest key stays.
 
-    Of rows that repeat that key one stays. Rows without a key all stay.
+    Of a component's rows that repeat that key the one with the shortest text
+    stays. Rows without a key all stay.
     """
-    found = near_duplicates(docs, key, text, **options)
-    kept = found.where(F.col(key) == F.col("component_id")).select(F.col(key).alias("__kept")).distinct()
-    order = Window.partitionBy("__kept").orderBy(F.octet_length(text), text)
-    rows = docs.join(kept, docs[key] == kept["__kept"])
-    return (rows.withColumn("__copy", F.row_number().over(order)).where("__copy = 1").drop("__copy", "__kept")
-            .unionByName(docs.where(F.col(key).isNull())))
+    found = materialize(components_of_rows(docs, key, text, shingle_words, distance).withColumnRenamed(key, "__key"))
+    first = found.where(F.col("__key") == F.col("component_id"))
+    repeated = materialize(found.groupBy("__key").agg(F.count(F.lit(1)).alias("n")).where("__key is not null and n > 1").select("__key"))
+    alone = first.join(repeated, "__key", "left_anti")
+    kept = docs.join(alone, docs[key] == alone["__key"], "left_semi").unionByName(docs.where(F.col(key).isNull()))
+    if repeated.isEmpty():
+        return kept
+    # The key doesn't tell these rows apart, but their fingerprints tell their components.
+    parts = (first.join(repeated, "__key", "left_semi")
+             .select("__key", F.col("fingerprint").alias("__fp"), F.col("component").alias("__component")).distinct())
+    rows = docs.join(repeated, docs[key] == repeated["__key"], "left_semi").withColumn("__print", fingerprint_of(F.col(text), shingle_words))
+    order = Window.partitionBy("__component").orderBy(F.octet_length(text), text)
+    rows = (rows.join(parts, (rows[key] == parts["__key"]) & (F.col("__print") == F.col("__fp")))
+            .withColumn("__copy", F.row_number().over(order)).where("__copy = 1"))
+    return kept.unionByName(rows.drop("__print", "__key", "__fp", "__component", "__copy"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

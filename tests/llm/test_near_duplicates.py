@@ -60,3 +60,10 @@ def test_rows_that_repeat_a_key_or_have_none(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "q"), (2, "a b c")], "doc_id long, text string")
     kept = simhash.keep_one_of_each(docs.withColumn("fp", F.lit(0)).withColumn("component", F.lit(1)))
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == [(0, "q"), (1, "a b c")]
+
+
+def test_texts_that_share_the_smallest_key_both_stay(spark):
+    one = "the ferry leaves the northern harbour every morning before the fog has lifted from the water"
+    two = "bread dough rests under a damp cloth until it has doubled and the oven is hot enough to bake"
+    docs = spark.createDataFrame([(1, one), (1, two), (1, two), (2, one), (3, two)], "doc_id long, text string")
+    assert sorted(tuple(r) for r in simhash.keep_one_of_each(docs).collect()) == sorted([(1, one), (1, two)])
