@@ -144,8 +144,11 @@ def encode_words(texts: DataFrame, ranked: dict[str, dict[bytes, int]], complete
     return texts.mapInArrow(encode, "lang string, ids binary")
 
 
-def count_phrases(coded: DataFrame, shorter: list[PhraseRanks], complete: bool) -> DataFrame:
-    """(lang, first, second, n) of all phrases made of a frequent phrase of the last length in `shorter`, and the next word."""
+def count_phrases(coded: DataFrame, shorter: list[PhraseRanks], complete: bool, at_once: int = 1 << 20) -> DataFrame:
+    """(lang, first, second, n) of all phrases made of a frequent phrase of the last length in `shorter`, and the next word.
+
+    A task counts `at_once` words at a time, which bounds its memory.
+    """
     kind = np.int32 if complete else np.int64
     shared = coded.sparkSession.sparkContext.broadcast(shorter)
     gap = np.array([-1], dtype=kind).tobytes()
@@ -156,14 +159,17 @@ def count_phrases(coded: DataFrame, shorter: list[PhraseRanks], complete: bool)
             for lang, ids in zip(rows["lang"].to_pylist(), rows["ids"].to_pylist()):
                 coded_texts[lang].append(ids)
             for lang, texts in coded_texts.items():
-                words = np.frombuffer(gap.join(texts), dtype=kind).astype(np.int64)
-                units = words
-                for more, ranks in enumerate(shared.value, 1):
-                    units = ranks.ids(lang, units[:-1], words[more:])
-                first, second = units[:-1], words[len(shared.value) + 1:]
-                both = (first >= 0) & (second >= 0)
-                a, b, n = count_pairs(first[both], second[both])
-                yield pa.record_batch({"lang": pa.repeat(lang, len(n)), "first": a, "second": b, "n": n})
+                joined = np.frombuffer(gap.join(texts), dtype=kind)
+                for at in range(0, len(joined), at_once):
+                    # A phrase is counted where it starts; the last ones reach into the next part.
+                    words = joined[at:at + at_once + len(shared.value) + 1].astype(np.int64)
+                    units = words
+                    for more, ranks in enumerate(shared.value, 1):
+                        units = ranks.ids(lang, units[:-1], words[more:])
+                    first, second = units[:-1], words[len(shared.value) + 1:]
+                    both = (first >= 0) & (second >= 0)
+                    a, b, n = count_pairs(first[both], second[both])
+                    yield pa.record_batch({"lang": pa.repeat(lang, len(n)), "first": a, "second": b, "n": n})
 
     return coded.mapInArrow(count, PAIRS).groupBy("lang", "first", "second").agg(F.sum("n").alias("n"))
 

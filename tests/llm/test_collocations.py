@@ -56,6 +56,15 @@ def test_equals_plain_count(spark, most_ranked):
     assert sorted(tuple(r) for r in got.collect()) == plain(rows, 5, 8, 40)
 
 
+def test_parts_of_a_text_count_like_the_whole(spark):
+    ids = np.random.default_rng(2).integers(-1, 6, 500).astype(np.int32)
+    coded = spark.createDataFrame([("en", bytearray(ids.tobytes())), ("en", bytearray(ids[:40].tobytes()))], "lang string, ids binary")
+    every = C.PhraseRanks({"en": (np.array([a << 31 | b for a in range(6) for b in range(6)]), np.arange(36))}, True)
+    for shorter in ([], [every]):
+        whole, parts = (sorted(C.count_phrases(coded, shorter, True, at_once=n).collect()) for n in (1 << 20, 7))
+        assert whole == parts and whole
+
+
 def test_no_frequent_phrase_gives_no_rows(spark):
     assert C.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
     assert C.collocations(spark.createDataFrame([("one two", "en")], "text string, lang string")).count() == 0
