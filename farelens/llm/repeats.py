@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -228,11 +229,21 @@ def first_occurrences(pieces: DataFrame, size: int, shard_bytes: int) -> DataFra
 
     def settle(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("no_key", "ascending"), ("key", "ascending"), ("print", "ascending"), ("start", "ascending")])
-        piece, start, stop = first_runs(rows["piece"].to_pylist(), size)
-        base = rows["start"].to_numpy()[piece]
-        return pa.table({"print": rows["print"].to_numpy()[piece], "start": base + start, "stop": base + stop})
-
-    found = pieces.select("piece", "first.*", F.pmod("anchor", F.lit(shards)).alias("shard")).groupBy("shard").applyInArrow(
+        _, anchor, count = np.unique(rows["anchor"].to_numpy(), return_inverse=True, return_counts=True)
+        # Runs with the same anchor differ within a piece, so only anchors with several pieces need comparing.
+        alone = count[anchor] == 1
+        single, several = rows.filter(pa.array(alone)), rows.filter(pa.array(~alone))
+        start = single["start"].to_numpy()
+        stop = start + pc.binary_length(single["piece"]).to_numpy() - size + 1
+        prints = single["print"].to_numpy()
+        if len(several):
+            piece, first, last = first_runs(several["piece"].to_pylist(), size)
+            base = several["start"].to_numpy()[piece]
+            start, stop = np.concatenate([start, base + first]), np.concatenate([stop, base + last])
+            prints = np.concatenate([prints, several["print"].to_numpy()[piece]])
+        return pa.table({"print": prints, "start": start, "stop": stop})
+
+    found = pieces.select("anchor", "piece", "first.*", F.pmod("anchor", F.lit(shards)).alias("shard")).groupBy("shard").applyInArrow(
         settle, "print long, start long, stop long")
     return found.groupBy("print").agg(F.collect_list(F.struct("start", "stop")).alias("firsts"))
 

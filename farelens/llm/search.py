@@ -29,6 +29,7 @@ FOLD = bytes.maketrans(LETTERS + bytes(b for b in range(128) if b not in KEPT),
 #: The weight of the document length in a score, in per cent, and the scale of an impact.
 LENGTH_SHARE = 90
 SCALE = 1_000_000_000
+INDEX = "docs {}, terms array<int>, sizes array<int>, places array<int>, impacts array<long>, paired array<int>, joint array<long>"
 
 
 def terms_of(body: str | None) -> list[bytes]:
@@ -122,8 +123,7 @@ def add_impacts(blocks: DataFrame, most_paired: int) -> DataFrame:
                               {"docs": rows["docs"].type.value_type, "impacts": pa.int64(), "joint": pa.int64()})
 
     kind = blocks.schema["docs"].dataType.simpleString()
-    return blocks.mapInArrow(weigh, f"docs {kind}, terms array<int>, sizes array<int>, places array<int>, "
-                                    "impacts array<long>, paired array<int>, joint array<long>")
+    return blocks.mapInArrow(weigh, INDEX.format(kind))
 
 
 class Block:
@@ -216,7 +216,7 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = 10, doc_key: str
     document are ranked each.
 
     Tasks hold the terms of `items_at_once` items; more items are searched in
-    turns, each over an index of its own terms. The best scores in the first
+    turns, each over an index of its own terms. The best scores in about
     `first_blocks` blocks are a floor for the search of all blocks: no worse
     document can be among the best, so the rest of the index is mostly skipped.
     """
@@ -231,9 +231,11 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = 10, doc_key: str
         vocabulary = {t: i for i, t in enumerate(sorted({t for held in terms for t in held}))}
         searches = [sorted(vocabulary[t] for t in held) for held in terms]
         index_blocks(docs, doc_key, doc_text, {t.encode(): i for t, i in vocabulary.items()}).write.parquet(f"{work}/{turn}/postings")
-        add_impacts(spark.read.parquet(f"{work}/{turn}/postings"), most_paired).write.parquet(f"{work}/{turn}/index")
-        index = spark.read.parquet(f"{work}/{turn}/index")
-        floors = {r["search"]: r["score"] for r in search_blocks(index.limit(first_blocks), searches, {}, k).where(F.col("rank") == k).collect()}
+        postings = spark.read.parquet(f"{work}/{turn}/postings")
+        early = F.pmod(F.xxhash64("docs"), F.lit(max(1, postings.count() // first_blocks))) == 0
+        (add_impacts(postings, most_paired).withColumn("early", early).write.partitionBy("early").parquet(f"{work}/{turn}/index"))
+        index = spark.read.schema(f"{INDEX.format(postings.schema['docs'].dataType.simpleString())}, early boolean").parquet(f"{work}/{turn}/index")
+        floors = {r["search"]: r["score"] for r in search_blocks(index.where("early"), searches, {}, k).where(F.col("rank") == k).collect()}
         names = spark.createDataFrame(pa.table({"search": pa.array(range(len(terms)), pa.int32()), "item": rows["item"]}))
         found = search_blocks(index, searches, floors, k).join(names, "search").select("item", "rank", "doc", "score")
         found.write.mode("append").parquet(results)
