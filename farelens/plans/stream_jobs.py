@@ -7,6 +7,8 @@ micro-batch), so the same code runs unchanged against a landing folder that keep
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,8 @@ def dedupe_stream_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Each post id once, from its earliest copy, over the page stream."""
     work = new_work_dir(spark, "stream-dedupe")
     S.run_available(S.start_dedupe_stream(spark, _page_stream(spark, _table_path(folder, "search_pages")), f"{work}/out", f"{work}/ck"))
-    return spark.read.parquet(f"{work}/out").select("id", "page_id", "position", "fetched_at")
+    return S.read_keyed_rows(spark, f"{work}/out", "id", S.COPY_ORDER, latest=False).select(
+        "id", "page_id", "position", "fetched_at")
 
 
 def enrich_archive_run(spark: SparkSession, landing: str, quotes_folder: str, work: str) -> None:
@@ -72,26 +75,27 @@ def stream_price_monitor(spark: SparkSession, folder: str) -> DataFrame:
     enrich_archive_run(spark, _table_path(folder, "search_pages"), folder, work)
     rows_schema = spark.read.parquet(f"{work}/out/rows").schema
     rows_stream = S.read_stream(spark, f"{work}/out/rows", rows_schema)
-    q = S.start_price_monitor(spark, rows_stream, f"{work}/monitor", f"{work}/ck-monitor")
-    S.run_available(q)
-    return S.read_price_monitor(spark, f"{work}/monitor", fit.centres_deg)
+    S.run_available(S.start_price_monitor(spark, rows_stream, fit.centres_deg, f"{work}/monitor", f"{work}/ck-monitor"))
+    return S.read_price_monitor(spark, f"{work}/monitor")
 
 
 def surge_map_run(spark: SparkSession, pages: str, responses: str, work: str) -> None:
     """Run (or resume) the post stream and the quote stream over their landed files."""
-    both = [S.start_keyed_stream(spark, _page_stream(spark, pages), S.located_posts, f"{work}/posts", f"{work}/ck-posts",
-                                 "id", S.COPY_ORDER, latest=False),
-            S.start_keyed_stream(spark, _page_stream(spark, responses), S.quoted_entries, f"{work}/quotes",
-                                 f"{work}/ck-quotes", "post_id", ["requested_at", "request_id"], latest=True)]
+    both = [S.start_keyed_stream(
+        spark, rows, key, order, latest, partial(lambda out, batch, batch_id: S.write_batch_partition(batch, out, batch_id), f"{work}/{name}"),
+        f"{work}/ck-{name}") for name, rows, key, order, latest in (
+            ("posts", S.located_posts(_page_stream(spark, pages)), "id", S.COPY_ORDER, False),
+            ("quotes", S.quoted_entries(_page_stream(spark, responses)), "post_id", S.QUOTE_ORDER, True))]
     for query in both:
         S.run_available(query)
 
 
 def read_surge_map(spark: SparkSession, work: str, centres: DataFrame, centres_deg: list[tuple[float, float]]) -> DataFrame:
     """The map over all posts and quotes that have arrived so far."""
-    posts = kmeans.assign_degrees(spark.read.parquet(f"{work}/posts"), centres_deg)
+    posts = kmeans.assign_degrees(S.read_keyed_rows(spark, f"{work}/posts", "id", S.COPY_ORDER, latest=False), centres_deg)
+    quotes = S.read_keyed_rows(spark, f"{work}/quotes", "post_id", S.QUOTE_ORDER, latest=True)
     return reports.surge_map(posts.select("id", F.col("fetched_at").alias("ts"), "cluster"),
-                             spark.read.parquet(f"{work}/quotes").select("post_id", "entries"), centres)
+                             quotes.select("post_id", "entries"), centres)
 
 
 def stream_surge_map(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,8 @@ Errors in a sink propagate and stop the query; nothing is dropped silently.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from farelens.constants import PRODUCTS, SEARCH_CENTRE, SEARCH_RADIUS_KM
-from farelens.functions.timefmt import hour_start
+from farelens.functions.timefmt import hour_start, parse_utc
 from farelens.operators import kmeans, posts as P, quotes as Q
 from farelens.operators.observations import observations
 from farelens.plans import ingest as ING
@@ -75,72 +76,102 @@ def start_post_stream(pages: DataFrame, out: str, checkpoint: str) -> StreamingQ
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def start_dedupe_stream(spark: SparkSession, pages: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Keep each post id once, from its earliest copy, over the whole stream.
+def start_keyed_stream(spark: SparkSession, rows: DataFrame, key: str, order: list[str], latest: bool,
+                       write: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+    """Keep the row that counts for every key of a stream, and write it whenever it changes.
 
-    A streaming aggregation holds the best copy per id in checkpointed state
-    with no watermark, so a late page carrying an earlier copy still wins and
-    no copy expires. Changed ids of each batch are merged into a keyed table.
+    That row is the first in `order`, or the last if `latest`. Checkpointed
+    state holds it with no watermark, so no row is ever too late. `write` gets
+    only the keys whose row is new in the batch: its work depends on the batch
+    and not on all that came before. Readers take the row that counts from
+    those written, with `read_keyed_rows`.
     """
-    best = post_elements(pages).groupBy("id").agg(F.min_by(
-        F.struct("page_id", "position", "fetched_at"), F.struct("fetched_at", "page_id", "position")).alias("b"))
-    rows = best.select("id", "b.page_id", "b.position", "b.fetched_at")
+    fields = [c for c in rows.columns if c != key]
+    # Of rows that are equal in order the one that arrived first stays.
+    age = F.unix_micros("arrived") * F.lit(-1 if latest else 1)
+    by = (F.max_by if latest else F.min_by)(F.struct(*fields, "arrived"), F.struct(*order, age))
+    # Spark fixes the current time once a batch, and a batch run again after a failure keeps it.
+    best = rows.where(F.col(key).isNotNull()).withColumn("arrived", F.current_timestamp()).groupBy(key).agg(by.alias("best"))
+    changed = best.where(F.col("best.arrived") == F.current_timestamp()).select(key, *[f"best.{c}" for c in fields])
+    with state_on_disk(spark):
+        return (changed.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+                .trigger(availableNow=True).start())
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, which holds more keys than memory does."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def read_keyed_rows(spark: SparkSession, path: str, key: str, order: list[str], latest: bool) -> DataFrame:
+    """One row per key of what a keyed stream has written so far."""
+    return keyed.best_per_key(spark.read.parquet(path), key, order, latest).drop("batch")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed.merge_keyed(spark, batch, out, "id", ["fetched_at", "page_id", "position"], latest=False)
 
-    return (rows.writeStream.outputMode("update").foreachBatch(merge)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def start_dedupe_stream(spark: SparkSession, pages: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Keep each post id once, from its earliest copy, over the whole stream."""
+    return start_keyed_stream(spark, post_elements(pages), "id", COPY_ORDER, False,
+                              lambda batch, batch_id: write_batch_partition(batch, out, batch_id), checkpoint)
 
 
 # ---- enrich and archive ----------------------------------------------------
 
+def accepted_elements(pages: DataFrame, centre=SEARCH_CENTRE, radius_km: float = SEARCH_RADIUS_KM) -> DataFrame:
+    """Stateless: id, the fields that order its copies, and the post of every element that passes all checks."""
+    return P.flatten_pages(pages).where(P.is_accepted_element(centre, radius_km)).select(
+        F.col("post.id").alias("id"), *COPY_ORDER, "post")
+
+
 def start_enrich_archive(spark: SparkSession, pages: DataFrame, responses: DataFrame, out: str,
                          checkpoint: str, centre=SEARCH_CENTRE,
                          radius_km: float = SEARCH_RADIUS_KM) -> StreamingQuery:
     """Validate, stamp, enrich with static quotes and archive each new post.
 
-    Per batch: accepted elements, earliest copy per id within the batch, minus
-    those of which an earlier batch archived an earlier copy (an index of
-    archived copies is the state), joined to the folded quotes (a static
-    table, folded once). Each batch appends framed JSON records under
-    dt/hour/batch folders, plus the ingest rows and the index as Parquet. A
-    late page may so add an earlier copy of an archived post; readers take the
-    earliest copy of each id.
+    Keyed state knows the copy of each post that is archived, so a batch
+    handles its own posts only. They are joined to the folded quotes (a static
+    table, folded once) and appended as framed JSON records under dt/hour/batch
+    folders and as Parquet rows. A late page may bring an earlier copy of an
+    archived post, which is archived too: `read_ingest_rows` and
+    `read_framed_posts` return the earliest copy of each id.
     """
     from farelens.session import materialize
 
     folded = materialize(Q.folded_quotes(responses))
-    archive_dir, rows_dir, index_dir = f"{out}/archive", f"{out}/rows", f"{out}/index"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        acc = batch.select("page_id", "fetched_at", "statuses")
-        cands = P.accepted_posts(acc, centre, radius_km)
-        index = keyed.read_if_stored(spark, index_dir)
-        if index is not None:
-            done = index.where(F.col("batch") < batch_id).select("id", F.struct(*COPY_ORDER).alias("copy"))
-            later = (cands["id"] == done["id"]) & (F.struct(*[cands[c] for c in COPY_ORDER]) >= done["copy"])
-            cands = cands.join(done, later, "left_anti")
-        enriched = Q.enrich_with_quotes(cands.withColumn("ts", F.col("fetched_at")), folded)
-        enriched = enriched.persist()
+        enriched = Q.enrich_with_quotes(batch.withColumn("ts", F.col("fetched_at")), folded).persist()
         try:
-            recs = ING.archive_records(enriched)
             dt, hour = utc_date_hour("ts")
-            write_batch_partition(recs.select(F.col("record").alias("value"), dt, hour), archive_dir, batch_id,
-                                  "text", ("dt", "hour"), lineSep=RECORD_TERMINATOR)
-            write_batch_partition(ING.ingest_table(enriched, COPY_ORDER), rows_dir, batch_id)
-            write_batch_partition(enriched.select("id", *COPY_ORDER), index_dir, batch_id)
+            write_batch_partition(ING.archive_records(enriched).select(F.col("record").alias("value"), dt, hour),
+                                  f"{out}/archive", batch_id, "text", ("dt", "hour"), lineSep=RECORD_TERMINATOR)
+            write_batch_partition(ING.ingest_table(enriched, COPY_ORDER), f"{out}/rows", batch_id)
         finally:
             enriched.unpersist()
 
-    return (pages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return start_keyed_stream(spark, accepted_elements(pages, centre, radius_km), "id", COPY_ORDER, False, handle, checkpoint)
 
 
 def read_ingest_rows(spark: SparkSession, out: str) -> DataFrame:
     """The ingest rows the enrich stream archived, one per post id."""
-    rows = spark.read.parquet(f"{out}/rows")
-    return keyed.best_per_key(rows, "id", COPY_ORDER, latest=False).select(*ING.INGEST_COLUMNS)
+    return read_keyed_rows(spark, f"{out}/rows", "id", COPY_ORDER, latest=False).select(*ING.INGEST_COLUMNS)
+
+
+def read_framed_posts(spark: SparkSession, out: str) -> DataFrame:
+    """id and record text of the framed archive, one per post id.
+
+    An earlier copy of a post has an earlier timestamp, or the same one and a later batch.
+    """
+    lines = spark.read.option("lineSep", RECORD_TERMINATOR).text(f"{out}/archive").where(F.col("value") != "")
+    posts = lines.select(F.get_json_object("value", "$.id").cast("bigint").alias("id"), F.col("value").alias("record"),
+                         parse_utc(F.get_json_object("value", "$.timestamp")).alias("ts"), (-F.col("batch")).alias("turn"))
+    return keyed.best_per_key(posts, "id", ["ts", "turn"], latest=False).select("id", "record")
 
 
 # ---- live fare monitor -----------------------------------------------------
@@ -153,57 +184,63 @@ def fare_rows(ingest_rows: DataFrame, centres_deg: list[tuple[float, float]], pr
         hour_start("ts").alias("window_start"), "cluster", "product", F.col("v.high").alias("high"))
 
 
-def start_price_monitor(spark: SparkSession, ingest_stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Keep the fares that count of every archived post, ready to be summarised.
-
-    Checkpointed state holds the earliest copy of each post with no watermark,
-    so a late copy takes the place of the one that came before it. Each
-    batch's changed posts are merged into a keyed table.
-    """
-    value = F.struct(*COPY_ORDER, "ts", "latitude", "longitude", "fares")
-    best = ingest_stream.groupBy("id").agg(F.min_by(value, F.struct(*COPY_ORDER)).alias("post")).select("id", "post.*")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed.merge_keyed(spark, batch, out, "id", COPY_ORDER, latest=False)
+FARE_GROUP = ["window_start", "cluster", "product"]
 
-    return (best.writeStream.outputMode("update").foreachBatch(merge)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
+def start_price_monitor(spark: SparkSession, ingest_stream: DataFrame, centres_deg: list[tuple[float, float]], out: str,
+                        checkpoint: str, products=PRODUCTS) -> StreamingQuery:
+    """Count the fares of archived posts per hour, area, product and price.
 
-def read_price_monitor(spark: SparkSession, out: str, centres_deg: list[tuple[float, float]]) -> DataFrame:
-    """Hourly high-fare summaries per area and product over the posts kept so far."""
-    return fare_rows(spark.read.parquet(out), centres_deg).groupBy("window_start", "cluster", "product").agg(
-        F.count("high").alias("n"), F.min("high").alias("min_high"), F.avg("high").alias("avg_high"),
+    Checkpointed state holds the archived copies of each post: mostly one, and
+    one more whenever a late page brought an earlier copy. When that happens
+    the fares of the copy that counted before are taken back out. Every batch
+    appends only the counts it changes.
+    """
+    rows = kmeans.assign_degrees(ingest_stream, centres_deg)
+    fares = F.filter(F.map_entries("fares"), lambda e: e["key"].isin(list(products)))
+    copy = F.struct(*COPY_ORDER, hour_start("ts").alias("window_start"), "cluster", F.transform(
+        fares, lambda e: F.struct(e["key"].alias("product"), e["value"]["high"].alias("high"))).alias("fares"),
+        F.current_timestamp().alias("arrived"))
+    copies = rows.select("id", copy.alias("copy")).groupBy("id").agg(F.collect_list("copy").alias("copies"))
+    before = F.array_min(F.filter("copies", lambda c: c["arrived"] != F.current_timestamp()))
+    changes = copies.select(F.array_min("copies").alias("now"), before.alias("before")).where("before is null or now <> before")
+    both = F.array(F.struct(F.lit(1).alias("change"), F.col("now").alias("copy")), F.struct(F.lit(-1).alias("change"), F.col("before").alias("copy")))
+    changes = changes.select(F.inline(both)).where("copy is not null").select(
+        "change", "copy.window_start", "copy.cluster", F.inline("copy.fares"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(*FARE_GROUP, "high").agg(F.sum("change").alias("n")).where("n <> 0")
+        write_batch_partition(counts, out, batch_id)
+
+    with state_on_disk(spark):
+        return (changes.writeStream.outputMode("update").foreachBatch(write)
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def read_price_monitor(spark: SparkSession, out: str) -> DataFrame:
+    """Hourly high-fare summaries per area and product over the posts archived so far."""
+    counts = spark.read.parquet(out).groupBy(*FARE_GROUP, "high").agg(F.sum("n").alias("n")).where("n > 0")
+    n = F.sum(F.when(F.col("high").isNotNull(), F.col("n")).otherwise(0))
+    return counts.groupBy(*FARE_GROUP).agg(
+        n.alias("n"), F.min("high").alias("min_high"), F.try_divide(F.sum(F.col("high") * F.col("n")), n).alias("avg_high"),
         F.max("high").alias("max_high"))
 
 
 # ---- live surge map --------------------------------------------------------
 
-def start_keyed_stream(spark: SparkSession, stream: DataFrame, rows_of: Callable[[DataFrame], DataFrame], out: str,
-                       checkpoint: str, key: str, order: list[str], latest: bool) -> StreamingQuery:
-    """Keep one row per key of a stream in a stored table, whatever order the rows arrive in.
-
-    `rows_of` makes the rows of one batch. Merging a batch again changes
-    nothing, so a restart repeats nothing, and no row is ever too late.
-    """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed.merge_keyed(spark, rows_of(batch), out, key, order, latest)
-
-    return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+def located_posts(pages: DataFrame) -> DataFrame:
+    """Accepted posts with their point and the fields that order their copies."""
+    return accepted_elements(pages).select("id", *COPY_ORDER, F.get("post.geo.coordinates", 0).alias("latitude"),
+                                           F.get("post.geo.coordinates", 1).alias("longitude"))
 
 
-def located_posts(pages: DataFrame) -> DataFrame:
-    """Accepted posts with the point and the fields that order their copies."""
-    return P.accepted_posts(pages).select("id", *COPY_ORDER, F.get("post.geo.coordinates", 0).alias("latitude"),
-                                          F.get("post.geo.coordinates", 1).alias("longitude"))
+QUOTE_ORDER = ["requested_at", "request_id"]
 
 
 def quoted_entries(responses: DataFrame) -> DataFrame:
-    """The prices of each post's winning response, and the fields that order responses."""
-    return Q.latest_usable(responses).select("post_id", "requested_at", "request_id",
-                                             Q.surge_prices(F.col("body")).alias("entries"))
+    """The prices of every usable response, and the fields that order responses."""
+    return Q.with_prices(responses).where(F.col("prices").isNotNull()).select(
+        "post_id", *QUOTE_ORDER, Q.surge_prices(F.col("body")).alias("entries"))
 
 
 # ---- archive labelling -----------------------------------------------------

@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from farelens.functions.timefmt import iso_timestamp
 from farelens.plans import ingest as ING
 from farelens.plans import jobs, stream_jobs
 from farelens.sources.tables import read_table
@@ -90,3 +91,36 @@ def test_stream_labels_equal_batch_assignment(spark, small):
     got = sorted(stream_jobs.stream_label_archive(spark, small).collect())
     want = sorted(jobs.kmeans_assign(spark, small).collect())
     assert got == want
+
+
+def test_late_earlier_copies_replace_what_was_counted(spark, small, tmp_path):
+    """Pages land latest first, one file per batch: fares of later copies are taken back out."""
+    pages = read_table(spark, small, "search_pages")
+    quotes = read_table(spark, small, "quote_responses")
+    repeated = pages.where("size(statuses) > 0").orderBy("page_id").limit(6)
+    for turn, hours in enumerate((48, 24, 0)):
+        moved = repeated.withColumn("fetched_at", F.col("fetched_at") + F.make_interval(hours=F.lit(hours)))
+        moved.withColumn("page_id", F.col("page_id") + hours).coalesce(1).write.parquet(f"{tmp_path}/landing/{turn}")
+        stream_jobs.enrich_archive_run(spark, f"{tmp_path}/landing/*", small, str(tmp_path))
+        rows = S.read_stream(spark, f"{tmp_path}/out/rows", spark.read.parquet(f"{tmp_path}/out/rows").schema)
+        S.run_available(S.start_price_monitor(spark, rows, [(37.7, -122.4), (37.8, -122.3)], f"{tmp_path}/monitor", f"{tmp_path}/ck-monitor"))
+    want = ING.ingest_table(ING.enriched_posts(repeated, quotes))
+    assert spark.read.parquet(f"{tmp_path}/out/rows").count() == 3 * want.count() > 0
+    assert sorted(S.read_ingest_rows(spark, f"{tmp_path}/out").select("id", "ts").collect()) == sorted(want.select("id", "ts").collect())
+    framed = S.read_framed_posts(spark, f"{tmp_path}/out").select("id", F.get_json_object("record", "$.timestamp").alias("t"))
+    assert sorted(framed.collect()) == sorted(want.select("id", iso_timestamp("ts").alias("t")).collect())
+    fares = S.fare_rows(want, [(37.7, -122.4), (37.8, -122.3)]).groupBy(*S.FARE_GROUP).agg(
+        F.count("high"), F.min("high"), F.avg("high"), F.max("high"))
+    assert sorted(map(str, S.read_price_monitor(spark, f"{tmp_path}/monitor").toPandas().round(9).values.tolist())) == sorted(
+        map(str, fares.toPandas().round(9).values.tolist()))
+
+
+def test_known_posts_add_no_rows(spark, small, tmp_path):
+    """A page that lands again brings no new copy, so its batch writes nothing."""
+    pages = read_table(spark, small, "search_pages").limit(20)
+    counts = []
+    for turn in range(2):
+        pages.coalesce(1).write.parquet(f"{tmp_path}/landing/{turn}")
+        stream_jobs.enrich_archive_run(spark, f"{tmp_path}/landing/*", small, str(tmp_path))
+        counts.append(spark.read.parquet(f"{tmp_path}/out/rows").count())
+    assert counts[0] == counts[1] > 0
