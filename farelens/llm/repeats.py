@@ -127,60 +127,84 @@ def cut_runs(pieces: DataFrame, size: int) -> DataFrame:
     return runs.groupBy("piece").agg(F.min("first").alias("first")).select(F.xxhash64("piece").alias("anchor"), "piece", "first")
 
 
-def suffix_array(text: list[int], letters: int) -> list[int]:
-    """The starts of a text's suffixes in order; its last letter is 0 and occurs once.
+def suffix_array(body: bytes, depth: int) -> np.ndarray:
+    """The starts of a text's suffixes in the order of their first `depth` bytes; the empty suffix comes first.
 
     A suffix is small if it sorts before the next one. The leftmost ones of
-    each stretch of small suffixes are sorted first, by themselves if the
-    substrings between them all differ and by recursion otherwise. All other
-    places follow from theirs in two passes.
+    each stretch of small suffixes are sorted first. All other places follow
+    from theirs in two passes over the letters. Suffixes that share `depth`
+    bytes stand together in any order.
     """
-    n = len(text)
-    if n == 1:
-        return [0]
-    small = bytearray(n)
-    small[-1] = 1
-    for i in range(n - 2, -1, -1):
-        small[i] = text[i] < text[i + 1] or text[i] == text[i + 1] and small[i + 1]
-    leftmost = [i for i in range(1, n) if small[i] and not small[i - 1]]
-    sizes = np.bincount(text, minlength=letters)
-    ends = np.cumsum(sizes)
-    begins = (ends - sizes).tolist()
-    ends = (ends - 1).tolist()
-
-    def induce(ordered: list[int]) -> list[int]:
-        order = [-1] * n
-        free = ends.copy()
-        for i in reversed(ordered):
-            order[free[text[i]]] = i
-            free[text[i]] -= 1
-        free = begins.copy()
-        for i in order:
-            if i > 0 and not small[i - 1]:
-                c = text[i - 1]
-                order[free[c]] = i - 1
-                free[c] += 1
-        free = ends.copy()
-        for at in range(n - 1, -1, -1):
-            i = order[at]
-            if i > 0 and small[i - 1]:
-                c = text[i - 1]
-                order[free[c]] = i - 1
-                free[c] -= 1
-        return order
-
-    stop = dict(zip(leftmost, leftmost[1:] + [n - 1]))
-    names, name, before = {}, -1, None
-    for i in induce(leftmost):
-        if i in stop:
-            part = text[i:stop[i] + 1]
-            if part != before:
-                name, before = name + 1, part
-            names[i] = name
-    if name + 1 < len(leftmost):
-        ranks = suffix_array([names[i] for i in leftmost], name + 1)
-        return induce([leftmost[i] for i in ranks])
-    return induce(sorted(leftmost, key=names.__getitem__))
+    text = np.append(np.frombuffer(body, dtype=np.uint8).astype(np.uint16) + 1, np.uint16(0))
+    turns = np.where(text[:-1] != text[1:], np.arange(len(body)), len(body))
+    turns = np.minimum.accumulate(turns[::-1])[::-1]
+    small = np.append(text[turns] < text[turns + 1], True)
+    leftmost = np.flatnonzero(small[1:] & ~small[:-1]) + 1
+    eight = np.ndarray((len(text) + depth,), dtype=">u8", buffer=body + bytes(depth + 8), strides=(1,))
+    return induce(text, small, sort_starts(eight, leftmost, np.zeros(len(leftmost), dtype=np.uint64), 0, depth)) if body else np.zeros(1, dtype=np.int64)
+
+
+def sort_starts(eight: np.ndarray, starts: np.ndarray, group: np.ndarray, done: int, depth: int) -> np.ndarray:
+    """The starts by group and the bytes from `done` to `depth` after them.
+
+    As many bytes as fit beside the group are compared at once. The starts that
+    tie are then sorted by themselves.
+    """
+    step = (64 - len(starts).bit_length()) // 8
+    keys = group << np.uint64(8 * step) | eight[starts + done].astype(np.uint64) >> np.uint64(64 - 8 * step)
+    order = np.argsort(keys)
+    starts, keys = starts[order], keys[order]
+    new = np.append(True, keys[1:] != keys[:-1])
+    tied = ~(new & np.append(new[1:], True))
+    if done + step < depth and tied.any():
+        starts[tied] = sort_starts(eight, starts[tied], new[tied].cumsum().astype(np.uint64) - np.uint64(1), done + step, depth)
+    return starts
+
+
+def induce(text: np.ndarray, small: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
+    """The order of all suffixes from that of the leftmost small ones.
+
+    A suffix stands among those with its first letter in the order of the
+    suffixes one letter shorter. Letters are taken upwards for the large and
+    downwards for the small suffixes, so these are always in place.
+    """
+    order = np.full(len(text), -1, dtype=np.int64)
+    sizes = np.bincount(text)
+    ends = sizes.cumsum()
+    begins = ends - sizes
+    large = np.bincount(text[~small], minlength=len(sizes))
+    fixed = np.bincount(text[leftmost], minlength=len(sizes))
+
+    def put(found: np.ndarray, free: np.ndarray, way: int) -> None:
+        letters = text[found]
+        by_letter = np.argsort(letters, kind="stable")
+        letters = letters[by_letter]
+        counts = np.bincount(letters, minlength=len(sizes))
+        order[free[letters] + way * (np.arange(len(found)) - (counts.cumsum() - counts)[letters])] = found[by_letter]
+        free += way * counts
+
+    def put_before(rows: np.ndarray, kind: bool, free: np.ndarray, way: int) -> None:
+        before = rows[rows > 0] - 1
+        before = before[small[before] == kind]
+        if len(before):
+            put(before, free, way)
+
+    put(leftmost[::-1], ends - 1, -1)
+    free = begins.copy()
+    for letter in np.flatnonzero(sizes):
+        at = begins[letter]
+        while at < free[letter]:  # a letter that follows itself adds to its own rows
+            rows, at = order[at:free[letter]], free[letter]
+            put_before(rows, False, free, 1)
+        put_before(order[ends[letter] - fixed[letter]:ends[letter]], False, free, 1)
+    free = ends - 1
+    for letter in np.flatnonzero(sizes)[::-1]:
+        at = ends[letter] - 1
+        while at > free[letter]:
+            rows, at = order[free[letter] + 1:at + 1][::-1], free[letter]
+            put_before(rows, True, free, -1)
+        put_before(order[begins[letter]:begins[letter] + large[letter]][::-1], True, free, -1)
+    return order
 
 
 def common_prefixes(body: bytes, order: np.ndarray, most: int) -> np.ndarray:
@@ -201,9 +225,8 @@ def common_prefixes(body: bytes, order: np.ndarray, most: int) -> np.ndarray:
 
 def first_runs(pieces: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where the runs of `size` bytes occur first, for pieces in the order of their places: piece, start and stop."""
-    body = b"\xff".join(pieces)  # a byte that UTF-8 text never holds
-    letters = np.frombuffer(body, dtype=np.uint8).astype(np.int64) + 1
-    order = np.array(suffix_array([*letters.tolist(), 0], 257), dtype=np.int64)
+    body = b"\xff".join([*pieces, b""])  # a byte that UTF-8 text never holds
+    order = suffix_array(body, size)
     common = common_prefixes(body, order, size)
     groups = np.flatnonzero(common[order] < size)
     earliest = np.repeat(np.minimum.reduceat(order, groups), np.diff(groups, append=len(order)))

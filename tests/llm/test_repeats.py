@@ -50,13 +50,14 @@ def test_suffix_array_equals_sorting():
     rng = np.random.default_rng(2)
     for letters in (1, 2, 3, 200):
         for n in (0, 1, 2, 7, 300):
-            text = (rng.integers(letters, size=n) + 1).tolist() + [0]
-            assert R.suffix_array(text, letters + 1) == sorted(range(n + 1), key=lambda i: text[i:])
+            text = bytes((rng.integers(letters, size=n) + 1).tolist())
+            assert R.suffix_array(text, n + 1).tolist() == sorted(range(n + 1), key=lambda i: text[i:])
+            assert [text[i:i + 3] for i in R.suffix_array(text, 3)] == sorted(text[i:i + 3] for i in range(n + 1))
 
 
 def test_common_prefixes():
     body = b"abcabcabcabcdabcabcabcabce" * 2
-    order = np.array(R.suffix_array([*(b + 1 for b in body), 0], 257))
+    order = R.suffix_array(body, len(body))
     common = R.common_prefixes(body, order, 20)
     for before, i in zip(order[:-1].tolist(), order[1:].tolist()):
         assert common[i] == min(20, len(os.path.commonprefix([body[i:], body[before:]])))
