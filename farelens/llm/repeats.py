@@ -101,17 +101,14 @@ def cut_pieces(texts: DataFrame, size: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            owner, start, anchor, pieces = [], [], [], []
-            for row, (body, places) in enumerate(zip(rows["body"].to_pylist(), rows["places"].to_pylist())):
-                body = body.encode()
-                for place in places:
-                    owner.append(row)
-                    start.append(place["start"])
-                    anchor.append(place["anchor"])
-                    pieces.append(body[place["start"]:place["start"] + place["runs"] + size - 1])
-            owner = pa.array(owner, pa.int32())
-            yield pa.record_batch({"anchor": pa.array(anchor, pa.int64()), "piece": pa.array(pieces, pa.binary()), "key": rows["key"].take(owner),
-                                   "print": rows["print"].take(owner), "start": pa.array(start, pa.int64())})
+            places = rows["places"].flatten()
+            owner = np.repeat(np.arange(len(rows)), rows["places"].value_lengths().to_numpy())
+            start = places.field("start").to_numpy()
+            stop = start + places.field("runs").to_numpy() + size - 1
+            bodies = [body.encode() for body in rows["body"].to_pylist()]
+            pieces = [bodies[i][a:b] for i, a, b in zip(owner.tolist(), start.tolist(), stop.tolist())]
+            yield pa.record_batch({"anchor": places.field("anchor"), "piece": pa.array(pieces, pa.binary()), "key": rows["key"].take(pa.array(owner)),
+                                   "print": rows["print"].take(pa.array(owner)), "start": start})
 
     kind = texts.schema["key"].dataType.simpleString()
     found = texts.select("key", "print", "body", "places").mapInArrow(cut, f"anchor long, piece binary, key {kind}, print long, start long")
@@ -230,8 +227,9 @@ def first_runs(pieces: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray,
     common = common_prefixes(body, order, size)
     groups = np.flatnonzero(common[order] < size)
     earliest = np.repeat(np.minimum.reduceat(order, groups), np.diff(groups, append=len(order)))
-    first = np.zeros(len(order) + 1, dtype=np.int8)
+    first = np.zeros(len(order), dtype=np.int8)
     first[order] = earliest == order
+    first[-1] = 0
     lengths = np.array([len(p) for p in pieces])
     begins = np.cumsum(lengths + 1) - lengths - 1
     for begin, length in zip(begins.tolist(), lengths.tolist()):
@@ -272,22 +270,26 @@ def first_occurrences(pieces: DataFrame, size: int, shard_bytes: int) -> DataFra
 
 
 def repeated_spans(size: int) -> Callable[..., Column]:
-    """A function of a text's length, its shared places and its first runs that gives the spans to remove."""
+    """A function that gives the spans to remove from a text.
 
-    def spans(lengths, places, firsts):
+    It takes the text's length, the starts and numbers of its shared runs, and
+    the starts and stops of those that occur nowhere earlier.
+    """
+
+    def spans(lengths, starts, runs, first_starts, first_stops):
         out = []
-        for length, shared, first in zip(lengths, places, firsts):
-            edge = np.zeros(length + 2, dtype=np.int64)
-            gone = np.zeros(length + 1, dtype=bool)
-            for p in shared:
-                gone[p["start"]:p["start"] + p["runs"]] = True
-            for p in first if first is not None else ():
-                gone[p["start"]:p["stop"]] = False
-            at = np.flatnonzero(gone)
-            edge[at] += 1
-            edge[at + size] -= 1
-            covered = np.diff((edge.cumsum() > 0).astype(np.int8), prepend=0)
-            out.append([{"start": a, "stop": b} for a, b in zip(np.flatnonzero(covered == 1).tolist(), np.flatnonzero(covered == -1).tolist())])
+        for length, start, run, first, stop in zip(lengths, starts, runs, first_starts, first_stops):
+            edge = np.zeros(length + 1, dtype=np.int64)
+            np.add.at(edge, start, 1)
+            np.add.at(edge, start + run, -1)
+            if first is not None:
+                np.add.at(edge, first, -1)
+                np.add.at(edge, stop, 1)
+            at = np.flatnonzero(edge.cumsum() > 0)
+            # Runs that overlap or touch are removed as one span.
+            new = np.flatnonzero(np.diff(at, prepend=-size - 1) > size)
+            ends = np.append(new[1:], len(at))[:len(new)] - 1
+            out.append([{"start": a, "stop": b} for a, b in zip(at[new].tolist(), (at[ends] + size).tolist())])
         return pd.Series(out)
 
     return F.pandas_udf(spans, "array<struct<start: long, stop: long>>")
@@ -300,7 +302,7 @@ def kept_bytes(body: Column, spans: Column) -> Column:
     whole = F.encode(body, "UTF-8")
     parts = F.transform(F.arrays_zip(starts.alias("a"), stops.alias("b")),
                         lambda p: F.hex(F.substring(whole, (p["a"] + 1).cast("int"), (p["b"] - p["a"]).cast("int"))))
-    return F.unhex(F.array_join(parts, ""))
+    return F.when(F.size(spans) == 0, whole).otherwise(F.unhex(F.array_join(parts, "")))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 100, shard_bytes: int = 1 << 21,
@@ -335,7 +337,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     cut_pieces(sharing, size).write.parquet(f"{work}/pieces")
     found = first_occurrences(spark.read.parquet(f"{work}/pieces"), size, shard_bytes)
     cleaned = sharing.join(found, "print", "left").withColumn("n_bytes", F.octet_length("body").cast("long"))
-    cleaned = cleaned.withColumn("spans", repeated_spans(size)("n_bytes", "places", "firsts"))
+    cleaned = cleaned.withColumn("spans", repeated_spans(size)("n_bytes", "places.start", "places.runs", "firsts.start", "firsts.stop"))
     cleaned = cleaned.select("key", "n_bytes", "spans", report(kept_bytes(F.col("body"), F.col("spans"))).alias("kept"))
 
     others = texts.select("key", "print", F.octet_length("body").cast("long").alias("n_bytes"), report(F.encode("body", "UTF-8")).alias("kept"))

@@ -63,6 +63,11 @@ def test_common_prefixes():
         assert common[i] == min(20, len(os.path.commonprefix([body[i:], body[before:]])))
 
 
+def test_first_runs_stay_inside_their_pieces():
+    piece, start, stop = R.first_runs([b"abcdefgh", b"xbcdefgy", b"abcdz"], 4)
+    assert list(zip(piece.tolist(), start.tolist(), stop.tolist())) == [(0, 0, 5), (1, 0, 1), (1, 4, 5), (2, 1, 2)]
+
+
 def test_rows_that_repeat_or_are_missing(spark):
     long = "many words stand here " * 9
     docs = spark.createDataFrame([(1, long), (1, long), (2, long), (None, None), (None, long)], "doc_id long, text string")
