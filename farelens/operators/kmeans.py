@@ -102,22 +102,23 @@ def _move(weighted: DataFrame, centres: list[tuple[float, float]]) -> dict[int,
 
 
 def fit_lloyd(obs: DataFrame, k: int = K_CLUSTERS, moves: int = K_MOVES,
-              lat: str = "latitude", lon: str = "longitude", id_col: str = "id") -> KMeansFit:
+              lat: str = "latitude", lon: str = "longitude", id_col: str = "id",
+              start: tuple[tuple[float, float], ...] | None = None) -> KMeansFit:
     """Deterministic Lloyd's k-means on micro-degree points.
 
-    Start: the first k distinct points in (id, latitude, longitude) order,
-    NULL ids last. Each move puts a centre at the exact mean of its points;
+    Start: the given centres, or the first k distinct points in (id, latitude,
+    longitude) order, NULL ids last. Each move puts a centre at the exact mean of its points;
     an empty cluster keeps its centre. Moves stop early once the centres no
     longer change, since later moves could not change them either.
     """
     weighted = materialize(weighted_points(obs, lat, lon, id_col))
     try:
-        start = (
+        first = start or (
             weighted.orderBy(F.col("first_id").asc_nulls_last(), "x", "y").limit(k).select("x", "y").collect()
         )
-        if not start:
+        if not first:
             raise ValueError("k-means needs at least one observation")
-        centres = [(float(r["x"]), float(r["y"])) for r in start]
+        centres = [(float(x), float(y)) for x, y in first]
         done = 0
         sizes = None
         for _ in range(moves):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.constants import PRODUCTS
-from farelens.session import spread
+from farelens.session import spread, take_last_of_repeated_keys
 from farelens.sources.archive import valid_object_sql
 
 PRICE_ENTRY = "struct<display_name: string, low_estimate: double, high_estimate: double>"
@@ -25,6 +25,7 @@ def with_prices(responses: DataFrame) -> DataFrame:
     Usable: status 200 and a body that is one JSON object whose prices value
     is an array (possibly empty).
     """
+    take_last_of_repeated_keys(responses.sparkSession)
     responses = spread(responses)
     candidate = (F.col("status") == 200) & F.expr(valid_object_sql("body"))
     parsed = responses.withColumn("_v", F.when(candidate, F.expr("try_parse_json(body)")))

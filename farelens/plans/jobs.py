@@ -15,12 +15,14 @@ from farelens.constants import K_CLUSTERS, PRODUCTS, SEARCH_RADIUS_KM
 from farelens.functions.text import ascii_replace as _ascii
 from farelens.functions.text import strip_newlines as _strip
 from farelens.functions.timefmt import hour_start, iso_timestamp as _iso, parse_utc
-from farelens.operators import kmeans, nearest, posts as P, quotes as Q, records as R, reports
+from farelens.operators import kmeans, nearest, posts as P, quotes as Q, records as R, reports, words
 from farelens.operators.observations import observations
 from farelens.plans import history as HIST
 from farelens.plans import ingest as ING
+from farelens.plans import refresh as REF
 from farelens.plans import transform as TR
 from farelens.session import new_work_dir
+from farelens.sources import all_fields
 from farelens.sources import archive as A
 from farelens.sources import stored
 from farelens.sources import framed_json as FJ
@@ -51,6 +53,29 @@ def archive_corrupt_records(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(stored.table_path(out, "quarantine")).select("path", "byte_offset", "record_no", "raw")
 
 
+def load_archive_with_all_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every field of every record in one typed table, corrupt records apart, and report the fields."""
+    store = new_work_dir(spark, "fields")
+    parsed = f"{store}/parsed"
+    A.split_records(_t(spark, folder, "archive_records")).write.parquet(parsed)
+    records = spark.read.parquet(parsed)
+    stored.write_quarantine(records.where("corrupt").select("path", "byte_offset", "record_no", "raw"), store)
+    fields = all_fields.infer_fields(records)
+    if not fields.fields:
+        return spark.createDataFrame([], f"{all_fields.REPORT}, filled long, first_delivered timestamp, last_delivered timestamp")
+    all_fields.typed_records(records, fields).write.parquet(f"{store}/records")
+    return all_fields.field_report(spark.read.parquet(f"{store}/records"), fields)
+
+
+def erase_account(spark: SparkSession, folder: str, account: str = "citypulse_relay") -> DataFrame:
+    """The archive without one account's posts; observations and quarantine are stored anew from it."""
+    store = new_work_dir(spark, "erased")
+    A.erase_account(_t(spark, folder, "archive_records"), account).write.parquet(f"{store}/archive_records")
+    left = spark.read.parquet(f"{store}/archive_records")
+    TR.transform_archive(spark, left, store, "erased")
+    return left.select("path", "byte_offset", "body")
+
+
 def project_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest time, text, the product pairs and the point of every record."""
     return A.project_observations(A.split_records(_t(spark, folder, "archive_records")))
@@ -146,6 +171,22 @@ def assign_new_records(spark: SparkSession, folder: str) -> DataFrame:
     return _posts_in_areas(spark, folder, fit).select("id", "cluster", "distance_deg")
 
 
+def refresh_areas_with_new_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """The areas fitted again with the new posts that list every analysed product, numbers kept."""
+    listed = F.array_size(F.array_intersect(F.map_keys("fares"), F.lit(list(PRODUCTS)))) == len(PRODUCTS)
+    posts = ING.ingest_table(_enriched(spark, folder)).where(listed)
+    return REF.refresh_areas(spark, observations(_t(spark, folder, "archive_records")), posts, new_work_dir(spark, "refresh"), "new")
+
+
+def words_in_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more often each word occurs in posts whose quote carries a surge multiplier."""
+    posts = ING.ingest_table(_enriched(spark, folder)).select("id", "text")
+    multipliers = F.transform(Q.surge_prices(F.col("body")), lambda e: e["multiplier"])
+    quotes = Q.latest_usable(_quotes(spark, folder)).select("post_id", F.array_max(F.array_compact(multipliers)).alias("multiplier"))
+    quoted = posts.join(quotes.where("multiplier is not null"), F.col("id") == F.col("post_id"))
+    return words.words_in_surges(quoted.select("text", (F.col("multiplier") > 1).alias("surged")))
+
+
 def _posts_in_areas(spark: SparkSession, folder: str, fit: kmeans.KMeansFit) -> DataFrame:
     posts = P.accepted_table(P.accepted_posts(_t(spark, folder, "search_pages")))
     return kmeans.assign_degrees(posts.select("id", "latitude", "longitude"), fit.centres_deg, dist="distance_deg")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,9 +53,9 @@ def transform_archive(spark: SparkSession, chunks: DataFrame, store_dir: str, ru
                       k: int = K_CLUSTERS, moves: int = K_MOVES) -> tuple[ClusteredArchive, DataFrame]:
     """Run the whole batch transform and store its tables under store_dir.
 
-    Writes: corrupt records to their quarantine folder, the centroids with
-    cluster and run_id, the labelled observations with run_id, then one audit
-    row per table load (written last). Returns the clustering and the audit.
+    Writes: corrupt records to their quarantine folder, then as one unit the
+    centroids with cluster and run_id, the labelled observations with run_id and
+    one audit row per table. Returns the clustering and the audit.
     The archive is parsed once, into its corrupt records and its complete ones.
     """
     parsed = archive.split_records(chunks).select(
@@ -65,9 +64,16 @@ def transform_archive(spark: SparkSession, chunks: DataFrame, store_dir: str, ru
     parsed = materialize(parsed.where(F.col("corrupt") | archive.complete_mask()))
     stored.write_quarantine(parsed.where("corrupt").select("path", "byte_offset", "record_no", "raw"), store_dir)
     ca = cluster_observations(cleaned_for_export(typed(parsed.where("not corrupt"))), k, moves)
-    audits = []
-    cents = ca.fit.centroids(spark)
-    audits.append(stored.timed_append(cents, store_dir, "centroids", run_id))
-    audits.append(stored.timed_append(labelled_table(ca), store_dir, "observations", run_id))
-    audit = stored.write_audit(spark, audits, store_dir, run_id)
-    return ca, audit
+    audits = stored.store_run(run_tables(spark, ca), store_dir, run_id)
+    return ca, spark.createDataFrame(audits, stored.AUDIT_SCHEMA)
+
+
+def run_tables(spark: SparkSession, ca: ClusteredArchive) -> dict[str, DataFrame]:
+    """The tables that a run stores, in the order of their loads."""
+    return {"centroids": ca.fit.centroids(spark), "observations": labelled_table(ca)}
+
+
+def tables_of_run(spark: SparkSession, chunks: DataFrame) -> dict[str, DataFrame]:
+    """The tables of one load over an archive; none if it holds no complete observation."""
+    obs = materialize(cleaned_for_export(observations(chunks)))
+    return {} if obs.isEmpty() else run_tables(spark, cluster_observations(obs))

@@ -40,6 +40,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def take_last_of_repeated_keys(spark: SparkSession) -> None:
+    """Let this session read JSON objects that repeat a key; the last value counts.
+
+    Spark's VARIANT parser refuses such objects otherwise.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal rows to more tasks before CPU-heavy parsing, if the session asks for it.
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.constants import PRODUCTS, RECORD_TERMINATOR
-from farelens.session import spread
+from farelens.session import spread, take_last_of_repeated_keys
 
 _T = RECORD_TERMINATOR
 
@@ -32,8 +32,7 @@ def valid_object_sql(expr: str) -> str:
     """SQL that is true when ``expr`` is the text of one JSON object and nothing else.
 
     The JSON functions ignore what follows the first value. Text after it
-    breaks either the array or the object that the value is wrapped in. An
-    object that repeats a key is ambiguous and does not count as valid.
+    breaks either the array or the object that the value is wrapped in.
     """
     return (
         f"(({expr}) RLIKE '^[ \\\\t\\\\r\\\\n]*\\\\{{' AND ({expr}) RLIKE '\\\\}}[ \\\\t\\\\r\\\\n]*$' "
@@ -70,34 +69,60 @@ def _record_spans_sql(pieces: str, ends: str) -> str:
     )
 
 
+def with_records(chunks: DataFrame, body: str = "body") -> DataFrame:
+    """Chunks with their body cut at the terminators, `_pieces`, and the `_records` these make.
+
+    A record is a struct of its first and last piece, s and e, and whether it is corrupt, bad.
+    """
+    take_last_of_repeated_keys(chunks.sparkSession)
+    pieces = F.split(F.col(body), re.escape(_T), -1)
+    trimmed = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
+    with_ends = spread(chunks).select("*", trimmed.alias("_pieces")).withColumn("_ends", F.expr(_first_ends_sql("_pieces")))
+    return with_ends.withColumn("_records", F.expr(_record_spans_sql("_pieces", "_ends"))).drop("_ends")
+
+
+def raw_text(record: Column) -> Column:
+    """The text of one of a chunk's `_records`, terminators inside it restored."""
+    return F.array_join(F.slice("_pieces", record["s"] + 1, record["e"] - record["s"] + 1), _T)
+
+
 def split_records(chunks: DataFrame, body: str = "body") -> DataFrame:
     """One row per archived record of each chunk.
 
     Adds record_no (0-based within the body), raw (the record text without
     its terminator, untrimmed), corrupt, and rec: the record parsed as a
-    VARIANT (NULL when corrupt). Other chunk columns are kept.
+    VARIANT (NULL when corrupt). Other chunk columns are kept. Of a key that
+    a record repeats, the last value counts.
     """
-    chunks = spread(chunks)
-    pattern = re.escape(_T)
-    pieces = F.split(F.col(body), pattern, -1)
-    trimmed = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
     keep = [c for c in chunks.columns if c != body]
-    with_pieces = chunks.select(*keep, trimmed.alias("_pieces"))
-    with_ends = with_pieces.withColumn("_ends", F.expr(_first_ends_sql("_pieces")))
-    spans = with_ends.select(
-        *keep, "_pieces",
-        F.posexplode(F.expr(_record_spans_sql("_pieces", "_ends"))).alias("record_no", "_span"),
-    )
-    raw = F.array_join(F.slice("_pieces", F.col("_span.s") + 1, F.col("_span.e") - F.col("_span.s") + 1), _T)
+    spans = with_records(chunks, body).select(*keep, "_pieces", F.posexplode("_records").alias("record_no", "_span"))
     out = spans.select(
         *keep,
         F.col("record_no").cast("int").alias("record_no"),
-        raw.alias("raw"),
+        raw_text(F.col("_span")).alias("raw"),
         F.col("_span.bad").alias("corrupt"),
     )
     return out.withColumn("rec", F.when(~F.col("corrupt"), F.expr("try_parse_json(raw)")))
 
 
+def erase_account(chunks: DataFrame, account: str) -> DataFrame:
+    """The chunks without the records that one account posted; chunks that hold nothing else disappear.
+
+    A corrupt record may be a cut-off post, so it goes if its text names the
+    account anywhere. All other text stays as it is. No row is shuffled.
+    """
+    raw = raw_text
+    author = lambda r: F.try_variant_get(F.try_parse_json(raw(r)), "$.user.screen_name", "string")
+    erased = lambda r: F.coalesce(F.when(r["bad"], raw(r).contains(account)).otherwise(author(r) == account), F.lit(False))
+    ended = lambda r: F.when((r["e"] < F.size("_pieces") - 1) | F.col("body").endswith(_T), F.lit(_T)).otherwise("")
+    marked = with_records(chunks).withColumn("_records", F.transform("_records", lambda r: F.struct(
+        erased(r).alias("erased"), F.concat(raw(r), ended(r)).alias("text"))))
+    kept = F.filter("_records", lambda r: ~r["erased"])
+    touched = F.coalesce(F.size(kept) < F.size("_records"), F.lit(False))
+    body = F.when(touched, F.array_join(F.transform(kept, lambda r: r["text"]), "")).otherwise(F.col("body"))
+    return marked.where(~touched | (F.size(kept) > 0)).select(*[body.alias(c) if c == "body" else c for c in chunks.columns])
+
+
 def field(path: str, sql_type: str, rec: str = "rec") -> Column:
     """A field of the parsed record, cast to sql_type; NULL when absent or null."""
     return F.expr(f"try_variant_get({rec}, {_sql_str(path)}, {_sql_str(sql_type)})")

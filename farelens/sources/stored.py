@@ -1,15 +1,17 @@
 """Stored tables of the study: Parquet folders under one store directory.
 
-Tables are appended with a run_id partition, so reruns never mix with
-earlier loads, and are read back by column name. Loads are timed and
-audited; the audit row of a run is written last, so readers can trust only
-audited runs. Delimited export uses its own quoting so every value,
-including a text equal to the NULL marker, survives a round trip.
+A load writes all tables of a run, each row tagged with its run_id, and its
+audit rows last, in one file. Readers only take rows of loads whose audit says
+that every table is whole, so they see all tables of a load or none, also
+while it runs or after it broke. Rows are read back by column name. Delimited
+export uses its own quoting so every value, including a text equal to the NULL
+marker, survives a round trip.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,22 +19,52 @@ from pyspark.sql import types as T
 
 from farelens.constants import NULL_MARKER
 from farelens.functions.timefmt import iso_timestamp, parse_utc
+from farelens.sources import keyed
 
 
 def table_path(store_dir: str, table: str) -> str:
     return f"{store_dir.rstrip('/')}/{table}"
 
 
-def append_table(df: DataFrame, store_dir: str, table: str, run_id: str) -> int:
-    """Append rows tagged with run_id; returns the number of rows written.
+AUDIT_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType(), False),
+    T.StructField("rows", T.LongType(), True),
+    T.StructField("status", T.StringType(), False),
+    T.StructField("seconds", T.DoubleType(), False),
+])
+#: Folders that hold text; left to itself, Spark takes the folder of run 007 for the number 7.
+FOLDERS = ("run_id", "load")
+
+
+def store_run(tables: dict[str, DataFrame], store_dir: str, run_id: str | None) -> list[tuple]:
+    """Append the tables of one run as a unit; returns one audit tuple (table_name, rows, status, seconds) each.
 
-    The count is observed on the write itself, so the rows are read once.
-    Any failure raises.
+    Without a run_id the rows bring their own. The rows are counted while they
+    are written. If a table fails, this is recorded and the error raised, and
+    no table of this load becomes visible. The load can then be run again.
     """
-    obs = Observation(f"rows_{table}")
-    tagged = df.withColumn("run_id", F.lit(run_id)).observe(obs, F.count(F.lit(1)).alias("rows"))
-    tagged.write.mode("append").partitionBy("run_id").parquet(table_path(store_dir, table))
-    return int(obs.get["rows"])
+    load, audits = uuid.uuid4().hex, []
+    try:
+        for name, rows in tables.items():
+            start, seen = time.monotonic(), Observation(f"rows_{name}")
+            tagged = rows if run_id is None else rows.withColumn("run_id", F.lit(run_id))
+            tagged = tagged.withColumn("load", F.lit(load)).observe(seen, F.count(F.lit(1)).alias("rows"))
+            tagged.write.mode("append").partitionBy(*FOLDERS).parquet(table_path(store_dir, name))
+            audits.append((name, int(seen.get["rows"]), "ok", time.monotonic() - start))
+    except Exception:
+        audits.append((name, None, "failed", time.monotonic() - start))
+        raise
+    finally:
+        if audits:
+            audit = next(iter(tables.values())).sparkSession.createDataFrame(audits, AUDIT_SCHEMA)
+            audit.withColumn("load", F.lit(load)).withColumn("run_id", F.lit(run_id).cast("string")).coalesce(1).write.mode(
+                "append").partitionBy("run_id").parquet(table_path(store_dir, "audit"))
+    return audits
+
+
+def append_table(df: DataFrame, store_dir: str, table: str, run_id: str) -> int:
+    """Append rows tagged with run_id to one table; returns their number. Any failure raises."""
+    return store_run({table: df}, store_dir, run_id)[0][1]
 
 
 #: Types that a column of another type takes without loss.
@@ -53,64 +85,49 @@ def append_named_columns(rows: DataFrame, store_dir: str, table: str) -> None:
         raise ValueError(f"{table} cannot take these columns: {', '.join(wrong or rows.columns)}")
     full = rows.select(*[(F.col(f"`{name}`") if name in given else F.lit(None)).cast(kind).alias(name)
                          for name, kind in held.items()])
-    full.write.mode("append").partitionBy("run_id").parquet(table_path(store_dir, table))
-
-
-def timed_append(df: DataFrame, store_dir: str, table: str, run_id: str) -> tuple:
-    """Append and return an audit tuple (table_name, rows, status, seconds).
-
-    A failed write gives status 'failed' and rows NULL; the caller decides
-    whether to raise after recording it.
-    """
-    start = time.monotonic()
-    try:
-        rows = append_table(df, store_dir, table, run_id)
-        return (table, rows, "ok", time.monotonic() - start)
-    except Exception:
-        return (table, None, "failed", time.monotonic() - start)
-
-
-AUDIT_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType(), False),
-    T.StructField("rows", T.LongType(), True),
-    T.StructField("status", T.StringType(), False),
-    T.StructField("seconds", T.DoubleType(), False),
-])
-
-
-def write_audit(spark: SparkSession, audits: list[tuple], store_dir: str, run_id: str) -> DataFrame:
-    """Store the audit rows of a run (after its loads) and return them.
-
-    Raises when any load failed, after the failure has been recorded.
-    """
-    audit = spark.createDataFrame(audits, AUDIT_SCHEMA)
-    audit.withColumn("run_id", F.lit(run_id)).coalesce(1).write.mode("append").partitionBy("run_id").parquet(
-        table_path(store_dir, "audit"))
-    failed = [a[0] for a in audits if a[2] != "ok"]
-    if failed:
-        raise RuntimeError(f"table loads failed: {', '.join(failed)}")
-    return audit
+    store_run({table: full}, store_dir, None)
 
 
 def read_audit(spark: SparkSession, store_dir: str, run_id: str | None = None) -> DataFrame:
     return scan_table(spark, store_dir, "audit", ["table_name", "rows", "status", "seconds"], run_id)
 
 
+def finished_loads(spark: SparkSession, store_dir: str) -> list[str]:
+    """The loads whose tables are all whole."""
+    audit = keyed.read_if_stored(spark, table_path(store_dir, "audit"))
+    if audit is None:
+        return []
+    whole = audit.groupBy("load").agg(F.bool_and(F.col("status") == "ok").alias("whole")).where("whole")
+    return [r["load"] for r in whole.collect()]
+
+
 def scan_table(spark: SparkSession, store_dir: str, table: str, columns: list[str] | None = None,
-               run_id: str | None = None) -> DataFrame:
+               run_id: str | None = None, loads: list[str] | None = None) -> DataFrame:
     """Read a stored table in parallel, optionally one run (pruned by folder).
 
-    The run id is read as text: left to itself, Spark takes the folder of run
-    007 for the number 7.
+    Only finished loads are read. To read several tables at the same state,
+    pass the same `loads` for each.
     """
     found = spark.read.parquet(table_path(store_dir, table)).schema
-    schema = T.StructType([T.StructField("run_id", T.StringType()) if f.name == "run_id" else f for f in found])
+    schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name in FOLDERS else f for f in found])
     df = spark.read.schema(schema).parquet(table_path(store_dir, table))
+    if "load" in df.columns and table != "audit":
+        df = df.where(F.col("load").isin(finished_loads(spark, store_dir) if loads is None else loads)).drop("load")
     if run_id is not None:
         df = df.where(F.col("run_id") == run_id)
     return df.select(*columns) if columns else df
 
 
+def rows_per_run(spark: SparkSession, store_dir: str, tables: tuple[str, ...]) -> DataFrame:
+    """run_id, table_name, rows: what a reader finds in the stored tables, all read at one state."""
+    loads = finished_loads(spark, store_dir)
+    found = spark.createDataFrame([], "run_id string, table_name string, rows long")
+    for name in tables if loads else ():
+        rows = scan_table(spark, store_dir, name, loads=loads).groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"))
+        found = found.unionByName(rows.withColumn("table_name", F.lit(name)))
+    return found
+
+
 def write_quarantine(corrupt: DataFrame, store_dir: str) -> None:
     """Append corrupt archive records, raw text and origin, to their own folder."""
     corrupt.write.mode("append").parquet(table_path(store_dir, "quarantine"))
@@ -121,7 +138,7 @@ def replace_views(spark: SparkSession, store_dir: str, tables=("centroids", "obs
     rows = []
     for name in tables:
         spark.catalog.dropTempView(name)
-        spark.read.parquet(table_path(store_dir, name)).createOrReplaceTempView(name)
+        scan_table(spark, store_dir, name).createOrReplaceTempView(name)
         rows.append((name, spark.sql(f"SELECT count(*) AS n FROM `{name}`").first()["n"]))
     schema = T.StructType([T.StructField("view_name", T.StringType(), False),
                            T.StructField("rows", T.LongType(), False)])
