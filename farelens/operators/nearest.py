@@ -9,6 +9,8 @@
   distance wide, so only places in the 3 x 3 neighbouring cells are compared.
   Posts are first collapsed to distinct points (a venue shared by many posts
   becomes one row), and the per-point result is joined back on the point.
+  Where places crowd, nearby ones are searched first, on a finer grid; cells
+  that hold a large share of all points are dealt to many tasks.
 """
 
 from __future__ import annotations
@@ -74,20 +76,27 @@ def _cell(lon: Column, cells: Column) -> Column:
 
 
 def nearest_road_within(points: DataFrame, places: DataFrame, max_km: float,
-                        radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+                        radius_km: float = EARTH_RADIUS_KM, busy_cells: int = 1000) -> DataFrame:
     """For each distinct (latitude, longitude) of ``points``, the nearest place
     within max_km: latitude, longitude, place_id, road, distance_km.
 
     Points with no place in reach are kept with NULLs. Ties go to the lower
     place_id. Places are replicated into the 3 x 3 neighbouring cells; each
     point lives in exactly one cell, so the per-point minimum reuses the
-    join's partitioning.
+    join's partitioning. A cell with over one in `busy_cells` of all points is
+    cut into parts of about that many, each with its own copy of the places.
     """
     h = _band_height_deg(max_km, radius_km)
     pts = points.select("latitude", "longitude").distinct()
     pband = F.floor(F.col("latitude") / F.lit(h)).cast("long")
     pts = pts.withColumn("band", pband).withColumn("cell", _cell(F.col("longitude"), _band_cells(F.col("band"), h, max_km, radius_km)))
 
+    cells = materialize(pts.groupBy("band", "cell").agg(F.count(F.lit(1)).alias("n")))
+    share = (cells.agg(F.sum("n")).first()[0] or 0) / busy_cells
+    busy = F.broadcast(cells.where(F.col("n") > max(share, 1)).select("band", "cell", F.ceil(F.col("n") / max(share, 1)).alias("parts")))
+    parts = F.coalesce("parts", F.lit(1))
+    pts = pts.join(busy, ["band", "cell"], "left").withColumn("part", F.pmod(F.xxhash64("latitude", "longitude"), parts)).drop("parts")
+
     own_band = F.floor(F.col("p_lat") / F.lit(h)).cast("long")
     # Places sharing one exact point can only ever win as the lowest id among
     # them, so each point keeps just that place before the replication.
@@ -100,16 +109,48 @@ def nearest_road_within(points: DataFrame, places: DataFrame, max_km: float,
     pl = pl.withColumn("cell", F.explode(F.array_distinct(F.array(
         F.pmod(mid - 1, cells), mid, F.pmod(mid + 1, cells)))))
 
-    joined = pts.join(pl, ["band", "cell"], "left")
+    pl = pl.join(busy, ["band", "cell"], "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop("parts")
+
+    joined = pts.join(pl, ["band", "cell", "part"], "left")
     d = haversine_km(F.col("latitude"), F.col("longitude"), F.col("p_lat"), F.col("p_lon"), radius_km)
     joined = joined.withColumn("_d", F.when(d <= F.lit(max_km), d))
     best = F.min_by(F.struct(F.col("place_id"), F.col("road"), F.col("_d").alias("distance_km")),
                     F.when(F.col("_d").isNotNull(), F.struct(F.col("_d"), F.col("place_id"))))
-    per_point = joined.groupBy("band", "cell", "latitude", "longitude").agg(best.alias("b"))
+    per_point = joined.groupBy("band", "cell", "part", "latitude", "longitude").agg(best.alias("b"))
     return per_point.select("latitude", "longitude", F.col("b.place_id").alias("place_id"),
                             F.col("b.road").alias("road"), F.col("b.distance_km").alias("distance_km"))
 
 
+def search_distances(places: DataFrame, max_km: float, radius_km: float = EARTH_RADIUS_KM, crowd: int = 1000) -> list[float]:
+    """Distances to search one after the other: as many steps as the cell with most places needs.
+
+    Each step is four times the one before and ends at max_km, so that the cells
+    of the first hold about `crowd` places at most.
+    """
+    h = _band_height_deg(max_km, radius_km)
+    band = F.floor(F.col("latitude") / F.lit(h)).cast("long")
+    cell = _cell(F.col("longitude"), _band_cells(band, h, max_km, radius_km))
+    most = places.groupBy(band, cell).count().agg(F.max("count")).first()[0] or 0
+    steps = math.ceil(math.log(most / crowd, 16)) if most > crowd else 0
+    return [max_km / 4 ** i for i in range(steps, -1, -1)]
+
+
+def nearest_road_by_steps(points: DataFrame, places: DataFrame, max_km: float, radius_km: float = EARTH_RADIUS_KM,
+                          crowd: int = 1000) -> DataFrame:
+    """The result of `nearest_road_within`, with fewer pairs compared where places crowd.
+
+    A place found within a short distance is the nearest of all, so only the
+    other points are searched again further out.
+    """
+    done = None
+    for km in search_distances(places, max_km, radius_km, crowd):
+        found = materialize(nearest_road_within(points, places, km, radius_km))
+        points = found.where("place_id is null")
+        near = found.where("place_id is not null")
+        done = near if done is None else done.unionByName(near)
+    return done.unionByName(points)
+
+
 def nearest_road_per_post(posts: DataFrame, places: DataFrame, max_km: float = 2.0,
                           radius_km: float = EARTH_RADIUS_KM, busy_points: int = 1000) -> DataFrame:
     """id, place_id, road, distance_km of the nearest named road within max_km.
@@ -123,7 +164,7 @@ def nearest_road_per_post(posts: DataFrame, places: DataFrame, max_km: float = 2
     counts = materialize(located.groupBy(*point).agg(F.count(F.lit(1)).alias("posts")))
     share = (counts.agg(F.sum("posts")).first()[0] or 0) / busy_points
     busy = counts.where(F.col("posts") > share).select(*point)
-    per_point = materialize(nearest_road_within(counts, places.where(F.col("road").isNotNull()), max_km, radius_km))
+    per_point = nearest_road_by_steps(counts, places.where(F.col("road").isNotNull()), max_km, radius_km)
     at_busy = located.join(F.broadcast(per_point.join(F.broadcast(busy), point)), point)
     elsewhere = located.join(F.broadcast(busy), point, "left_anti").join(per_point, point, "left")
     return at_busy.unionByName(elsewhere).select("id", "place_id", "road", "distance_km")

@@ -124,7 +124,7 @@ def rows_per_run(spark: SparkSession, store_dir: str, tables: tuple[str, ...]) -
     found = spark.createDataFrame([], "run_id string, table_name string, rows long")
     for name in tables if loads else ():
         rows = scan_table(spark, store_dir, name, loads=loads).groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"))
-        found = found.unionByName(rows.withColumn("table_name", F.lit(name)))
+        found = found.unionByName(rows.select("run_id", F.lit(name).alias("table_name"), "rows"))
     return found
 
 

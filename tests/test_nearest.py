@@ -72,6 +72,34 @@ def test_grid_lookup_on_built_points(spark):
     assert got[(-45.0, 5.0)]["place_id"] is None
 
 
+def test_crowded_centre_equals_comparing_all(spark):
+    """Half of the made-up points and places lie in one cell; it is searched in steps and by several tasks."""
+    import random
+
+    rng = random.Random(7)
+    near = lambda: (37.77 + rng.random() * 0.01, -122.42 + rng.random() * 0.01)
+    far = lambda: (37 + rng.random(), -123 + rng.random())
+    places = spark.createDataFrame([(i, f"road {i}", *(near() if i % 2 else far())) for i in range(400)],
+                                   "place_id bigint, road string, latitude double, longitude double")
+    points = spark.createDataFrame([near() if i % 2 else far() for i in range(300)], "latitude double, longitude double")
+    assert nearest.search_distances(places, 2.0, crowd=5) == [0.125, 0.5, 2.0]
+    assert nearest.search_distances(places, 2.0) == [2.0]
+    rows = places.collect()
+    for crowd in (5, 1000):
+        got = nearest.nearest_road_by_steps(points, places, 2.0, crowd=crowd).collect()
+        assert len(got) == 300
+        for r in got:
+            d, ids = _best(r["latitude"], r["longitude"], rows, 2.0)
+            assert r["place_id"] is None if d is None else r["place_id"] in ids and r["distance_km"] == pytest.approx(d, abs=1e-9)
+
+
+def test_centroid_map_keeps_a_place_without_a_road(spark):
+    fit = kmeans.KMeansFit(((1e6, 1e6), (5e6, 5e6)), (1, 1), 1)
+    places = spark.createDataFrame([(1, None, 1.0, 1.001), (2, "far road", 1.0, 1.1), (3, "near road", 5.0, 5.001)],
+                                   "place_id bigint, road string, latitude double, longitude double")
+    assert sorted(tuple(r) for r in nearest.centroid_map(spark, fit, places).collect()) == [(0, 1.0, 1.0, None), (1, 5.0, 5.0, "near road")]
+
+
 def test_label_nearest_place(spark, small):
     fit = kmeans.fit_lloyd(observations(read_table(spark, small, "archive_records")))
     places = read_table(spark, small, "gazetteer").collect()

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from farelens.plans import jobs
 from farelens.plans import transform as TR
+from farelens.sources import stored
 
 
 def test_export_round_trip(spark, small):
@@ -38,3 +41,28 @@ def test_duplicate_and_late_deliveries(spark, small):
     assert dups.where("copies < 2").count() == 0
     late = jobs.archive_late_records(spark, small)
     assert late.where("folder_hour <= record_hour OR lag_hours < 1").count() == 0
+
+
+def test_readers_see_all_tables_of_a_run_or_none(spark, tmp_path):
+    store, rows = str(tmp_path), lambda n: spark.range(n).toDF("v")
+    seen = lambda: sorted(tuple(r) for r in stored.rows_per_run(spark, store, ("a", "b")).collect())
+    assert seen() == []
+    stored.store_run({"a": rows(2), "b": rows(5)}, store, "1")
+    with pytest.raises(PySparkException, match="made to fail"):
+        stored.store_run({"a": rows(3), "b": rows(1).select(F.raise_error(F.lit("made to fail")).cast("long").alias("v"))}, store, "2")
+    assert seen() == [("1", "a", 2), ("1", "b", 5)]
+    assert stored.scan_table(spark, store, "a", run_id="2").count() == 0
+    assert [r["status"] for r in stored.read_audit(spark, store, "2").orderBy("table_name").collect()] == ["ok", "failed"]
+    stored.store_run({"a": rows(4), "b": rows(6)}, store, "2")
+    assert stored.scan_table(spark, store, "a").groupBy("run_id").count().orderBy("run_id").collect() == [("1", 2), ("2", 4)]
+    assert stored.store_run({}, store, "3") == []
+
+
+def test_views_can_be_replaced(spark, tmp_path):
+    for n in (2, 3):
+        stored.store_run({"centroids": spark.range(n), "observations": spark.range(10 * n)}, str(tmp_path), f"run{n}")
+        total = 2 if n == 2 else 5
+        for _ in range(2):
+            views = {r["view_name"]: r["rows"] for r in stored.replace_views(spark, str(tmp_path)).collect()}
+            assert views == {"centroids": total, "observations": 10 * total}
+    assert spark.table("observations").columns == ["id", "run_id"]

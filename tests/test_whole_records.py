@@ -16,7 +16,7 @@ def test_text_after_an_object_spoils_only_its_own_record(spark):
     chunks = spark.createDataFrame(list(enumerate(bodies)), "n int, body string")
     rows = archive.split_records(chunks).withColumn("id", archive.field("$.id", "bigint")).orderBy("n", "record_no").collect()
     assert [(r["n"], r["corrupt"], r["id"]) for r in rows] == [
-        (0, True, None), (0, False, 2), (1, True, None), (1, False, 4), (2, True, None), (3, True, None), (4, True, None), (5, False, 10)]
+        (0, True, None), (0, False, 2), (1, True, None), (1, False, 4), (2, True, None), (3, True, None), (4, False, 9), (5, False, 10)]
 
 
 def test_quote_bodies_must_be_whole(spark):
