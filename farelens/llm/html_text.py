@@ -52,8 +52,9 @@ class Lines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.stack: list[tuple[str, int, int, bool]] = []  # tag, region, skipped, in an article
-        # Skipped is 0 for no, -1 for yes, or the number of an element whose text has to decide; `doubts` has what is around that.
-        self.doubts = [0]
+        # Skipped is 0 for no, -1 for yes, or the number of an element whose text has to decide;
+        # `doubts` has what is around that, and the attribute that is in doubt.
+        self.doubts: list[tuple[int, str]] = [(0, "")]
         self.region, self.parents, self.articles = 0, {0: None}, set()
         self.lines: list[list] = []
         self.links = 0
@@ -63,27 +64,31 @@ class Lines(HTMLParser):
         self.line = None
         self.tags = 0
 
-    def around(self, tag: str, attrs: list, in_article: bool) -> bool | None:
-        """Whether an element is around the article; None if its id may as well be made from a title."""
+    def around(self, tag: str, attrs: list, in_article: bool) -> bool | str:
+        """Whether an element is around the article; the name of the attribute if that is in doubt.
+
+        An id may be made from a title, and a class may say what an element is
+        not, such as no-sidebar.
+        """
         if tag in SKIPPED or tag == "header" and not in_article:
             return True
         if tag in ("html", "body") or tag in ARTICLE:
             return False
-        doubtful = False
+        doubtful: bool | str = False
         for name, value in attrs:
             if name == "hidden" or name == "aria-hidden" and value == "true":
                 return True
             if name == "style" and re.search(r"display\s*:\s*none", value or ""):
                 return True
-            if name in ("class", "id", "role"):
-                words = {w.lower() for w in NAME_PARTS.findall(value or "")}
+            for label in (value or "").split() if name in ("class", "id", "role") else ():
+                words = {w.lower() for w in NAME_PARTS.findall(label)}
                 named = words & AROUND or "header" in words and not in_article
                 if not named or name == "id" and tag in HEADINGS:
                     continue
-                if name != "id" or words <= AROUND | PARTS | {"header"} and not (in_article and words <= TITLES):
+                if words <= AROUND | PARTS | {"header"} and not (name == "id" and in_article and words <= TITLES):
                     return True
-                doubtful = True
-        return None if doubtful else False
+                doubtful = name
+        return doubtful
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.tags += 1
@@ -93,7 +98,7 @@ class Lines(HTMLParser):
         if tag in INLINE:
             if tag == "br" and self.line:
                 self.line[0].append(" ")
-            elif tag not in VOID and self.around(tag, attrs, in_article):
+            elif tag not in VOID and self.around(tag, attrs, in_article) is True:
                 self.stack.append((tag, region, -1, in_article))
             return
         self.fresh()
@@ -103,9 +108,9 @@ class Lines(HTMLParser):
             self.stack.pop()
         _, region, skipped, in_article = self.stack[-1] if self.stack else ("", 0, 0, False)
         if skipped >= 0 and (around := self.around(tag, attrs, in_article)) is not False:
-            if around is None:
-                self.doubts.append(skipped)
-            skipped = -1 if around else len(self.doubts) - 1
+            if around is not True:
+                self.doubts.append((skipped, around))
+            skipped = -1 if around is True else len(self.doubts) - 1
         if tag not in LEAVES and tag not in HEADINGS:
             self.region += 1
             self.parents[self.region] = region
@@ -167,21 +172,29 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     parser = Lines()
     parser.feed(html or "")
     parser.close()
-    # An element with a doubtful id is kept if its text is not mostly links and what is around it is kept.
-    beside_links = [0] * len(parser.doubts)
-    for pieces, _, links, _, skipped, _ in parser.lines:
-        if skipped > 0:
-            beside_links[skipped] += sum(map(len, pieces)) - 2 * links
-    kept = [True]
-    for doubt in range(1, len(parser.doubts)):
-        kept.append(kept[parser.doubts[doubt]] and beside_links[doubt] >= 0)
-    lines = [(text, tags, links, heading, region) for pieces, tags, links, region, skipped, heading in parser.lines
-             if skipped >= 0 and kept[skipped] and (text := " ".join("".join(pieces).split()))]
+    lines = [(text, tags, links, heading, region, skipped) for pieces, tags, links, region, skipped, heading in parser.lines
+             if skipped >= 0 and (text := " ".join("".join(pieces).split()))]
     if not lines:
         return ""
     size = np.array([max(0, len(text) - links) for text, _, links, *_ in lines], dtype=float)
     ratio = size / np.array([1 + tags for _, tags, *_ in lines])
-    weight = np.where(high_cluster(smooth(ratio, sigma)), size, 0)
+    dense = high_cluster(smooth(ratio, sigma))
+
+    # A doubtful element is kept if its text is not mostly links and what is around it is kept; by its class, if it also has dense text.
+    beside_links, has_dense = np.zeros(len(parser.doubts)), np.zeros(len(parser.doubts), dtype=bool)
+    for (text, _, links, *_, skipped), high in zip(lines, dense):
+        beside_links[skipped] += len(text) - 2 * links
+        has_dense[skipped] |= high
+    for doubt in range(len(parser.doubts) - 1, 0, -1):
+        has_dense[parser.doubts[doubt][0]] |= has_dense[doubt]
+    kept = [True]
+    for doubt, (outer, name) in list(enumerate(parser.doubts))[1:]:
+        kept.append(kept[outer] and bool(beside_links[doubt] >= 0 and (name != "class" or has_dense[doubt])))
+    chosen = np.array([kept[skipped] for *_, skipped in lines])
+    lines = [line[:-1] for line, stays in zip(lines, chosen) if stays]
+    if not lines:
+        return ""
+    weight = np.where(dense, size, 0)[chosen]
 
     # Regions are numbered in page order, so every region comes after the one around it.
     parents = parser.parents
@@ -210,6 +223,7 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
             inside.add(region)
     return "\n".join(text for text, *_, region in lines if region in inside)
 
+
 def main_text_of(html: Column) -> Column:
     """The main text of a column of pages."""
 

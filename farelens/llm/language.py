@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from farelens.sources.tables import read_table
 
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Characters such as ½ and ² that patterns take for parts of a word. There are none from 0x20000 on.
+NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+NOT_LETTERS = re.compile(rf"[\W\d_{NUMBERS}]+")
 UNKNOWN = "und"
 
 
@@ -116,7 +118,8 @@ def language_of(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
     """struct(lang, score) of a text: the nearest prototype and its cosine, at least 0.
 
     A text that is NULL or has no letter is `und` with score 0. Of equal
-    cosines the language first in code point order wins.
+    cosines the language first in code point order wins. Without prototypes the
+    language of all other texts is NULL.
     """
     names = list(prototypes)
     table = np.array([prototypes[n] for n in names], dtype=np.float32)
@@ -129,7 +132,7 @@ def language_of(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
             for body in bodies:
                 grams, counts = grams_of(body)
                 if not len(grams) or not names:
-                    found.append((UNKNOWN, 0.0))
+                    found.append((None if len(grams) else UNKNOWN, 0.0))
                 else:
                     vector = space.add_up(grams, counts)
                     cosines = table @ vector / max(float(np.linalg.norm(vector)), 1e-9)

@@ -5,7 +5,8 @@ met by repeating all its blocks and drawing some of them once more. A
 splitting tree then deals the drawn blocks to output shards: at each node a
 multivariate hypergeometric draw decides how many blocks of each source go
 left, which is what dealing one shuffled deck would give. Every shard reads
-its own blocks and shuffles only them.
+its own blocks and shuffles only them. A corpus with more shards than the blocks
+can fill evenly has each dealt shard cut into parts by document.
 """
 
 from __future__ import annotations
@@ -81,8 +82,10 @@ def draw_blocks(docs: DataFrame, key: str, source: str, size: str,
     """Decide which blocks the mix takes: (source totals, taken blocks).
 
     Source totals: `source`, `source_size`, `target`. Taken blocks: one row per
-    block and copy, with `source`, `block` and `mix_shard`. The driver holds one
-    row per source and one number per source and shard, nothing per document.
+    block and copy, with `source`, `block`, the `dealt` shard and the `parts` that
+    every shard is cut into. The driver holds one row per source and one number
+    per source and dealt shard, of which there are at most `blocks` / 8; nothing
+    per document.
     """
     spark = docs.sparkSession
     sized = materialize(docs.groupBy(F.col(source).cast("string").alias("source"), block_of(key, blocks, seed).alias("block"))
@@ -119,7 +122,9 @@ def draw_blocks(docs: DataFrame, key: str, source: str, size: str,
                         .groupBy("source").applyInPandas(take, "source string, block int, rank long"))
     quotas = {r["source"]: r["n"] for r in drawn.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
     names = sorted(quotas, key=lambda s: (s is None, s))
-    shards = max(1, round(sum(sizes.values()) / words_per_shard))
+    wanted = max(1, round(sum(sizes.values()) / words_per_shard))
+    parts = -(-wanted // max(1, blocks // 8))
+    shards = -(-wanted // parts)
     ends = dict(zip(names, split_quotas(np.array([quotas[s] for s in names], dtype=np.int64), shards, seed)
                     .cumsum(axis=0).T)) if names else {}
 
@@ -127,9 +132,14 @@ def draw_blocks(docs: DataFrame, key: str, source: str, size: str,
         for rows in batches:
             shard = [int(np.searchsorted(ends[None if pd.isna(s) else s], r, side="right"))
                      for s, r in zip(rows["source"], rows["rank"])]
-            yield rows[["source", "block"]].assign(mix_shard=shard)
+            yield rows[["source", "block"]].assign(dealt=shard)
 
-    return totals, drawn.mapInPandas(deal, "source string, block int, mix_shard int")
+    return totals, drawn.mapInPandas(deal, "source string, block int, dealt int").withColumn("parts", F.lit(parts))
+
+
+def shard_of(key: str, dealt: Column, parts: Column, seed: int) -> Column:
+    """The output shard of a document whose block was dealt there."""
+    return dealt * parts + F.pmod(F.xxhash64(F.col(key), F.lit(seed + 1)), parts).cast("int")
 
 
 def block_of(key: str, blocks: int, seed: int) -> Column:
@@ -148,24 +158,27 @@ def mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str
     sized = docs.select(key, source, word_count(text).alias("__size"))
     _, drawn = draw_blocks(sized, key, source, "__size", blocks=blocks, seed=seed, **options)
     drawn = drawn.select(F.col("source").alias("__source"), F.col("block").alias("__block"),
-                         F.col("mix_shard").alias("__shard"))
+                         F.col("dealt").alias("__dealt"), F.col("parts").alias("__parts"))
     dealt = docs.withColumn("__key_block", block_of(key, blocks, seed))
     taken = dealt.join(drawn, (dealt[source].cast("string").eqNullSafe(drawn["__source"]))
                        & (dealt["__key_block"] == drawn["__block"]))
+    taken = taken.withColumn("__shard", shard_of(key, F.col("__dealt"), F.col("__parts"), seed))
     return (taken.repartition("__shard")
             .sortWithinPartitions("__shard", F.xxhash64(F.col(key), "__shard", F.lit(seed)))
-            .drop("__key_block", "__source", "__block", "__shard"))
+            .drop("__key_block", "__source", "__block", "__dealt", "__parts", "__shard"))
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the mix takes of every document, beside its source's size and target."""
+    """How many words the mix takes of every document, beside its source's size and target, and the shards its copies are in."""
     blocks, seed = 1024, 7
     docs = materialize(read_table(spark, folder, "documents")
                        .select("doc_id", "source", word_count("text").alias("size")))
     totals, drawn = draw_blocks(docs, "doc_id", "source", "size", blocks=blocks, seed=seed)
-    copies = drawn.groupBy("source", "block").agg(F.count(F.lit(1)).alias("copies"))
+    # A block has at most three copies.
+    copies = drawn.groupBy("source", "block").agg(F.array_sort(F.collect_list("dealt")).alias("dealt"), F.first("parts").alias("parts"))
+    shards = F.transform("dealt", lambda dealt: shard_of("doc_id", dealt, F.col("parts"), seed))
     d, t, c = docs.withColumn("block", block_of("doc_id", blocks, seed)).alias("d"), totals.alias("t"), copies.alias("c")
     return (d.join(F.broadcast(t), F.col("d.source").eqNullSafe(F.col("t.source")))
             .join(c, F.col("d.source").eqNullSafe(F.col("c.source")) & (F.col("d.block") == F.col("c.block")), "left")
-            .select("doc_id", "size", "source_size", "target",
-                    (F.col("size") * F.coalesce("copies", F.lit(0))).alias("taken")))
+            .withColumn("shards", F.coalesce(shards, F.array().cast("array<int>")))
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards"))

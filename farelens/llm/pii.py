@@ -78,12 +78,17 @@ def addresses(text: str) -> Iterator[tuple[int, int]]:
 
 
 def split_runs(text: str, start: int, end: int, fits) -> Iterator[tuple[int, int]]:
-    """Stretches of whole groups inside a run of numbers that `fits` accepts, leftmost and longest first."""
-    groups = [(start + m.start(), start + m.end()) for m in re.finditer(r"[^ ]+", text[start:end])]
+    """Stretches of whole groups inside a run of numbers that `fits` accepts, leftmost and longest first.
+
+    `fits` accepts no more than 19 digits, so longer stretches are not tried.
+    """
+    groups = [(start + m.start(), start + m.end()) for m in re.finditer(r"[^ 0-9]*[0-9][^ ]*", text[start:end])]
     i = 0
     while i < len(groups):
-        # No number has more than nine groups.
-        ends = [j for j in range(min(len(groups), i + 9), i, -1) if fits(text[groups[i][0]:groups[j - 1][1]])]
+        last, digits = i, 0
+        while last < len(groups) and (digits := digits + digit_count(text[slice(*groups[last])])) <= 19:
+            last += 1
+        ends = [j for j in range(last, i, -1) if fits(text[groups[i][0]:groups[j - 1][1]])]
         if ends:
             yield groups[i][0], groups[ends[0] - 1][1]
         i = ends[0] if ends else i + 1

@@ -35,6 +35,22 @@ def test_ids_made_from_titles():
     assert main_text(f"<article>{sections}{around}</article>") == want
 
 
+def test_classes_that_say_what_an_element_is_not():
+    for name in ("content no-sidebar", "post category-social", "entry has-related-posts"):
+        assert main_text(f"<body><div class='site-footer'>Imprint</div><div class='{name}'><p>{LONG}</p><p>{LONG}</p></div></body>") == f"{LONG}\n{LONG}"
+        assert main_text(f"<article class='{name}'><div class='{name}'><p>{LONG}</p></div><div class='sidebar-box'>{LONG}</div></article>") == LONG
+
+
+def test_text_density_chooses_among_articles(monkeypatch):
+    """Short teasers are articles too; without the clusters their text would count like that of the long one."""
+    teasers = "<article><h3><a href=1>More</a></h3><p>A few words <b>of</b> <i>a</i> <b>teaser</b>.</p></article>" * 12
+    page = f"<body><div><article><h1>Head</h1>{f'<p>{LONG}</p>' * 8}</article></div><div>{teasers}</div></body>"
+    want = "\n".join(["Head", *[LONG] * 8])
+    assert main_text(page) == want
+    monkeypatch.setattr("farelens.llm.html_text.high_cluster", lambda values: values >= 0)
+    assert main_text(page) != want
+
+
 def test_pages_without_text():
     for page in (None, "", "<", "<script>x", "<nav>menu</nav>", "<p></p>", "<!-- x -->"):
         assert main_text(page) == "" or page == "<"

@@ -46,3 +46,8 @@ def test_pipeline_on_odd_rows(spark, odd):
     placed = corpus_pipeline.run(spark, odd).cache()
     assert placed.columns == docs.columns + ["shard", "slot"] and 0 < placed.count() <= 3 * docs.count()
     assert placed.where(~F.coalesce(F.col("text"), F.lit("")).rlike(r"\p{L}")).count() == 0
+
+
+def test_documents_stay_if_no_language_can_be_learned(spark, small):
+    docs = spark.createDataFrame([(1, "plain words", None), (2, "more words", None), (3, "½ ² ①", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.identify_language(spark, docs, small).collect()) == [1, 2]

@@ -36,6 +36,8 @@ def test_numbers_that_ran_together_and_context_words():
     # Numbers are made up for the test.
     both = "call +1 (555) 010-2345 4111111111111111 now"
     assert [(k, both[a:b]) for k, a, b, _, _ in pii.find_spans(both)] == [("card", "4111111111111111"), ("phone", "+1 (555) 010-2345")]
+    apart = "+1 5 5 5 0 1 0 2 3 4 5 4111111111111111"
+    assert [(k, apart[a:b]) for k, a, b, _, _ in pii.find_spans(apart)] == [("card", "4111111111111111"), ("phone", "+1 5 5 5 0 1 0 2 3 4 5")]
     assert pii.find_spans("part 078-05-1120 of the set") == []
     assert [s[0] for s in pii.find_spans("her SSN is 078-05-1120")] == ["id_number"]
 
@@ -49,7 +51,8 @@ def test_account_numbers_before_upper_case_words():
 
 
 def test_long_runs_take_linear_time():
-    for text in ("a" * 300_000, "1" * 300_000, "1." * 100_000, "+" * 100_000, "A1" * 100_000):
+    for text in ("a" * 300_000, "1" * 300_000, "1." * 100_000, "+" * 100_000, "A1" * 100_000,
+                 "+1" + " -" * 100_000 + " 1", "+1" + " 2" * 100_000):
         pii.find_spans(text)
 
 
