@@ -16,17 +16,21 @@ from farelens.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language: missing texts and texts without a letter."""
-    return language.label_languages(docs).where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    """Drop documents that are in no language: missing texts and texts without a letter.
+
+    All others stay, also if no document has a label to learn from. Rows that
+    repeat are judged alike.
+    """
+    return language.label_languages(docs).where(~F.col("lang_pred").eqNullSafe(language.UNKNOWN)).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, that with the smallest id; NULL is an empty text."""
     return simhash.keep_one_of_each(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat ten words of a benchmark item."""
+    """Drop documents that repeat ten words of a benchmark item; without items all stay."""
     found = decontaminate.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return found.where(F.size("contamination.spans") == 0).select(*docs.columns)
 
