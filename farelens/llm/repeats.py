@@ -14,6 +14,7 @@ together, and the first of them stays.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -62,20 +63,15 @@ def anchors_of_stretch(body: bytes, size: int, at: int) -> tuple[np.ndarray, np.
 
 
 def find_anchors(texts: DataFrame, size: int) -> DataFrame:
-    """(anchor, print, start, runs) of every different text that a task reads."""
+    """(anchor, print, start, runs) of every text."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
         for rows in batches:
-            found, prints = [], []
-            for mark, body in zip(rows["print"].to_pylist(), rows["body"].to_pylist()):
-                if mark not in seen:
-                    seen.add(mark)
-                    found.append(anchors(body.encode(), size))
-                    prints.append(np.full(len(found[-1][0]), mark, dtype=np.int64))
+            found = [anchors(body.encode(), size) for body in rows["body"].to_pylist()]
             if found:
                 anchor, start, runs = (np.concatenate(column) for column in zip(*found))
-                yield pa.record_batch({"anchor": anchor, "print": np.concatenate(prints), "start": start, "runs": runs})
+                prints = np.repeat(rows["print"].to_numpy(), [len(a) for a, _, _ in found])
+                yield pa.record_batch({"anchor": anchor, "print": prints, "start": start, "runs": runs})
 
     return texts.select("print", "body").mapInArrow(find, "anchor long, print long, start long, runs long")
 
@@ -93,7 +89,7 @@ def shared_places(texts: DataFrame, size: int, busy_anchors: int = 1000, salts:
     parts = F.when(F.col("anchor").isin(busy), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))) if busy else F.array(F.lit(0))
     found = find_anchors(texts, size).withColumn("part", part.cast("int")).join(
         shared.select("anchor", F.explode(parts).alias("part")), ["anchor", "part"])
-    return found.groupBy("print").agg(F.collect_set(F.struct("start", "runs", "anchor")).alias("places"))
+    return found.groupBy("print").agg(F.collect_list(F.struct("start", "runs", "anchor")).alias("places"))
 
 
 def cut_pieces(texts: DataFrame, size: int) -> DataFrame:
@@ -115,13 +111,14 @@ def cut_pieces(texts: DataFrame, size: int) -> DataFrame:
     return found.groupBy("anchor", "piece").agg(F.min(F.struct(F.col("key").isNull().alias("no_key"), "key", "print", "start")).alias("first"))
 
 
-def cut_runs(pieces: DataFrame, size: int) -> DataFrame:
-    """Pieces of one run each, with its own hash as anchor."""
+def first_of_runs(pieces: DataFrame, size: int) -> DataFrame:
+    """Where every different run of the pieces occurs first; runs are told apart by 128 bits of hashes."""
     starts = F.sequence(F.lit(0), F.length("piece") - size)
     runs = pieces.select("piece", "first", F.explode(starts).alias("at")).select(
-        F.substring("piece", F.col("at") + 1, F.lit(size)).alias("piece"),
+        F.substring("piece", F.col("at") + 1, F.lit(size)).alias("run"),
         F.struct("first.no_key", "first.key", "first.print", (F.col("first.start") + F.col("at")).alias("start")).alias("first"))
-    return runs.groupBy("piece").agg(F.min("first").alias("first")).select(F.xxhash64("piece").alias("anchor"), "piece", "first")
+    hashed = runs.select(F.xxhash64("run").alias("anchor"), F.xxhash64(F.lit(1), "run").alias("other"), "first")
+    return hashed.groupBy("anchor", "other").agg(F.min("first").alias("first")).select("first.print", "first.start", (F.col("first.start") + 1).alias("stop"))
 
 
 def suffix_array(body: bytes, depth: int) -> np.ndarray:
@@ -245,8 +242,10 @@ def first_occurrences(pieces: DataFrame, size: int, shard_bytes: int) -> DataFra
     total = pieces.agg(F.sum(F.length("piece"))).first()[0] or 0
     shards = -(-total // shard_bytes) * 2 + 1
     crowded = materialize(pieces.groupBy("anchor").agg(F.sum(F.length("piece")).alias("n")).where(F.col("n") > shard_bytes).select("anchor"))
+    single_runs = None
     if not crowded.isEmpty():
-        pieces = pieces.join(crowded, "anchor", "left_anti").unionByName(cut_runs(pieces.join(crowded, "anchor", "left_semi"), size))
+        single_runs = first_of_runs(pieces.join(crowded, "anchor", "left_semi"), size)
+        pieces = pieces.join(crowded, "anchor", "left_anti")
 
     def settle(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("no_key", "ascending"), ("key", "ascending"), ("print", "ascending"), ("start", "ascending")])
@@ -266,9 +265,25 @@ def first_occurrences(pieces: DataFrame, size: int, shard_bytes: int) -> DataFra
 
     found = pieces.select("anchor", "piece", "first.*", F.pmod("anchor", F.lit(shards)).alias("shard")).groupBy("shard").applyInArrow(
         settle, "print long, start long, stop long")
+    found = found if single_runs is None else found.unionByName(single_runs)
     return found.groupBy("print").agg(F.collect_list(F.struct("start", "stop")).alias("firsts"))
 
 
+def store_different(texts: DataFrame, path: str) -> DataFrame:
+    """(print, key, body) of every different text and its smallest key, stored in buckets of prints.
+
+    Joins on the print read the buckets as they are, so the texts are shuffled
+    once. Copies are combined before that.
+    """
+    spark, name = texts.sparkSession, f"texts_{uuid.uuid4().hex}"
+    different = texts.groupBy("print").agg(F.min("key").alias("key"), F.any_value("body").alias("body"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    different.write.bucketBy(buckets, "print").sortBy("print").option("path", path).saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name; the files stay for the readers
+    return stored
+
+
 def repeated_spans(size: int) -> Callable[..., Column]:
     """A function that gives the spans to remove from a text.
 
@@ -279,6 +294,9 @@ def repeated_spans(size: int) -> Callable[..., Column]:
     def spans(lengths, starts, runs, first_starts, first_stops):
         out = []
         for length, start, run, first, stop in zip(lengths, starts, runs, first_starts, first_stops):
+            if start is None:
+                out.append([])
+                continue
             edge = np.zeros(length + 1, dtype=np.int64)
             np.add.at(edge, start, 1)
             np.add.at(edge, start + run, -1)
@@ -320,32 +338,29 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     """
     spark = docs.sparkSession
     work = new_work_dir(spark, "repeats")
-    texts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("body"))
-    texts = texts.withColumn("print", F.xxhash64("body"))
-    none = F.array().cast("array<struct<start: long, stop: long>>")
+    docs = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("body"))
+    docs = docs.withColumns({"print": F.xxhash64("body"), "n_bytes": F.octet_length("body").cast("long")})
+    texts = store_different(docs.where(F.col("n_bytes") >= size), f"{work}/texts")
 
-    places = shared_places(texts.where(F.octet_length("body") >= size), size)
-    places.write.parquet(f"{work}/places")
+    shared_places(texts, size).write.parquet(f"{work}/places")
     places = spark.read.parquet(f"{work}/places")
-    firsts = texts.groupBy("print").agg(F.min("key").alias("first")).join(places.select("print", F.lit(True).alias("shares")), "print", "left")
-    firsts = materialize(firsts.withColumnRenamed("print", "of"))
-    same = (F.col("print") == F.col("of")) & F.col("key").eqNullSafe(F.col("first"))
-    sharing = texts.join(firsts.where("shares").join(places, F.col("of") == F.col("print")).select("of", "first", "places"), same)
-    sharing.select("key", "print", "body", "places").write.parquet(f"{work}/sharing")
-    sharing = spark.read.parquet(f"{work}/sharing")
-
-    cut_pieces(sharing, size).write.parquet(f"{work}/pieces")
-    found = first_occurrences(spark.read.parquet(f"{work}/pieces"), size, shard_bytes)
-    cleaned = sharing.join(found, "print", "left").withColumn("n_bytes", F.octet_length("body").cast("long"))
-    cleaned = cleaned.withColumn("spans", repeated_spans(size)("n_bytes", "places.start", "places.runs", "firsts.start", "firsts.stop"))
-    cleaned = cleaned.select("key", "n_bytes", "spans", report(kept_bytes(F.col("body"), F.col("spans"))).alias("kept"))
-
-    others = texts.select("key", "print", F.octet_length("body").cast("long").alias("n_bytes"), report(F.encode("body", "UTF-8")).alias("kept"))
-    others = others.join(firsts, same, "left").where("shares is null")
-    gone = F.col("of").isNull() & (F.col("n_bytes") >= size)
-    others = others.select("key", "n_bytes", F.when(gone, F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("stop")))).otherwise(none).alias("spans"),
-                           F.when(gone, report(F.unhex(F.lit("")))).otherwise(F.col("kept")).alias("kept"))
-    return cleaned.unionByName(others).withColumnRenamed("key", key)
+    cut_pieces(texts.join(places, "print"), size).write.parquet(f"{work}/pieces")
+    firsts = first_occurrences(spark.read.parquet(f"{work}/pieces"), size, shard_bytes)
+
+    none = F.array().cast("array<struct<start: long, stop: long>>")
+    cleaned = texts.join(places.join(firsts, "print", "left"), "print", "left")
+    spans = repeated_spans(size)(F.octet_length("body"), "places.start", "places.runs", "firsts.start", "firsts.stop")
+    cleaned = cleaned.withColumn("spans", spans)
+    cleaned = cleaned.select(F.col("print").alias("of"), F.col("key").alias("first"), "spans", report(kept_bytes(F.col("body"), F.col("spans"))).alias("kept"))
+
+    short = F.col("n_bytes") < size
+    every = docs.select("key", "print", "n_bytes", F.when(short, report(F.encode("body", "UTF-8"))).alias("short"))
+    every = every.join(cleaned, (F.col("print") == F.col("of")) & F.col("key").eqNullSafe(F.col("first")), "left")
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("stop")))
+    later = F.col("of").isNull()
+    return every.select(
+        F.col("key").alias(key), "n_bytes", F.when(short, none).when(later, whole).otherwise(F.col("spans")).alias("spans"),
+        F.when(short, F.col("short")).when(later, report(F.unhex(F.lit("")))).otherwise(F.col("kept")).alias("kept"))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
