@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from farelens.sources.tables import read_table
 
-#: Characters such as ½ and ² that patterns take for parts of a word. There are none from 0x20000 on.
-NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-NOT_LETTERS = re.compile(rf"[\W\d_{NUMBERS}]+")
+NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Numbers such as ½ and ² that the pattern takes for parts of a word. There are none from 0x20000 on.
+NUMBERS = frozenset(c for c in map(chr, range(128, 0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
 UNKNOWN = "und"
 
 
@@ -70,7 +70,10 @@ class GramSpace:
 
 def grams_of(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """A text's three-letter grams and how often each occurs; words are parted by one blank."""
-    letters = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    text = (text or "").lower()
+    for number in () if text.isascii() else NUMBERS.intersection(text):
+        text = text.replace(number, " ")
+    letters = NOT_LETTERS.sub(" ", text).strip()
     codes = np.frombuffer((f" {letters} " if letters else "").encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
     return np.unique(codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:], return_counts=True)
 
