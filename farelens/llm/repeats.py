@@ -6,10 +6,11 @@ with a smaller key or before it in the same one.
 Suffix arrays are built in shards that fit a task, so equal runs must meet in
 one shard. Every run of `size` bytes has an anchor: the `GRAM` bytes in it with
 the lowest hash. Equal runs have equal anchors, and neighbouring runs mostly
-share one, so a text splits into pieces of runs with the same anchor. Only
-pieces whose anchor occurs elsewhere are cut out and sent to the shard of that
-anchor. There the suffix array, made by induced sorting, brings equal runs
-together, and the first of them stays.
+share one, so a text splits into pieces of runs with the same anchor. Equal
+pieces are found by their hashes. Only where different pieces have the same
+anchor are they cut out, each once, and sent to the shard of that anchor. There
+the suffix array, made by induced sorting, brings equal runs together, and the
+first of them stays.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,49 +77,96 @@ def find_anchors(texts: DataFrame, size: int) -> DataFrame:
     return texts.select("print", "body").mapInArrow(find, "anchor long, print long, start long, runs long")
 
 
-def shared_places(texts: DataFrame, size: int, busy_anchors: int = 1000, salts: int = 256) -> DataFrame:
+def busy_anchors(texts: DataFrame, size: int, share: int = 1000, one_in: int = 64) -> list[int]:
+    """Anchors that hold over one in `share` of all rows, judged by a part of the texts; `share` of them at most.
+
+    They only decide how rows are dealt to tasks.
+    """
+    part = texts.where(F.pmod("print", F.lit(one_in)) == 0)
+    counts = materialize(find_anchors(part, size).groupBy("anchor").agg(F.count(F.lit(1)).alias("n")))
+    rows = counts.agg(F.sum("n")).first()[0] or 0
+    return [r["anchor"] for r in counts.where(F.col("n") > max(rows / share, 100)).select("anchor").collect()]
+
+
+def shared_places(texts: DataFrame, size: int) -> DataFrame:
     """(print, places): the runs of each text whose anchor occurs more than once, as structs of anchor, start and runs.
 
-    An anchor that holds over one in `busy_anchors` of all rows is joined in `salts` parts.
+    Rows are sorted by anchor, so each needs only a look at its neighbours.
     """
-    counts = find_anchors(texts, size).groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
-    shared = materialize(counts.where(F.col("n") > 1))
-    share = (shared.agg(F.sum("n")).first()[0] or 0) / busy_anchors
-    busy = [r["anchor"] for r in shared.where(F.col("n") > max(share, 1000)).select("anchor").collect()]
-    part = F.when(F.col("anchor").isin(busy), F.pmod("print", F.lit(salts))).otherwise(0) if busy else F.lit(0).cast("long")
-    parts = F.when(F.col("anchor").isin(busy), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))) if busy else F.array(F.lit(0))
-    found = find_anchors(texts, size).withColumn("part", part.cast("int")).join(
-        shared.select("anchor", F.explode(parts).alias("part")), ["anchor", "part"])
-    return found.groupBy("print").agg(F.collect_list(F.struct("start", "runs", "anchor")).alias("places"))
+    busy = busy_anchors(texts, size)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, known = None, False
+        for rows in batches:
+            if not len(rows):
+                continue
+            rows = rows if last is None else pa.concat_batches([last, rows])
+            anchor = rows["anchor"].to_numpy()
+            same = anchor[1:] == anchor[:-1]
+            shared = np.append(known, same) | np.append(same, False) | np.isin(anchor, busy)
+            yield rows.slice(0, len(rows) - 1).filter(pa.array(shared[:-1]))
+            last, known = rows.slice(len(rows) - 1), shared[-1]
+        if known:
+            yield last
+
+    # Rows of busy anchors are spread, and all of them are shared.
+    spot = F.when(F.col("anchor").isin(busy), F.xxhash64("print", "start")).otherwise(F.col("anchor")) if busy else F.col("anchor")
+    found = find_anchors(texts, size).repartition(spot).sortWithinPartitions("anchor")
+    shared = found.mapInArrow(keep, found.schema)
+    return shared.groupBy("print").agg(F.collect_list(F.struct("start", "runs", "anchor")).alias("places"))
+
+
+def cut(rows: pa.RecordBatch, size: int) -> tuple[pa.Array, np.ndarray, list[bytes]]:
+    """The places of a batch's texts, the row of each, and the pieces of text there."""
+    places = rows["places"].flatten()
+    owner = np.repeat(np.arange(len(rows)), rows["places"].value_lengths().to_numpy())
+    start = places.field("start").to_numpy()
+    stop = start + places.field("runs").to_numpy() + size - 1
+    bodies = [body.encode() for body in rows["body"].to_pylist()]
+    return places, owner, [bodies[i][a:b] for i, a, b in zip(owner.tolist(), start.tolist(), stop.tolist())]
+
+
+def different_pieces(texts: DataFrame, size: int) -> DataFrame:
+    """(anchor, first): where each different piece occurs first. Pieces are told apart by their anchor and 128 bits of hashes."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            places, owner, pieces = cut(rows, size)
+            halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, pieces)), dtype="<i8").reshape(-1, 2)
+            owner = pa.array(owner)
+            yield pa.record_batch({"anchor": places.field("anchor"), "one": np.ascontiguousarray(halves[:, 0]), "other": np.ascontiguousarray(halves[:, 1]),
+                                   "key": rows["key"].take(owner), "print": rows["print"].take(owner), "start": places.field("start"),
+                                   "runs": places.field("runs")})
+
+    kind = texts.schema["key"].dataType.simpleString()
+    found = texts.select("key", "print", "body", "places").mapInArrow(
+        digest, f"anchor long, one long, other long, key {kind}, print long, start long, runs long")
+    first = F.min(F.struct(F.col("key").isNull().alias("no_key"), "key", "print", "start", "runs"))
+    return found.groupBy("anchor", "one", "other").agg(first.alias("first")).select("anchor", "first.print", "first.start", "first.runs")
 
 
 def cut_pieces(texts: DataFrame, size: int) -> DataFrame:
-    """(anchor, piece, first): the different pieces and where each occurs first."""
+    """(anchor, piece, no_key, key, print, start) of every place."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            places = rows["places"].flatten()
-            owner = np.repeat(np.arange(len(rows)), rows["places"].value_lengths().to_numpy())
-            start = places.field("start").to_numpy()
-            stop = start + places.field("runs").to_numpy() + size - 1
-            bodies = [body.encode() for body in rows["body"].to_pylist()]
-            pieces = [bodies[i][a:b] for i, a, b in zip(owner.tolist(), start.tolist(), stop.tolist())]
-            yield pa.record_batch({"anchor": places.field("anchor"), "piece": pa.array(pieces, pa.binary()), "key": rows["key"].take(pa.array(owner)),
-                                   "print": rows["print"].take(pa.array(owner)), "start": start})
+            places, owner, pieces = cut(rows, size)
+            owner = pa.array(owner)
+            yield pa.record_batch({"anchor": places.field("anchor"), "piece": pa.array(pieces, pa.binary()), "key": rows["key"].take(owner),
+                                   "print": rows["print"].take(owner), "start": places.field("start")})
 
     kind = texts.schema["key"].dataType.simpleString()
-    found = texts.select("key", "print", "body", "places").mapInArrow(cut, f"anchor long, piece binary, key {kind}, print long, start long")
-    return found.groupBy("anchor", "piece").agg(F.min(F.struct(F.col("key").isNull().alias("no_key"), "key", "print", "start")).alias("first"))
+    found = texts.select("key", "print", "body", "places").mapInArrow(read, f"anchor long, piece binary, key {kind}, print long, start long")
+    return found.withColumn("no_key", F.col("key").isNull())
 
 
 def first_of_runs(pieces: DataFrame, size: int) -> DataFrame:
     """Where every different run of the pieces occurs first; runs are told apart by 128 bits of hashes."""
     starts = F.sequence(F.lit(0), F.length("piece") - size)
-    runs = pieces.select("piece", "first", F.explode(starts).alias("at")).select(
-        F.substring("piece", F.col("at") + 1, F.lit(size)).alias("run"),
-        F.struct("first.no_key", "first.key", "first.print", (F.col("first.start") + F.col("at")).alias("start")).alias("first"))
-    hashed = runs.select(F.xxhash64("run").alias("anchor"), F.xxhash64(F.lit(1), "run").alias("other"), "first")
-    return hashed.groupBy("anchor", "other").agg(F.min("first").alias("first")).select("first.print", "first.start", (F.col("first.start") + 1).alias("stop"))
+    runs = pieces.withColumn("at", F.explode(starts)).withColumn("run", F.substring("piece", F.col("at") + 1, F.lit(size)))
+    hashed = runs.select(F.xxhash64("run").alias("one"), F.xxhash64(F.lit(1), "run").alias("other"),
+                         F.struct("no_key", "key", "print", (F.col("start") + F.col("at")).alias("start")).alias("first"))
+    return hashed.groupBy("one", "other").agg(F.min("first").alias("first")).select("first.print", "first.start", (F.col("first.start") + 1).alias("stop"))
 
 
 def suffix_array(body: bytes, depth: int) -> np.ndarray:
@@ -237,48 +285,45 @@ def first_runs(pieces: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray,
     return piece, starts - begins[piece], stops - begins[piece]
 
 
-def first_occurrences(pieces: DataFrame, size: int, shard_bytes: int) -> DataFrame:
-    """(print, firsts): the starts of runs that occur nowhere earlier, as structs of start and stop."""
-    total = pieces.agg(F.sum(F.length("piece"))).first()[0] or 0
-    shards = -(-total // shard_bytes) * 2 + 1
-    crowded = materialize(pieces.groupBy("anchor").agg(F.sum(F.length("piece")).alias("n")).where(F.col("n") > shard_bytes).select("anchor"))
-    single_runs = None
-    if not crowded.isEmpty():
-        single_runs = first_of_runs(pieces.join(crowded, "anchor", "left_semi"), size)
-        pieces = pieces.join(crowded, "anchor", "left_anti")
+def rate_pieces(pieces: DataFrame, size: int, shard_bytes: int) -> tuple[DataFrame, int, bool]:
+    """(print, pieces) with a `rivals` mark for each piece, the bytes of those marked 1, and whether any is marked 2.
+
+    0: no other piece has its anchor, so all its runs are first ones. 1: others
+    have. 2: the pieces with its anchor exceed `shard_bytes`.
+    """
+    counts = pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("runs") + size - 1).alias("bytes")).where("n > 1")
+    counts = materialize(counts.select("anchor", "bytes", F.when(F.col("bytes") > shard_bytes, 2).otherwise(1).alias("rivals")))
+    total = counts.agg(F.sum(F.when(F.col("rivals") == 1, F.col("bytes"))).alias("bytes"), F.max("rivals").alias("most")).first()
+    rated = pieces.join(counts.drop("bytes").hint("merge"), "anchor", "left").withColumn("rivals", F.coalesce("rivals", F.lit(0)))
+    return (rated.groupBy("print").agg(F.collect_list(F.struct("start", "runs", "anchor", "rivals")).alias("pieces")),
+            total["bytes"] or 0, total["most"] == 2)
+
+
+def first_occurrences(texts: DataFrame, total: int, crowded: bool, size: int, shard_bytes: int) -> DataFrame:
+    """(print, firsts): the starts of runs that occur nowhere earlier, as structs of start and stop.
+
+    `texts` has the rated pieces; those without rivals are left out.
+    """
+    shards = total // shard_bytes * 2 + 1
+    marked = lambda mark: cut_pieces(texts.withColumn("places", F.filter("pieces", lambda p: p["rivals"] == mark)).where(F.size("places") > 0), size)
 
     def settle(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("no_key", "ascending"), ("key", "ascending"), ("print", "ascending"), ("start", "ascending")])
-        _, anchor, count = np.unique(rows["anchor"].to_numpy(), return_inverse=True, return_counts=True)
-        # Runs with the same anchor differ within a piece, so only anchors with several pieces need comparing.
-        alone = count[anchor] == 1
-        single, several = rows.filter(pa.array(alone)), rows.filter(pa.array(~alone))
-        start = single["start"].to_numpy()
-        stop = start + pc.binary_length(single["piece"]).to_numpy() - size + 1
-        prints = single["print"].to_numpy()
-        if len(several):
-            piece, first, last = first_runs(several["piece"].to_pylist(), size)
-            base = several["start"].to_numpy()[piece]
-            start, stop = np.concatenate([start, base + first]), np.concatenate([stop, base + last])
-            prints = np.concatenate([prints, several["print"].to_numpy()[piece]])
-        return pa.table({"print": prints, "start": start, "stop": stop})
-
-    found = pieces.select("anchor", "piece", "first.*", F.pmod("anchor", F.lit(shards)).alias("shard")).groupBy("shard").applyInArrow(
+        piece, first, last = first_runs(rows["piece"].to_pylist(), size)
+        base = rows["start"].to_numpy()[piece]
+        return pa.table({"print": rows["print"].to_numpy()[piece], "start": base + first, "stop": base + last})
+
+    found = marked(1).withColumn("shard", F.pmod("anchor", F.lit(shards))).drop("anchor").groupBy("shard").applyInArrow(
         settle, "print long, start long, stop long")
-    found = found if single_runs is None else found.unionByName(single_runs)
+    found = found.unionByName(first_of_runs(marked(2), size)) if crowded else found
     return found.groupBy("print").agg(F.collect_list(F.struct("start", "stop")).alias("firsts"))
 
 
-def store_different(texts: DataFrame, path: str) -> DataFrame:
-    """(print, key, body) of every different text and its smallest key, stored in buckets of prints.
-
-    Joins on the print read the buckets as they are, so the texts are shuffled
-    once. Copies are combined before that.
-    """
-    spark, name = texts.sparkSession, f"texts_{uuid.uuid4().hex}"
-    different = texts.groupBy("print").agg(F.min("key").alias("key"), F.any_value("body").alias("body"))
+def store_by_print(rows: DataFrame, path: str) -> DataFrame:
+    """Rows with one print each, stored in buckets of prints; joins on the print read these as they are."""
+    spark, name = rows.sparkSession, f"by_print_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    different.write.bucketBy(buckets, "print").sortBy("print").option("path", path).saveAsTable(name)
+    rows.write.bucketBy(buckets, "print").sortBy("print").option("path", path).option("compression", "zstd").saveAsTable(name)
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # only the name; the files stay for the readers
     return stored
@@ -300,9 +345,8 @@ def repeated_spans(size: int) -> Callable[..., Column]:
             edge = np.zeros(length + 1, dtype=np.int64)
             np.add.at(edge, start, 1)
             np.add.at(edge, start + run, -1)
-            if first is not None:
-                np.add.at(edge, first, -1)
-                np.add.at(edge, stop, 1)
+            np.add.at(edge, first, -1)
+            np.add.at(edge, stop, 1)
             at = np.flatnonzero(edge.cumsum() > 0)
             # Runs that overlap or touch are removed as one span.
             new = np.flatnonzero(np.diff(at, prepend=-size - 1) > size)
@@ -340,15 +384,19 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     work = new_work_dir(spark, "repeats")
     docs = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("body"))
     docs = docs.withColumns({"print": F.xxhash64("body"), "n_bytes": F.octet_length("body").cast("long")})
-    texts = store_different(docs.where(F.col("n_bytes") >= size), f"{work}/texts")
+    different = docs.where(F.col("n_bytes") >= size).groupBy("print").agg(F.min("key").alias("key"), F.any_value("body").alias("body"))
+    texts = store_by_print(different, f"{work}/texts")
 
-    shared_places(texts, size).write.parquet(f"{work}/places")
-    places = spark.read.parquet(f"{work}/places")
-    cut_pieces(texts.join(places, "print"), size).write.parquet(f"{work}/pieces")
-    firsts = first_occurrences(spark.read.parquet(f"{work}/pieces"), size, shard_bytes)
+    places = store_by_print(shared_places(texts, size), f"{work}/places")
+    different_pieces(texts.join(places, "print"), size).write.option("compression", "zstd").parquet(f"{work}/pieces")
+    rated, total, crowded = rate_pieces(spark.read.parquet(f"{work}/pieces"), size, shard_bytes)
+    pieces = store_by_print(rated, f"{work}/rated")
+    firsts = first_occurrences(texts.join(pieces, "print"), total, crowded, size, shard_bytes)
 
     none = F.array().cast("array<struct<start: long, stop: long>>")
-    cleaned = texts.join(places.join(firsts, "print", "left"), "print", "left")
+    alone = F.transform(F.filter("pieces", lambda p: p["rivals"] == 0), lambda p: F.struct(p["start"].alias("start"), (p["start"] + p["runs"]).alias("stop")))
+    cleaned = texts.join(places, "print", "left").join(pieces, "print", "left").join(firsts, "print", "left")
+    cleaned = cleaned.withColumn("firsts", F.concat(F.coalesce(alone, none), F.coalesce("firsts", none)))
     spans = repeated_spans(size)(F.octet_length("body"), "places.start", "places.runs", "firsts.start", "firsts.stop")
     cleaned = cleaned.withColumn("spans", spans)
     cleaned = cleaned.select(F.col("print").alias("of"), F.col("key").alias("first"), "spans", report(kept_bytes(F.col("body"), F.col("spans"))).alias("kept"))
