@@ -15,13 +15,13 @@ from farelens.constants import K_CLUSTERS, PRODUCTS, SEARCH_RADIUS_KM
 from farelens.functions.text import ascii_replace as _ascii
 from farelens.functions.text import strip_newlines as _strip
 from farelens.functions.timefmt import hour_start, iso_timestamp as _iso, parse_utc
-from farelens.operators import kmeans, nearest, posts as P, quotes as Q, records as R, reports, words
+from farelens.operators import forecast, kmeans, nearest, posts as P, quotes as Q, records as R, reports, words
 from farelens.operators.observations import observations
 from farelens.plans import history as HIST
 from farelens.plans import ingest as ING
 from farelens.plans import refresh as REF
 from farelens.plans import transform as TR
-from farelens.session import new_work_dir
+from farelens.session import materialize, new_work_dir
 from farelens.sources import all_fields
 from farelens.sources import archive as A
 from farelens.sources import stored
@@ -698,6 +698,15 @@ def build_fare_history(spark: SparkSession, folder: str) -> DataFrame:
     return HIST.read_history(spark, target)
 
 
+def forecast_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """What each product should cost at every new post's point and time, learned from the archive, beside its quoted fare."""
+    sums = materialize(forecast.fare_sums(observations(_t(spark, folder, "archive_records")), PRODUCTS))
+    products = F.explode(F.array(*map(F.lit, PRODUCTS))).alias("product")
+    posts = ING.ingest_table(_enriched(spark, folder)).select("id", "ts", "latitude", "longitude", "fares", products)
+    posts = posts.withColumn("quoted_high", F.try_element_at("fares", F.col("product"))["high"]).drop("fares")
+    return forecast.forecast(posts, sums).select("id", "product", "forecast_high", "quoted_high")
+
+
 def append_named_columns(spark: SparkSession, folder: str) -> DataFrame:
     """New posts with their fares appended to the stored observations, before they have an area."""
     store, _, _ = _transformed(spark, folder)
