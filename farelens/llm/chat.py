@@ -48,8 +48,8 @@ def count_pieces(text: str) -> int:
 class Windows:
     """Builds one conversation's windows turn by turn; it holds one window at a time."""
 
-    def __init__(self, budget: int, history: int, count):
-        self.budget, self.history, self.count = budget, history, count
+    def __init__(self, budget: int, history: int, longest_system: int, count):
+        self.budget, self.history, self.longest_system, self.count = budget, history, longest_system, count
         self.system, self.past, self.new, self.number = None, deque(), [], 0
         self.used = 0
 
@@ -78,7 +78,7 @@ class Windows:
             at += len(text[-1])
         window = {"window": self.number, "repeated": len(repeated), "turns": len(self.new), "formatted": "".join(text),
                   "loss": masks}
-        if self.number == 0 and self.new[0][0] == "system":
+        if self.number == 0 and self.new[0][0] == "system" and self.new[0][2] <= self.longest_system:
             self.system = self.new.pop(0)
         # The latest turns that fit into the history's share are repeated.
         kept, size = deque(), 0
@@ -101,12 +101,15 @@ ARROW_WINDOW = [pa.field("window", pa.int64()), pa.field("repeated", pa.int64())
 
 
 def format_conversations(turns: DataFrame, key: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text",
-                         budget: int = 2048, history: int = 512, tokenizer_json: str | None = None) -> DataFrame:
+                         budget: int = 2048, history: int = 512, longest_system: int = 1024,
+                         tokenizer_json: str | None = None) -> DataFrame:
     """One row per window: key, `window`, `repeated`, `turns`, `formatted` and `loss`.
 
     `repeated` leading turns of a window were in earlier ones; `loss` lists the
     stretches of `formatted` that are targets. A turn that alone exceeds the
-    budget has a window of its own and stays whole. NULL roles and texts are
+    budget has a window of its own and stays whole. Every window begins with the
+    system turn, unless that has more than `longest_system` tokens; then only the
+    first does. NULL roles and texts are
     empty; a NULL key is a conversation; equal turn numbers are ordered by role
     and text. Tokens are counted by `count_pieces`, or by the tokenizer whose
     JSON definition is given.
@@ -137,7 +140,7 @@ def format_conversations(turns: DataFrame, key: str = "conv_id", turn: str = "tu
                 if maker is None or name != now:
                     if maker:
                         out.append({key: now} | maker.close())
-                    now, maker = name, Windows(budget, history, count)
+                    now, maker = name, Windows(budget, history, longest_system, count)
                 if closed := maker.add(who, said):
                     out.append({key: now} | closed)
                     held += len(closed["formatted"])

@@ -39,3 +39,13 @@ def test_every_turn_is_new_once_and_every_answer_a_target_once(spark):
     assert len(first) > 3 and all(w["formatted"].startswith("<|im_start|>system\nBe brief.") for w in first)
     assert all(w["repeated"] > 1 for w in first[1:])
     assert all(sum(chat.count_pieces(t) + 4 for _, t in chat.TURN.findall(w["formatted"])) <= 120 for w in first)
+
+
+def test_a_long_system_turn_is_not_repeated(spark):
+    turns = [("system", "rule " * 1500), *[(("user", "assistant")[i % 2], f"turn {i} " + "word " * 20) for i in range(400)]]
+    rows = spark.createDataFrame([(1, i, r, t) for i, (r, t) in enumerate(turns)], "conv_id long, turn long, role string, text string")
+    found = sorted(chat.format_conversations(rows).collect(), key=lambda w: w["window"])
+    assert [w["window"] for w in found if "<|im_start|>system" in w["formatted"]] == [0] and len(found) > 3
+    assert sum(len(w["formatted"]) for w in found) < 2 * sum(len(r) + len(t) + 30 for r, t in turns)
+    kept = chat.format_conversations(rows, longest_system=2000).collect()
+    assert all("<|im_start|>system" in w["formatted"] for w in kept)
