@@ -12,6 +12,7 @@ import json
 from pyspark.sql import functions as F
 
 from farelens.constants import PRODUCTS, RECORD_TERMINATOR as T
+from farelens.operators.observations import observations
 from farelens.sources import archive as A
 
 WHEN = dt.datetime(2024, 3, 16, 22, 5, tzinfo=dt.timezone.utc)
@@ -63,6 +64,14 @@ def test_projection_keeps_pairs_and_drop_incomplete(spark):
     assert kept == [1, 3, 5]
 
 
+def test_each_record_is_parsed_once_whatever_is_read_of_it(spark):
+    chunks = _chunks(spark, [_rec(1) + T])
+    for rows in (observations(chunks), A.scan_archive(chunks), A.erase_account(chunks, "a")):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        # One pass finds where the records end, one reads them.
+        assert plan.count("parseJson(") == 2
+
+
 def test_period_scan_reads_only_its_folders(spark, small):
     from farelens.plans import jobs
 
