@@ -29,6 +29,8 @@ from farelens.sources.framed_json import utc_date_hour
 from farelens.sources.framed_json import RECORD_TERMINATOR
 
 
+#: Rows of one landed file: streams that follow take a number of files at a time.
+ROWS_PER_FILE = 100_000
 #: Of several copies of a post the first in this order counts.
 COPY_ORDER = ["fetched_at", "page_id", "position"]
 
@@ -51,9 +53,14 @@ def run_available(query: StreamingQuery) -> None:
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
                           partition_by: tuple[str, ...] = (), **options) -> None:
     """Write one micro-batch under batch=<id>, replacing only that batch's
-    partitions if the batch is replayed."""
+    partitions if the batch is replayed.
+
+    Rows are first ranged by the folders they go to, so that a folder gets few
+    files and a large one is still written by several tasks. A rebalance hint
+    would do nothing here: stateful streams run without adaptive execution.
+    """
     if partition_by:
-        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
+        df = df.repartitionByRange(*partition_by, F.xxhash64(*df.columns))
     w = (df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "batch"))
     for k, v in options.items():
@@ -151,7 +158,8 @@ def start_enrich_archive(spark: SparkSession, pages: DataFrame, responses: DataF
             dt, hour = utc_date_hour("ts")
             write_batch_partition(ING.archive_records(enriched).select(F.col("record").alias("value"), dt, hour),
                                   f"{out}/archive", batch_id, "text", ("dt", "hour"), lineSep=RECORD_TERMINATOR)
-            write_batch_partition(ING.ingest_table(enriched, COPY_ORDER), f"{out}/rows", batch_id)
+            rows = ING.ingest_table(enriched, COPY_ORDER)
+            write_batch_partition(rows.repartition(rows.count() // ROWS_PER_FILE + 1), f"{out}/rows", batch_id)
         finally:
             enriched.unpersist()
 

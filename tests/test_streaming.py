@@ -124,3 +124,16 @@ def test_known_posts_add_no_rows(spark, small, tmp_path):
         stream_jobs.enrich_archive_run(spark, f"{tmp_path}/landing/*", small, str(tmp_path))
         counts.append(spark.read.parquet(f"{tmp_path}/out/rows").count())
     assert counts[0] == counts[1] > 0
+
+
+def test_batch_folders_get_few_files(spark, tmp_path):
+    """Stateful streams run without adaptive execution; their folders must not get a file from every task."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = spark.range(0, 800, 1, 16).selectExpr("string(id) AS value", "id % 20 AS hour")
+        S.write_batch_partition(rows, f"{tmp_path}/out", 0, "text", ("hour",))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(list(tmp_path.glob("out/*/*/part-*"))) <= 20 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spark.read.text(f"{tmp_path}/out").count() == 800
