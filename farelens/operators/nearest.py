@@ -111,17 +111,20 @@ def nearest_road_within(points: DataFrame, places: DataFrame, max_km: float,
 
     pl = pl.join(busy, ["band", "cell"], "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop("parts")
 
-    joined = pts.join(pl, ["band", "cell", "part"], "left")
+    # Least distances alone are summed up by hash as the pairs are made. Keeping the place beside them would sort
+    # all pairs, on disk. Only the places at the least distance are then looked up, with room for rounding.
+    in_cell, point = ["band", "cell", "part"], ["band", "cell", "part", "latitude", "longitude"]
     d = haversine_km(F.col("latitude"), F.col("longitude"), F.col("p_lat"), F.col("p_lon"), radius_km)
-    joined = joined.withColumn("_d", F.when(d <= F.lit(max_km), d))
-    best = F.min_by(F.struct(F.col("place_id"), F.col("road"), F.col("_d").alias("distance_km")),
-                    F.when(F.col("_d").isNotNull(), F.struct(F.col("_d"), F.col("place_id"))))
-    per_point = joined.groupBy("band", "cell", "part", "latitude", "longitude").agg(best.alias("b"))
+    least = pts.join(pl, in_cell, "left").groupBy(*point).agg(F.min(F.when(d <= F.lit(max_km), d)).alias("_least"))
+    near = least.alias("a").join(pl.alias("b"), [F.col(f"a.{c}") == F.col(f"b.{c}") for c in in_cell] + [
+        d <= F.col("_least") * (1 + 1e-9) + 1e-9, d <= F.lit(max_km)], "left")
+    best = F.min_by(F.struct("place_id", "road", d.alias("distance_km")), F.when(F.col("place_id").isNotNull(), F.struct(d, "place_id")))
+    per_point = near.groupBy(*[F.col(f"a.{c}") for c in point]).agg(best.alias("b"))
     return per_point.select("latitude", "longitude", F.col("b.place_id").alias("place_id"),
                             F.col("b.road").alias("road"), F.col("b.distance_km").alias("distance_km"))
 
 
-def search_distances(places: DataFrame, max_km: float, radius_km: float = EARTH_RADIUS_KM, crowd: int = 1000) -> list[float]:
+def search_distances(places: DataFrame, max_km: float, radius_km: float = EARTH_RADIUS_KM, crowd: int = 250) -> list[float]:
     """Distances to search one after the other: as many steps as the cell with most places needs.
 
     Each step is four times the one before and ends at max_km, so that the cells
@@ -136,7 +139,7 @@ def search_distances(places: DataFrame, max_km: float, radius_km: float = EARTH_
 
 
 def nearest_road_by_steps(points: DataFrame, places: DataFrame, max_km: float, radius_km: float = EARTH_RADIUS_KM,
-                          crowd: int = 1000) -> DataFrame:
+                          crowd: int = 250) -> DataFrame:
     """The result of `nearest_road_within`, with fewer pairs compared where places crowd.
 
     A place found within a short distance is the nearest of all, so only the

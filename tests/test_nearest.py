@@ -109,3 +109,11 @@ def test_label_nearest_place(spark, small):
         d, ids = _best(lat, lon, places)
         assert got[i]["place_id"] == min(ids)
         assert got[i]["distance_km"] == pytest.approx(d, abs=1e-9)
+
+
+def test_pairs_are_summed_up_by_hash(spark):
+    """A sort of all pairs of points and places would fill the disk."""
+    places = spark.createDataFrame([(1, "road", 37.0, -122.0)], "place_id bigint, road string, latitude double, longitude double")
+    plan = nearest.nearest_road_within(places, places, 2.0)._jdf.queryExecution().executedPlan().toString()
+    pairs = [line for line in plan.splitlines() if "Aggregate(keys=[band" in line and "min(CASE WHEN" in line]
+    assert pairs and all("HashAggregate" in line for line in pairs)
