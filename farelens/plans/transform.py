@@ -60,7 +60,7 @@ def transform_archive(spark: SparkSession, chunks: DataFrame, store_dir: str, ru
     """
     parsed = archive.split_records(chunks).select(
         "path", "byte_offset", "record_no", "corrupt", F.when(F.col("corrupt"), F.col("raw")).alias("raw"),
-        *archive.observation_fields())
+        archive.observation_row())
     parsed = materialize(parsed.where(F.col("corrupt") | archive.complete_mask()))
     stored.write_quarantine(parsed.where("corrupt").select("path", "byte_offset", "record_no", "raw"), store_dir)
     ca = cluster_observations(cleaned_for_export(typed(parsed.where("not corrupt"))), k, moves)

@@ -72,6 +72,18 @@ def test_each_record_is_parsed_once_whatever_is_read_of_it(spark):
         assert plan.count("parseJson(") == 2
 
 
+def test_each_field_is_read_once_whatever_filters_need_it(spark):
+    plan = observations(_chunks(spark, [_rec(1) + T]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("variant_get(") == len(A.observation_fields())
+
+
+def test_parsing_uses_all_cores_however_the_chunks_are_stored(spark, tmp_path):
+    _chunks(spark, [_rec(n) + T for n in range(200)]).coalesce(1).write.parquet(f"{tmp_path}/chunks")
+    rows = A.split_records(spark.read.parquet(f"{tmp_path}/chunks"))
+    tasks = rows.groupBy(F.spark_partition_id()).count().count()
+    assert tasks >= spark.sparkContext.defaultParallelism
+
+
 def test_period_scan_reads_only_its_folders(spark, small):
     from farelens.plans import jobs
 
