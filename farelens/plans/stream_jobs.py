@@ -1,7 +1,7 @@
 """Streaming jobs over the input folder: each starts a checkpointed stream
 with an availableNow trigger, waits for it, and returns its sink's content.
 
-The input tables are read as file streams (a bounded number of landed files per
+The input tables are read as file streams (landed files up to a bounded size per
 micro-batch), so the same code runs unchanged against a landing folder that keeps growing.
 """
 

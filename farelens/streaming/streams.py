@@ -1,7 +1,7 @@
 """Structured Streaming forms of the ingest and labelling jobs.
 
 Sources are file streams over landing folders of Parquet files, read in
-bounded micro-batches (``maxFilesPerTrigger``) with a checkpoint, so a
+bounded micro-batches (``maxBytesPerTrigger``) with a checkpoint, so a
 stopped query resumes where it left off. Sinks are either Spark's
 exactly-once file sink, or ``foreachBatch`` writers that put each batch in
 its own ``batch=<id>`` partition with dynamic overwrite: a batch replayed
@@ -24,23 +24,26 @@ from farelens.functions.timefmt import hour_start, parse_utc
 from farelens.operators import kmeans, posts as P, quotes as Q
 from farelens.operators.observations import observations
 from farelens.plans import ingest as ING
+from farelens.session import materialize, new_work_dir
 from farelens.sources import keyed
 from farelens.sources.framed_json import utc_date_hour
 from farelens.sources.framed_json import RECORD_TERMINATOR
 
 
-#: Rows of one landed file: streams that follow take a number of files at a time.
+#: Rows of one landed file: a stream that follows takes whole files.
 ROWS_PER_FILE = 100_000
+#: Size of the files that a micro-batch takes. Each batch has a fixed cost, so many small files make one batch.
+BYTES_PER_BATCH = 256 << 20
 #: Of several copies of a post the first in this order counts.
 COPY_ORDER = ["fetched_at", "page_id", "position"]
 
 
-def read_stream(spark: SparkSession, landing: str, schema: T.StructType, max_files: int = 16) -> DataFrame:
-    """A Parquet file stream over a landing folder, at most max_files files a batch.
+def read_stream(spark: SparkSession, landing: str, schema: T.StructType, max_bytes: int | None = None) -> DataFrame:
+    """A Parquet file stream over a landing folder, at most max_bytes of files a batch, or one larger file.
 
     The writer that lands the files bounds their rows (``maxRecordsPerFile``).
     """
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(landing)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes or BYTES_PER_BATCH).parquet(landing)
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -51,15 +54,15 @@ def run_available(query: StreamingQuery) -> None:
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
-                          partition_by: tuple[str, ...] = (), **options) -> None:
+                          partition_by: tuple[str, ...] = (), ranged: bool = False, **options) -> None:
     """Write one micro-batch under batch=<id>, replacing only that batch's
     partitions if the batch is replayed.
 
-    Rows are first ranged by the folders they go to, so that a folder gets few
+    Rows are first ranged by the folders they go to, unless they are already, so that a folder gets few
     files and a large one is still written by several tasks. A rebalance hint
     would do nothing here: stateful streams run without adaptive execution.
     """
-    if partition_by:
+    if partition_by and not ranged:
         df = df.repartitionByRange(*partition_by, F.xxhash64(*df.columns))
     w = (df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "batch"))
@@ -143,25 +146,32 @@ def start_enrich_archive(spark: SparkSession, pages: DataFrame, responses: DataF
 
     Keyed state knows the copy of each post that is archived, so a batch
     handles its own posts only. They are joined to the folded quotes (a static
-    table, folded once) and appended as framed JSON records under dt/hour/batch
-    folders and as Parquet rows. A late page may bring an earlier copy of an
+    table, folded once and stored in order of the posts, so that a batch reads
+    only the quotes between its first and last post) and appended as framed JSON
+    records under dt/hour/batch folders and as Parquet rows. A late page may bring an earlier copy of an
     archived post, which is archived too: `read_ingest_rows` and
     `read_framed_posts` return the earliest copy of each id.
     """
-    from farelens.session import materialize
-
-    folded = materialize(Q.folded_quotes(responses))
+    quotes = new_work_dir(spark, "quotes")
+    # Ranging rows reads them twice, so they are folded before.
+    materialize(Q.folded_quotes(responses)).repartitionByRange("post_id").sortWithinPartitions("post_id").write.parquet(quotes)
+    folded = spark.read.parquet(quotes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        enriched = Q.enrich_with_quotes(batch.withColumn("ts", F.col("fetched_at")), folded).persist()
+        posts = batch.withColumn("ts", F.col("fetched_at")).persist()
+        first, last = posts.agg(F.min("id"), F.max("id")).first()
+        enriched = Q.enrich_with_quotes(posts, folded.where(F.col("post_id").between(first, last))).persist()
         try:
             dt, hour = utc_date_hour("ts")
-            write_batch_partition(ING.archive_records(enriched).select(F.col("record").alias("value"), dt, hour),
-                                  f"{out}/archive", batch_id, "text", ("dt", "hour"), lineSep=RECORD_TERMINATOR)
+            # Ranging rows reads them twice, so the texts are made afterwards.
+            ranged = enriched.withColumns({"dt": dt, "hour": hour}).repartitionByRange("dt", "hour", F.xxhash64("id"))
+            write_batch_partition(ING.archive_records(ranged).select(F.col("record").alias("value"), dt, hour),
+                                  f"{out}/archive", batch_id, "text", ("dt", "hour"), ranged=True, lineSep=RECORD_TERMINATOR)
             rows = ING.ingest_table(enriched, COPY_ORDER)
             write_batch_partition(rows.repartition(rows.count() // ROWS_PER_FILE + 1), f"{out}/rows", batch_id)
         finally:
             enriched.unpersist()
+            posts.unpersist()
 
     return start_keyed_stream(spark, accepted_elements(pages, centre, radius_km), "id", COPY_ORDER, False, handle, checkpoint)
 

@@ -137,3 +137,14 @@ def test_batch_folders_get_few_files(spark, tmp_path):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert len(list(tmp_path.glob("out/*/*/part-*"))) <= 20 + int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert spark.read.text(f"{tmp_path}/out").count() == 800
+
+
+def test_small_files_share_a_batch_and_small_batches_change_nothing(spark, small, tmp_path, monkeypatch):
+    read_table(spark, small, "search_pages").repartitionByRange(20, F.desc("fetched_at")).write.parquet(f"{tmp_path}/landing")
+    found = []
+    for name in ("one", "many"):
+        stream_jobs.enrich_archive_run(spark, f"{tmp_path}/landing", small, f"{tmp_path}/{name}")
+        found.append(sorted(map(str, S.read_ingest_rows(spark, f"{tmp_path}/{name}/out").collect())))
+        monkeypatch.setattr(S, "BYTES_PER_BATCH", 1)
+    assert found[0] == found[1]
+    assert len(list(tmp_path.glob("one/out/rows/batch=*"))) == 1 < len(list(tmp_path.glob("many/out/rows/batch=*")))
