@@ -270,13 +270,16 @@ def start_label_archive(spark: SparkSession, chunks: DataFrame, fit: kmeans.KMea
     from farelens.sources import archive as A
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        recs = A.split_records(batch).persist()
+        recs = A.split_records(batch).select(
+            "path", "byte_offset", "record_no", "corrupt", F.when(F.col("corrupt"), F.col("raw")).alias("raw"), A.observation_row())
+        # Only what the two tables need is kept between them, not whole records.
+        recs = recs.where(F.col("corrupt") | A.complete_mask()).select(
+            "path", "byte_offset", "record_no", "corrupt", "raw", "id",
+            F.get("coordinates", 0).alias("latitude"), F.get("coordinates", 1).alias("longitude")).persist()
         try:
             write_batch_partition(recs.where("corrupt").select("path", "byte_offset", "record_no", "raw"),
                                   f"{out}/quarantine", batch_id)
-            obs = A.drop_incomplete(A.project_observations(recs)).select(
-                "path", "byte_offset", "record_no", "id",
-                F.get("coordinates", 0).alias("latitude"), F.get("coordinates", 1).alias("longitude"))
+            obs = recs.where("not corrupt").select("path", "byte_offset", "record_no", "id", "latitude", "longitude")
             lab = kmeans.assign_micro(obs, fit).select("path", "byte_offset", "record_no", "id", "cluster")
             write_batch_partition(lab, f"{out}/labelled", batch_id)
         finally:
