@@ -47,6 +47,18 @@ def test_corrupt_pieces_are_flagged_and_scanning_resumes(spark):
     assert [r["raw"] for r in bad] == [cut, "<html>502 Bad Gateway</html>", "  trailing"]
 
 
+def test_a_chunk_without_text_holds_no_record(spark):
+    chunks = _chunks(spark, ["", None, _rec(1) + T])
+    assert [(r["byte_offset"], r["id"], r["corrupt"]) for r in A.scan_archive(chunks).collect()] == [(200, 1, False)]
+
+
+def test_text_after_an_object_makes_a_record_corrupt(spark):
+    good = [_rec(1), _rec(2, places=[{"a": 1}]), _rec(3, text="odd }] text"), " " + _rec(4) + "\n"]
+    bad = [_rec(5) + after for after in ("}", "] x}", "\n] {}", ",0] x}", ', "v": {}', "," + _rec(6), "x")]
+    out = A.scan_archive(_chunks(spark, [T.join(good + bad) + T, *[b + T for b in bad]])).where("not corrupt")
+    assert sorted(r["id"] for r in out.collect()) == [1, 2, 3, 4]
+
+
 def test_projection_keeps_pairs_and_drop_incomplete(spark):
     full = {p: [10, 12] for p in PRODUCTS}
     no_wav = {p: [10, 12] for p in PRODUCTS if p != "WAV"}
