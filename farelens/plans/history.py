@@ -16,17 +16,18 @@ from farelens.sources import archive, keyed
 
 #: The copy of a post that is last in this order counts.
 VERSION = ["ingested", "moment", "path", "place", "position"]
+#: The JSON text of a list of two numbers or nulls.
+NUMBERS = r"^\[(null|[-+.0-9E]+),(null|[-+.0-9E]+)\]$"
 
 
 def listed_fares(rec: str = "rec") -> Column:
     """Every top-level field of a record that is a [low, high] pair of numbers or nulls, by its exact name."""
-    number = lambda x: x.isNull() | F.schema_of_variant(x).rlike("^(VOID|BIGINT|DOUBLE|FLOAT|DECIMAL)")
-    items = lambda v: F.try_variant_get(v, "$", "array<variant>")
-    is_pair = lambda name, v: F.coalesce((F.size(items(v)) == 2) & F.forall(items(v), number), F.lit(False))
-    pair = lambda name, v: F.struct(F.try_variant_get(v, "$[0]", "double").alias("low"),
-                                    F.try_variant_get(v, "$[1]", "double").alias("high"))
-    fields = F.try_variant_get(F.col(rec), "$", "map<string, variant>")
-    return F.transform_values(F.map_filter(fields, is_pair), pair)
+    fields = lambda kind: F.try_variant_get(F.col(rec), "$", f"map<string, {kind}>")
+    # Text that is read as a number, and true, also make doubles, so the JSON text of the list decides.
+    pair = lambda name, items, text: F.when((F.size(items) == 2) & text.rlike(NUMBERS), F.struct(
+        F.get(items, 0).alias("low"), F.get(items, 1).alias("high")))
+    pairs = F.map_zip_with(fields("array<double>"), fields("string"), pair)
+    return F.map_filter(pairs, lambda name, found: found.isNotNull())
 
 
 def archived_posts(chunks: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ per id, the copy with the latest delivered_at (then highest path,
 byte_offset, record_no). The table is split by ranges of the id. Ids grow
 with time, so a merge of recent rows reads and rewrites only the latest
 ranges, using dynamic partition overwrite, and the number of ranges grows with
-the time covered. The merged rows are checkpointed to the shared
+the time covered. Rows merged with stored ones are checkpointed to the shared
 folder before the rewrite, so the write never reads files it replaces.
 Merging the same input twice changes nothing.
 """
@@ -58,17 +58,19 @@ def merge_keyed(spark: SparkSession, new_rows: DataFrame, target: str, key: str,
     same rows again changes nothing.
     """
     cols = new_rows.columns
-    incoming = materialize(new_rows.where(F.col(key).isNotNull()).withColumn(
-        "id_range", F.floor(F.col(key) / F.lit(ids_per_range)).cast("long")))
+    incoming = new_rows.where(F.col(key).isNotNull()).withColumn(
+        "id_range", F.floor(F.col(key) / F.lit(ids_per_range)).cast("long"))
     current = read_if_stored(spark, target)
-    if current is not None:
+    if current is None:
+        merged = best_per_key(incoming, key, order, latest)
+    else:
+        incoming = materialize(incoming)
         touched = [r["id_range"] for r in incoming.select("id_range").distinct().collect()]
         if not touched:
             return
         old = current.where(F.col("id_range").isin(touched)).select(*cols, "id_range", F.lit(not latest).alias("_turn"))
         incoming = incoming.withColumn("_turn", F.lit(latest)).unionByName(old)
-        order = [*order, "_turn"]
-    merged = materialize(best_per_key(incoming, key, order, latest).drop("_turn"))
+        merged = materialize(best_per_key(incoming, key, [*order, "_turn"], latest).drop("_turn"))
     (merged.hint("rebalance", F.col("id_range")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("id_range").parquet(target))
 

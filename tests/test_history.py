@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelens.plans import history, ingest, jobs
-from farelens.sources import stored
+from farelens.sources import keyed, stored
 from farelens.sources.tables import read_table
 
 
@@ -62,6 +62,16 @@ def test_history_holds_the_last_copy_of_every_post(spark, request, tmp_path, whi
     assert {r["id"]: as_dict(r) for r in history.read_history(spark, target).collect()} == want
 
 
+def test_the_first_merge_writes_its_rows_once(spark, tmp_path, monkeypatch):
+    copies = []
+    monkeypatch.setattr(keyed, "materialize", lambda df: copies.append(df) or df.localCheckpoint())
+    rows = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (None, 1)], "id long, moment int")
+    keyed.merge_keyed(spark, rows, str(tmp_path / "first"), "id", ["moment"])
+    assert not copies
+    keyed.merge_keyed(spark, rows.where("id = 2").withColumn("moment", F.lit(3)), str(tmp_path / "first"), "id", ["moment"])
+    assert copies and sorted(map(tuple, spark.read.parquet(str(tmp_path / "first")).select("id", "moment").collect())) == [(1, 2), (2, 3)]
+
+
 def test_a_merge_leaves_other_days_untouched(spark, tmp_path):
     from farelens.sources.keyed import IDS_PER_RANGE, merge_keyed
 
