@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -19,6 +21,12 @@ def test_export_round_trip(spark, small):
     assert named.count() == lines.count()
 
 
+def test_export_makes_each_text_once(spark):
+    rows = spark.range(2).select(F.array(F.col("id").cast("double")).alias("pair"))
+    plan = stored.to_delimited_lines(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall("to_json|StructsToJson", plan)) == 1
+
+
 def test_audit_and_scan(spark, small):
     audit = {r["table_name"]: r for r in jobs.audit_write(spark, small).collect()}
     assert set(audit) == {"centroids", "observations"}
