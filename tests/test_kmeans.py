@@ -79,6 +79,13 @@ def test_ties_go_to_the_lower_cluster(spark):
     assert mid["cluster"] == 0
 
 
+def test_sums_beyond_64_bits_are_exact(spark):
+    obs = spark.createDataFrame([(1, 4e12, -4e12), (2, 4e12, -4e12), (3, 4e12, -4e12), (4, -1e-6, 3e-6)],
+                                "id long, latitude double, longitude double")
+    fit = kmeans.fit_lloyd(obs, k=1, moves=1)
+    assert fit.centres_e6 == (((12 * 10**18 - 1) / 4, (3 - 12 * 10**18) / 4),) and fit.sizes == (4,)
+
+
 def test_no_observations_is_an_error(spark):
     df = spark.createDataFrame([], "id bigint, latitude double, longitude double")
     with pytest.raises(ValueError):
