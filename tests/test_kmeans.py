@@ -86,6 +86,13 @@ def test_sums_beyond_64_bits_are_exact(spark):
     assert fit.centres_e6 == (((12 * 10**18 - 1) / 4, (3 - 12 * 10**18) / 4),) and fit.sizes == (4,)
 
 
+def test_moves_read_points_from_memory(spark, monkeypatch):
+    in_memory, move = [], kmeans._move
+    monkeypatch.setattr(kmeans, "_move", lambda points, centres: in_memory.append(points.storageLevel.useMemory) or move(points, centres))
+    kmeans.fit_lloyd(spark.createDataFrame([(1, 37.7, -122.4), (2, 37.8, -122.3)], "id long, latitude double, longitude double"), k=2)
+    assert in_memory and all(in_memory)
+
+
 def test_no_observations_is_an_error(spark):
     df = spark.createDataFrame([], "id bigint, latitude double, longitude double")
     with pytest.raises(ValueError):
