words_in_surges: read posts and quotes once

Symptom: the query took 105 CPU seconds over 262,010 quote responses, most of it for parsing.
Evidence: posts joined with quotes were computed twice, once for the totals and once for the words. Each time Spark also joined fares that nothing reads, and parsed the multipliers again to filter on them.
Fix: one aggregation counts posts and words together, and only its counts are stored. The join with fares drops out of the plan, as ids are declared unique, and multipliers are parsed once, after the join with the posts.
Effect: at 1 GB of input CPU 1510 -> 687 s, shuffle 1.78 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.41 GB, longest task 52 -> 24 s, peak JVM execution memory of a task 516 -> 445 MB; at 6 GB of input CPU 6645 -> 2784 s, shuffle 10.70 -> 9.04 GB, spill 2.33 -> 2.33 GB, read 4.04 -> 2.48 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 780 -> 780 MB; with hot keys, at 1 GB of input CPU 1362 -> 664 s, shuffle 1.78 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.41 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 516 -> 445 MB.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelens.session import materialize
+
 
 def words(text: Column) -> Column:
     """The different words of a text in lower case: runs of letters and combining marks, outside of links."""
@@ -16,9 +18,13 @@ def words_in_surges(posts: DataFrame) -> DataFrame:
     """word, posts, surged and lift over posts with a text and a flag `surged`.
 
     `lift` is how much more often posts with the word are surged than all posts.
+    The posts are read once: a NULL beside the words of each counts the post
+    itself. Only the counts, one row per word, are stored.
     """
-    total = posts.agg(F.count(F.lit(1)).alias("all"), F.count_if("surged").alias("all_surged"))
-    found = posts.select(F.explode(words(F.col("text"))).alias("word"), "surged")
-    found = found.groupBy("word").agg(F.count(F.lit(1)).alias("posts"), F.count_if("surged").alias("surged"))
+    counted = F.explode_outer(F.concat(F.array(F.lit(None).cast("string")), words(F.col("text"))))
+    counts = materialize(posts.select(counted.alias("word"), "surged").groupBy("word").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if("surged").alias("surged")))
+    total = counts.where("word is null").select(F.col("posts").alias("all"), F.col("surged").alias("all_surged"))
     lift = (F.col("surged") / F.col("posts")) / (F.col("all_surged") / F.col("all"))
-    return found.join(F.broadcast(total)).select("word", "posts", "surged", F.when(F.col("all_surged") > 0, lift).alias("lift"))
+    return counts.where("word is not null").join(F.broadcast(total)).select(
+        "word", "posts", "surged", F.when(F.col("all_surged") > 0, lift).alias("lift"))

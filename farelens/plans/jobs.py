@@ -180,11 +180,13 @@ def refresh_areas_with_new_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 def words_in_surges(spark: SparkSession, folder: str) -> DataFrame:
     """How much more often each word occurs in posts whose quote carries a surge multiplier."""
-    posts = ING.ingest_table(_enriched(spark, folder)).select("id", "text")
+    # Ids are unique already. Said here, it lets Spark leave out the join with the fares, which nothing below reads.
+    posts = ING.ingest_table(_enriched(spark, folder)).select("id", "text").dropDuplicates(["id"])
     multipliers = F.transform(Q.surge_prices(F.col("body")), lambda e: e["multiplier"])
-    quotes = Q.latest_usable(_quotes(spark, folder)).select("post_id", F.array_max(F.array_compact(multipliers)).alias("multiplier"))
-    quoted = posts.join(quotes.where("multiplier is not null"), F.col("id") == F.col("post_id"))
-    return words.words_in_surges(quoted.select("text", (F.col("multiplier") > 1).alias("surged")))
+    # As a plain column the multiplier would be parsed again by the filter on it. A generator of one row keeps that above it.
+    multiplier = F.explode_outer(F.array(F.array_max(F.array_compact(multipliers)))).alias("multiplier")
+    quoted = posts.join(Q.latest_usable(_quotes(spark, folder)), F.col("id") == F.col("post_id")).select("text", multiplier)
+    return words.words_in_surges(quoted.where("multiplier is not null").select("text", (F.col("multiplier") > 1).alias("surged")))
 
 
 def _posts_in_areas(spark: SparkSession, folder: str, fit: kmeans.KMeansFit) -> DataFrame:

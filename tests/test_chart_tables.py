@@ -8,10 +8,11 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelens.operators import posts, quotes, reports, words
 from farelens.operators.kmeans import fit_lloyd
-from farelens.plans import refresh
+from farelens.plans import jobs, refresh
 from farelens.sources import stored
 
 
@@ -61,6 +62,23 @@ def test_words_in_surges(spark):
     assert got == {w: (n, s, pytest.approx(s / n / (2 / 5))) for w, (n, s) in want.items()}
     calm = words.words_in_surges(spark.createDataFrame([("taxi", False)], "text string, surged boolean"))
     assert [tuple(r) for r in calm.collect()] == [("taxi", 1, 0, None)]
+    assert words.words_in_surges(spark.createDataFrame([], "text string, surged boolean")).collect() == []
+
+
+def test_posts_are_read_once_for_their_words(spark):
+    """The posts may be the outcome of long work, such as joins and parsing."""
+    read = spark.sparkContext.accumulator(0)
+    surged = F.udf(lambda n: read.add(1) or n % 2 == 0, "boolean")
+    found = words.words_in_surges(spark.range(20).select(F.lit("taxi").alias("text"), surged("id").alias("surged")))
+    assert [tuple(r) for r in found.collect()] == [("taxi", 20, 10, 1.0)] and read.value == 20
+
+
+def test_quotes_are_read_once_for_words_in_surges(spark, small, monkeypatch):
+    """The posts come with fares, which the words don't need."""
+    plans, found = [], words.words_in_surges
+    monkeypatch.setattr(words, "words_in_surges", lambda rows: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or found(rows))
+    assert jobs.words_in_surges(spark, small).count() > 0
+    assert plans[0].count("requested_at") > 0 and plans[0].count("CollectMetrics") == 1
 
 
 def test_refreshed_areas_keep_their_numbers(spark, tmp_path):
